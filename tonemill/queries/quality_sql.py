@@ -40,7 +40,7 @@ CLASS_REPORT = f"""
         if(n_right = 0, 0, 2 / (1 / class_precision + 1 / class_recall)) AS class_f1
     FROM counted"""
 
-METRICS_BY_PRODUCT = weighted_metrics(_OUTCOMES, "product_id")
+METRICS_BY_PRODUCT = weighted_metrics(f"(FROM {_OUTCOMES} WHERE model = 'ensemble')", "product_id")
 
 VOTE_PATTERNS = f"""
     SELECT label_idx, nb_i, lr_i, svm_i, ensemble_pred,
