@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 
 STOP_WORDS = ["the", "a", "and", "not", "it", "s", "t", "isn't", "do", "WAS"]
 
-_NEUTRAL = "charger cable boxes kettle Blenders delivery colour 42 usb_c doing was the and it".split()
+_NEUTRAL = (
+    "charger cable boxes kettle Blenders delivery colour 42 usb_c doing was the and it"
+).split()
 _BY_STARS = {
     1: "awful broken useless refunded".split(),
     2: "flimsy disappointing noisy".split(),
@@ -101,7 +103,9 @@ def write(folder: Path) -> None:
     garbled = [(label, (1, 5)) for label in ("", " 1", "01", "2.0", "3", "positive")]
     stars = [(n, (n,)) for n in _BY_STARS for _ in range(18)] + [(None, (3,))] * 3
     as_text = [(label and str(label), moods) for label, moods in polarity[::2]]
-    usable = [(label, _text(rng, moods, 2), _text(rng, moods, 9)) for label, moods in polarity[:115:3]]
+    usable = [
+        (label, _text(rng, moods, 2), _text(rng, moods, 9)) for label, moods in polarity[:115:3]
+    ]
     as_json = [json.dumps(dict(zip(("label", "title", "review"), row))) for row in usable]
     tables = {
         "train_reviews": _reviews(rng, polarity, pa.int32()),
@@ -151,7 +155,8 @@ def _requests(rng: random.Random) -> pa.Table:
         received = datetime(2025, 1, 2) + timedelta(hours=12 * rng.randrange(20))
         submitted = rng.choice([None, received, datetime(2024, 3, 10, 2, 30), datetime(2025, 1, 1)])
         session, product = rng.choice([1, 1, None, n // 3]), rng.choice([1, 2, None])
-        rows.append((n, *_fields(rng, (rng.choice([1, 5]),), n), session, product, submitted, received))
+        fields = _fields(rng, (rng.choice([1, 5]),), n)
+        rows.append((n, *fields, session, product, submitted, received))
     ids = {"session_id": pa.int64(), "product_id": pa.int64()}
     types = {"request_id": pa.int64(), **_TEXTS, **ids, "submitted_at": _TIME, "received_at": _TIME}
     return _table(rng, rows + rows[:10] + [rows[1]] * 100, **types)
@@ -190,10 +195,9 @@ def _registry(rng: random.Random) -> dict[str, pa.Table]:
     label_rows = [(bundle, labels, '{"labels": ["x"]}') for bundle, labels in orders.items()]
     label_rows += [(bundle, [], text) for bundle, text in metadata.items()]
     text, whole, real = pa.string(), pa.int32(), pa.float64()
+    parameters = {"intercept": real, "weights": pa.list_(real)}
     return {
         "saved_terms": _table(rng, terms, bundle=text, field=text, term=text, idx=whole, idf=real),
-        "saved_models": _table(
-            rng, models, bundle=text, model=text, class_idx=whole, intercept=real, weights=pa.list_(real)
-        ),
+        "saved_models": _table(rng, models, bundle=text, model=text, class_idx=whole, **parameters),
         "saved_labels": _table(rng, label_rows, bundle=text, labels=pa.list_(text), meta_text=text),
     }

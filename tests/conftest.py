@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
+from tests.support import tiny_bundle
+from tonemill.sources.artifacts import ArtifactFolder
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +40,11 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward_tables.write(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def tiny_artifacts(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> ArtifactFolder:
+    """An artifact folder that holds ``tiny_bundle``."""
+    folder = ArtifactFolder(spark, str(tmp_path_factory.mktemp("tiny")))
+    folder.save(tiny_bundle())
+    return folder

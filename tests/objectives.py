@@ -126,7 +126,7 @@ def _fixed_point(step: Callable[[np.ndarray], np.ndarray], start: np.ndarray) ->
     current, ahead, n_steps = start, start, 0
     for _ in range(10_000):
         following = step(ahead)
-        if np.linalg.norm(following - ahead) <= 1e-7 * np.linalg.norm(following):
+        if np.linalg.norm(following - ahead) <= 1e-8 * np.linalg.norm(following):
             return following
         n_steps = 0 if np.vdot(ahead - following, following - current) > 0 else n_steps + 1
         current, ahead = following, following + n_steps / (n_steps + 3) * (following - current)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 import duckdb
@@ -39,11 +40,36 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.select(*(columns or frame.columns)).collect()), key=_sort_key)
 
 
-def run_sql(folder: str, statement: str) -> pa.Table:
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def weighted_f1(true: np.ndarray, predicted: np.ndarray) -> float:
+    """The F1 of each class, weighted by its true rows."""
+    total = 0.0
+    for each in np.unique(true):
+        is_true, is_predicted = true == each, predicted == each
+        n_right = (is_true & is_predicted).sum()
+        total += is_true.mean() * 2 * n_right / (is_true.sum() + is_predicted.sum())
+    return total
+
+
+def run_sql(folder: str, statement: str, **more_tables: Any) -> pa.Table:
     """The result of a DuckDB statement over a folder of standard tables."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for name, table in more_tables.items():
+            connection.register(name, table)
         return pa.table(connection.sql(statement))
 
 

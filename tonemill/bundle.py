@@ -112,13 +112,14 @@ class Bundle:
 
 @dataclass(frozen=True, eq=False)
 class WideBundle:
-    """A bundle whose terms and weights stay in tables, to be joined instead of broadcast."""
+    """A bundle whose terms and weights stay in tables. Only its commonest terms are broadcast."""
 
     rules: TextRules
     labels: tuple[str, ...]
     terms: DataFrame
     models: DataFrame
     intercepts: Mapping[str, Sequence[float]]
+    max_broadcast: int
 
     @property
     def model_names(self) -> tuple[str, ...]:

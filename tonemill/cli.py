@@ -24,6 +24,9 @@ from tonemill.streaming import requests as request_streams
 from tonemill.streaming import reviews as review_streams
 from tonemill.streaming.inbox import Inbox
 
+# Lets Spark drop a checkpoint as soon as nothing refers to it any more.
+_SESSION = {"spark.cleaner.referenceTracking.cleanCheckpoints": True}
+
 Options = dict[str, dict[str, Any]]
 
 INPUT = {"--input": {"required": True, "help": "file or folder to read"}}
@@ -54,11 +57,12 @@ RECIPE = FEATURES | {
     "--refit": {"action": "store_true", "help": "use every labelled review; no split or search"},
 }
 RESUME = {"--resume": {"action": "store_true", "help": "keep what an interrupted run finished"}}
+DELIVERY = {"--delivery": {"type": int, "required": True, "help": "number of this delivery"}}
 STREAM = ROW_FILES | {
     **OUTPUT,
     "--progress": {"required": True, "help": "folder in which the stream records its progress"},
     "--max-files": {"type": int, "default": Inbox.max_files_per_batch, "help": "files per batch"},
-    "--interval": {"help": "keep running at this pace, e.g. '1 minute' (default: catch up and end)"},
+    "--interval": {"help": "keep running at this pace, e.g. '1 minute' (default: catch up, end)"},
 }
 
 
@@ -124,11 +128,11 @@ def _evaluate_records(spark: SparkSession, args: Namespace) -> DataFrame:
     return evaluation.evaluate_records(records, args.record_format, source, args.output)
 
 
-@_job("merge-terms", REVIEW_FILES | FEATURES | OUTPUT | {"--delivery": {"type": int, "required": True}})
+@_job("merge-terms", REVIEW_FILES | FEATURES | OUTPUT | DELIVERY)
 def _merge_terms(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a numbered delivery into stored term counts, and refresh vocabularies and idf."""
     counts = refresh.TermCounts(spark, args.output, _features(spark, args))
-    reviews = _review_files(args).load(spark, f"{args.output}/malformed/{args.delivery}")
+    reviews = _review_files(args).load(spark, f"{args.output}/set_aside/{args.delivery}")
     counts.merge(args.delivery, reviews)
     return counts.refresh_vocabulary()
 
@@ -144,7 +148,7 @@ def _rescore(spark: SparkSession, args: Namespace) -> None:
 def _refresh_lr(spark: SparkSession, args: Namespace) -> None:
     """Refit a bundle's logistic regression from its weights, into a new artifact folder."""
     bundle = _source(spark, args).load_in_memory()
-    reviews = _review_files(args).load(spark, f"{args.output}/set_aside/malformed")
+    reviews = _review_files(args).load(spark, f"{args.output}/set_aside")
     refresh.refresh_logistic_regression(reviews, bundle, ArtifactFolder(spark, args.output))
 
 
@@ -254,9 +258,12 @@ def _parse(arguments: Sequence[str]) -> Namespace:
 
 def run_job(spark: SparkSession, job: str, **options: Any) -> DataFrame | None:
     """Run a named job in a given session, with its command-line options as keywords."""
-    flags = {f"--{name.replace('_', '-')}": value for name, value in options.items()}
-    given = {flag: value for flag, value in flags.items() if value is not None and value is not False}
-    args = _parse([job, *(flag if value is True else f"{flag}={value}" for flag, value in given.items())])
+    arguments = [job]
+    for name, value in options.items():
+        flag = f"--{name.replace('_', '-')}"
+        if value is not None and value is not False:
+            arguments.append(flag if value is True else f"{flag}={value}")
+    args = _parse(arguments)
     return JOBS[job].run(spark, args)
 
 
@@ -266,7 +273,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tonemill").setLevel(logging.INFO)
     try:
         args = _parse(sys.argv[1:] if arguments is None else arguments)
-        with SparkSession.builder.appName(f"tonemill {args.job}").getOrCreate() as spark:
+        builder = SparkSession.builder.appName(f"tonemill {args.job}").config(map=_SESSION)
+        with builder.getOrCreate() as spark:
             JOBS[args.job].run(spark, args)
     except TonemillError as error:
         print(f"tonemill: {error}", file=sys.stderr)

@@ -1,4 +1,4 @@
-"""Shared plumbing of the column functions that run on Arrow batches."""
+"""Shared plumbing of the functions that run on Arrow batches."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -30,6 +30,14 @@ def arrow_column(
     return F.arrow_udf(compute, returns).asNondeterministic()(*inputs)
 
 
+def map_batches(
+    frame: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], returns: DataType | str
+) -> DataFrame:
+    """Replace each Arrow batch of a frame with the rows computed from it."""
+    ship_package(frame.sparkSession)
+    return frame.mapInArrow(lambda batches: map(compute, batches), returns)
+
+
 def shared(value: T) -> Broadcast[T]:
     """Send a value of bounded size to each executor once, not with every task."""
     return SparkSession.active().sparkContext.broadcast(value)

@@ -1,4 +1,4 @@
-"""Porter's suffix stripping for one lower-case token.
+"""Porter's suffix stripping for an array of lower-case tokens.
 
 The rules are those of M. F. Porter, "An algorithm for suffix stripping", Program 14(3), 1980.
 The extended variant adds the later amendments that common language toolkits apply by default,
@@ -7,8 +7,13 @@ and is needed to score with vocabularies that such a toolkit built.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tonemill.functions.word_endings import Words
 
 # The suffix rules of the paper, as suffix: replacement.
 STEP_1A = {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}
@@ -77,100 +82,75 @@ IRREGULAR_FORMS = {
     "succeed": "succeed",
 }
 
-# A vowel is a, e, i, o, u, or a y that follows a consonant. Everything else is a consonant.
-_CONSONANTS = "[^aeiou][^aeiouy]*"
-_VOWELS = "[aeiouy][aeiou]*"
-_FIRST_VOWELS = f"(?:{_CONSONANTS}{_VOWELS}|[aeiou]+)"
 
-_has_vowel = re.compile(_FIRST_VOWELS).match
-_measure_above_0 = re.compile(f"{_FIRST_VOWELS}[^aeiou]").match
-_measure_above_1 = re.compile(f"{_FIRST_VOWELS}{_CONSONANTS}{_VOWELS}[^aeiou]").match
+def porter_stems(tokens: pa.Array, extended: bool = False) -> pa.Array:
+    """The stem of each token; none may be null. Tokens of one or two characters are kept."""
+    if len(tokens) == 0:
+        return tokens
+    all_words = Words.of(tokens)
+    words = all_words[pc.utf8_length(tokens).to_numpy() > 2]
+    _step_1a(words, extended)
+    _step_1b(words[words.end_in("ed", "ing")], extended)
+    _step_1c(words[words.end_in("y")], extended)
+    for rules in [{"alli": "al"}, EXTENDED_STEP_2] if extended else [STEP_2]:
+        _replace_suffixes(words, rules, least_measure=1)
+    _replace_suffixes(words, STEP_3, least_measure=1)
+    _replace_suffixes(words, STEP_4, least_measure=2)
+    _step_5(words[words.end_in("e", "ll")], extended)
+    if not extended:
+        return all_words.to_arrow()
+    listed = pc.index_in(tokens, pa.array(list(IRREGULAR_FORMS)))
+    return pc.coalesce(pa.array(IRREGULAR_FORMS.values()).take(listed), all_words.to_arrow())
+
+
+def _replace_suffixes(words: Words, rules: Mapping[str, str], least_measure: int) -> None:
+    """Try only each word's longest matching suffix, and replace it if the rest is long enough."""
+    suffixes = sorted(rules, key=len, reverse=True)
+    candidates, untried = words[words.end_in(*suffixes)], np.True_
+    for suffix, matches in zip(suffixes, candidates.endings(*suffixes)):
+        found = candidates[matches & untried]
+        untried = untried & ~matches
+        if suffix in ONLY_AFTER:
+            found = found[found.end_in(*(letter + suffix for letter in ONLY_AFTER[suffix]))]
+        found[found.measure(len(suffix)) >= least_measure].change_ending(len(suffix), rules[suffix])
+
+
+def _short_syllable(words: Words, without: int, extended: bool) -> np.ndarray:
+    """The paper's condition *o: consonant, vowel, then a consonant other than w, x or y."""
+    length = words.length() - without
+    closed = words.vowel_at(without + 1) & ~words.vowel_at(without)
+    soft = np.isin(words.letter_at(without), list(b"wxy"))
+    published = (length > 2) & ~words.vowel_at(without + 2) & ~soft
+    return closed & (published | (extended & (length == 2)))
 
 
-def _ends_in_consonant(stem: str) -> bool:
-    """The letters of a closing run of y alternate between vowel and consonant."""
-    head = stem.rstrip("y")
-    after_consonant = bool(head) and head[-1] not in "aeiou"
-    return after_consonant == ((len(stem) - len(head)) % 2 == 0)
+def _step_1a(words: Words, extended: bool) -> None:
+    if extended:
+        words[words.end_in("ies") & (words.length() == 4)].change_ending(1)
+    _replace_suffixes(words, STEP_1A, least_measure=0)
 
 
-def _ends_in_short_syllable(stem: str, extended: bool) -> bool:
-    """The paper's condition *o: consonant, vowel, then a consonant other than w, x or y."""
-    if len(stem) < 3:
-        return extended and len(stem) == 2 and stem[0] in "aeiou" and stem[1] not in "aeiou"
-    return (
-        stem[-1] not in "aeiouwxy"
-        and not _ends_in_consonant(stem[:-1])
-        and _ends_in_consonant(stem[:-2])
-    )
-
-
-def _suffix_step(rules: Mapping[str, str], allows: Callable[[str], object]) -> Callable[[str], str]:
-    """A step that tries only the longest matching suffix, and replaces it if the stem allows."""
-    longest_first = tuple(sorted(rules, key=len, reverse=True))
-
-    def step(word: str) -> str:
-        if not word.endswith(longest_first):
-            return word
-        suffix = next(filter(word.endswith, longest_first))
-        stem = word.removesuffix(suffix)
-        if allows(stem) and stem.endswith(ONLY_AFTER.get(suffix, "")):
-            return stem + rules[suffix]
-        return word
-
-    return step
-
-
-_step_1a = _suffix_step(STEP_1A, lambda stem: True)
-_step_2 = _suffix_step(STEP_2, _measure_above_0)
-_step_2_alli = _suffix_step({"alli": "al"}, _measure_above_0)
-_step_2_extended = _suffix_step(EXTENDED_STEP_2, _measure_above_0)
-_step_3 = _suffix_step(STEP_3, _measure_above_0)
-_step_4 = _suffix_step(STEP_4, _measure_above_1)
-
-
-def _step_1b(word: str, extended: bool) -> str:
-    if not word.endswith(("ed", "ing")):
-        return word
-    if extended and word.endswith("ied"):
-        return word[:-1] if len(word) == 4 else word[:-2]
-    if word.endswith("eed"):
-        return word[:-1] if _measure_above_0(word[:-3]) else word
-    stem = word[:-2] if word.endswith("ed") else word[:-3]
-    if not _has_vowel(stem):
-        return word
-    if stem.endswith(("at", "bl", "iz")):
-        return stem + "e"
-    if stem.endswith(stem[-1] * 2) and _ends_in_consonant(stem):
-        return stem if stem[-1] in "lsz" else stem[:-1]
-    if _ends_in_short_syllable(stem, extended) and not _measure_above_1(stem):
-        return stem + "e"
-    return stem
-
-
-def _step_1c(word: str, extended: bool) -> str:
-    if not word.endswith("y"):
-        return word
-    stem = word[:-1]
-    applies = len(stem) > 1 and _ends_in_consonant(stem) if extended else _has_vowel(stem)
-    return stem + "i" if applies else word
-
-
-def _step_5(word: str, extended: bool) -> str:
-    stem = word[:-1]
-    if word.endswith("e") and _measure_above_0(stem):
-        if _measure_above_1(stem) or not _ends_in_short_syllable(stem, extended):
-            word = stem
-    return word[:-1] if word.endswith("ll") and _measure_above_1(word) else word
-
-
-def porter_stem(token: str, extended: bool = False) -> str:
-    """The stem of a token. Tokens of one or two characters stay as they are."""
-    if len(token) <= 2:
-        return token
-    if extended and token in IRREGULAR_FORMS:
-        return IRREGULAR_FORMS[token]
-    word = token[:-1] if extended and token[1:] == "ies" else _step_1a(token)
-    word = _step_1c(_step_1b(word, extended), extended)
-    word = _step_2_extended(_step_2_alli(word)) if extended else _step_2(word)
-    return _step_5(_step_4(_step_3(word)), extended)
+def _step_1b(words: Words, extended: bool) -> None:
+    ing, eed, ied = words.endings("ing", "eed", "ied")
+    ied &= extended
+    suffix_length = np.where(ing, 3, 2)
+    stripped = ~eed & ~ied & words.have_vowel(suffix_length)
+    loses_d = (eed & (words.measure(3) > 0)) | (ied & (words.length() == 4))
+    words.change_ending(np.select([loses_d, stripped | ied], [1, suffix_length]))
+
+    stems = words[stripped]
+    doubled = stems.end_in_double_consonant() & ~stems.end_in("l", "s", "z")
+    short = (stems.measure() == 1) & _short_syllable(stems, 0, extended)
+    stems[short | stems.end_in("at", "bl", "iz")].change_ending(0, "e")
+    stems[doubled].change_ending(1)
+
+
+def _step_1c(words: Words, extended: bool) -> None:
+    applies = (words.length() > 2) & ~words.vowel_at(1) if extended else words.have_vowel(1)
+    words[applies].change_ending(1, "i")
+
+
+def _step_5(words: Words, extended: bool) -> None:
+    least_measure = np.where(_short_syllable(words, 1, extended), 2, 1)
+    words[words.end_in("e") & (words.measure(1) >= least_measure)].change_ending(1)
+    words[words.end_in("ll") & (words.measure() > 1)].change_ending(1)

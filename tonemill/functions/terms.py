@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Mapping
-from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,16 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from tonemill.functions.arrow import arrow_column, as_lists, count_pairs, shared
-from tonemill.functions.porter import porter_stem
+from tonemill.functions.porter import porter_stems
 from tonemill.functions.tokens import tokens
 from tonemill.settings import ASCII_WORD, TextRules
 
-_STEM_CACHE_SIZE = 2**18
-_STEMMERS = {
-    "porter": lru_cache(_STEM_CACHE_SIZE)(porter_stem),
-    "extended": lru_cache(_STEM_CACHE_SIZE)(partial(porter_stem, extended=True)),
-}
-
 # Maps the bytes of ASCII word characters to their lower case, and all other bytes to a space.
 _WORD_CHARACTERS = string.ascii_letters + string.digits + "_"
 _WORD_BYTES = bytes(b if chr(b) in _WORD_CHARACTERS else ord(" ") for b in range(256)).lower()
@@ -56,13 +49,12 @@ def _ascii_words(texts: pa.Array) -> pa.ListArray:
 
 
 def _stems(words: pa.Array, stemmer: str) -> pa.Array:
-    if stemmer == "none":
-        return words.cast(pa.string())
-    return pa.array(list(map(_STEMMERS[stemmer], words.to_numpy(False))), pa.string())
+    plain = words.cast(pa.string())
+    return plain if stemmer == "none" else porter_stems(plain, extended=stemmer == "extended")
 
 
 def text_input(text: Column | str, rules: TextRules) -> Column | str:
-    """What ``find_terms`` takes: the text itself, or its tokens if the rules have own pattern."""
+    """What ``find_terms`` takes: the text itself, or its tokens under a custom pattern."""
     return text if rules.token_pattern == ASCII_WORD else tokens(text, rules.token_pattern)
 
 
@@ -80,10 +72,11 @@ def find_terms(batch: pa.Array, rules: TextRules) -> Occurrences:
 
 def stem(token: Column | str, stemmer: str = "porter") -> Column:
     """The stem of a lower-case token; null for null."""
+    rules = TextRules(stemmer=stemmer)
 
     def stem_tokens(batch: pa.Array) -> pa.Array:
         words = batch.dictionary_encode()
-        return _stems(words.dictionary, stemmer).take(words.indices)
+        return _stems(words.dictionary, rules.stemmer).take(words.indices)
 
     return arrow_column(stem_tokens, "string", token)
 

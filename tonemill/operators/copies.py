@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tonemill.functions.arrow import map_batches
+
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """Keep one row per key, in a batch or a stream. A stream remembers its keys without expiry.
@@ -16,11 +16,10 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     done here: otherwise one request sent over and over would swamp the task that owns its key.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(False), return_index=True)
-            yield batch.take(firsts)
+    def thin_out(batch: pa.RecordBatch) -> pa.RecordBatch:
+        _, firsts = np.unique(batch[key].to_numpy(False), return_index=True)
+        return batch.take(firsts)
 
     if rows.isStreaming:
-        rows = rows.mapInArrow(thin_out, rows.schema)
+        rows = map_batches(rows, thin_out, rows.schema)
     return rows.dropDuplicates([key])

@@ -34,9 +34,9 @@ def vote_patterns(predictions: DataFrame) -> DataFrame:
 
 def accuracy_by_month_and_length(reviews: DataFrame, bundle: AnyBundle) -> DataFrame:
     """Each model's accuracy by month of posting and band of length, with subtotals named 'all'."""
-    month = F.date_format(F.col("posted_at").cast("date"), "yyyy-MM")
+    month = F.coalesce(F.date_format(F.col("posted_at").cast("date"), "yyyy-MM"), F.lit("unknown"))
     bands = (F.when(F.col("n_tokens") >= least, band) for band, least in LENGTH_BANDS.items())
-    slices = {"posted_month": F.coalesce(month, F.lit("unknown")), "length_band": F.coalesce(*bands)}
+    slices = {"posted_month": month, "length_band": F.coalesce(*bands)}
     sized = reviews.withColumn("n_tokens", sum(F.size(tokens(field)) for field in FIELDS))
     counts = vote_counts(predict_labelled(sized.withColumns(slices), bundle), list(slices))
     groupings = [["model", *slices], *(["model", name] for name in slices), ["model"]]

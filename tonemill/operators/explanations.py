@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tonemill.bundle import Bundle, FeatureSpace
 from tonemill.functions.vectors import feature_vector, vector_entries
-from tonemill.operators.features import term_frequencies
 from tonemill.operators.reshaping import stacked, top_per_group
 from tonemill.operators.scoring import with_true_class
+from tonemill.operators.vocabulary import term_rows
 from tonemill.runtime import checkpointed
 from tonemill.settings import NO_CLASS
 
@@ -60,7 +60,8 @@ def audit_top_weights(reviews: DataFrame, bundle: Bundle, k: int = 25) -> DataFr
     known = with_true_class(reviews, bundle.labels).where(F.col("label_idx") != NO_CLASS)
     audited = F.broadcast(strongest.select("field", "term").distinct())
     usage = (
-        term_frequencies(known, audited, bundle.space.rules)
+        term_rows(known, bundle.space.rules)
+        .join(audited, ["field", "term"])
         .groupBy("field", "term")
         .agg(
             F.count("*").alias("n_reviews"),

@@ -1,8 +1,4 @@
-"""Features in long form: one row per review and vocabulary term, found by a join.
-
-Spark broadcasts the vocabulary when it finds it small and shuffles otherwise, so these operators
-put no limit on its size.
-"""
+"""Features of reviews: as rows found by a join to a vocabulary of any size, or as lists."""
 
 from __future__ import annotations
 
@@ -12,7 +8,7 @@ from pyspark.sql import functions as F
 from tonemill.bundle import FeatureSpace
 from tonemill.functions.vectors import feature_vector
 from tonemill.operators.vocabulary import term_rows
-from tonemill.settings import FIELDS, TextRules
+from tonemill.settings import FIELDS, MAX_BROADCAST_FEATURES, TextRules
 
 
 def with_feature_numbers(vocabulary: DataFrame) -> DataFrame:
@@ -22,14 +18,29 @@ def with_feature_numbers(vocabulary: DataFrame) -> DataFrame:
     return vocabulary.withColumn("feature", (F.col("idx") + offset).cast("int"))
 
 
-def term_frequencies(reviews: DataFrame, vocabulary: DataFrame, rules: TextRules) -> DataFrame:
-    """Each review's known terms with their tf and the vocabulary's columns."""
-    return term_rows(reviews, rules).join(vocabulary, ["field", "term"])
-
-
-def weighted_terms(reviews: DataFrame, vocabulary: DataFrame, rules: TextRules) -> DataFrame:
-    """``term_frequencies`` with tfidf, the occurrences times the vocabulary's idf."""
-    known = term_frequencies(reviews, vocabulary, rules)
+def weighted_terms(
+    reviews: DataFrame,
+    vocabulary: DataFrame,
+    rules: TextRules,
+    vocab_size: int | None = None,
+    max_broadcast: int = MAX_BROADCAST_FEATURES,
+) -> DataFrame:
+    """Each review's known terms with the vocabulary's columns, tf, and tfidf, tf times idf.
+
+    ``vocab_size`` bounds the terms per field, and is looked up if it is not given. The commonest
+    terms, up to ``max_broadcast``, are broadcast. That keeps the hot keys out of the shuffle that
+    joins the rarer terms of a larger vocabulary.
+    """
+    keys = ["field", "term"]
+    if vocab_size is None:
+        vocab_size = vocabulary.agg(F.max("idx") + 1).first()[0] or 0
+    head_size = max_broadcast // len(FIELDS)
+    head = F.broadcast(vocabulary.where(F.col("idx") < head_size))
+    rows = term_rows(reviews, rules)
+    known = rows.join(head, keys)
+    if vocab_size > head_size:
+        tail = vocabulary.where(F.col("idx") >= head_size).hint("merge")
+        known = known.unionByName(rows.join(head, keys, "left_anti").join(tail, keys))
     return known.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 

@@ -20,7 +20,10 @@ def sampled_accuracy(
 ) -> DataFrame:
     """Each model's accuracy on one repeatable sample. Only the sampled reviews are scored."""
     predictions = predict_labelled(reviews.where(is_sampled("review_id", share, seed)), bundle)
-    right = [F.count_if(F.col(c) == F.col("label_idx")).alias(m) for m, c in PREDICTION_COLUMNS.items()]
+    right = [
+        F.count_if(F.col(column) == F.col("label_idx")).alias(model)
+        for model, column in PREDICTION_COLUMNS.items()
+    ]
     return (
         predictions.agg(F.count("*").alias("n_sampled"), *right)
         .unpivot("n_sampled", list(PREDICTION_COLUMNS), "model", "n_right")

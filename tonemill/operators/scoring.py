@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.bundle import AnyBundle, WideBundle
+from tonemill.errors import TooLargeError
 from tonemill.functions import decisions
 from tonemill.functions.vectors import class_scores, feature_vector
 from tonemill.operators.cleaning import require_columns
@@ -131,7 +132,7 @@ def answer_requests(requests: DataFrame, bundle: AnyBundle) -> DataFrame:
 
 
 def result_records(requests: DataFrame, bundle: AnyBundle) -> DataFrame:
-    """Add to complete requests a struct of label and index per model and vote, and the sentiment."""
+    """The complete requests with label and index per model and vote, and the sentiment."""
     verdicts = [
         F.struct(
             decisions.label_of(column, bundle.labels).alias("label"), F.col(column).alias("index")
@@ -144,6 +145,8 @@ def result_records(requests: DataFrame, bundle: AnyBundle) -> DataFrame:
 
 def _with_joined_scores(reviews: DataFrame, bundle: WideBundle) -> DataFrame:
     """Score by joining each review's terms to their weights, for bundles of any width."""
+    if reviews.isStreaming:
+        raise TooLargeError("a bundle that is too wide to broadcast can only score in batch jobs")
     cells = {
         (model, idx): f"{model}_{idx}"
         for model in bundle.model_names
@@ -158,10 +161,11 @@ def _with_joined_scores(reviews: DataFrame, bundle: WideBundle) -> DataFrame:
         .pivot("cell", list(cells.values()))
         .sum("weight")
     )
-    vocabulary = with_feature_numbers(bundle.terms).join(weights, "feature")
+    vocabulary = checkpointed(with_feature_numbers(bundle.terms).join(weights, "feature"))
     rows = checkpointed(reviews.withColumn("row_key", F.monotonically_increasing_id()))
+    texts = rows.select("row_key", *FIELDS)
     sums = (
-        weighted_terms(rows.select("row_key", *FIELDS), vocabulary, bundle.rules)
+        weighted_terms(texts, vocabulary, bundle.rules, max_broadcast=bundle.max_broadcast)
         .groupBy("row_key")
         .agg(*(F.sum(F.col("tfidf") * F.col(cell)).alias(cell) for cell in cells.values()))
     )

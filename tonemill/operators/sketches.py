@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.bundle import AnyBundle
+from tonemill.functions.arrow import map_batches
 from tonemill.functions.decisions import margin
 from tonemill.functions.periods import month_start
-from tonemill.functions.terms import term_bag, terms
-from tonemill.operators.reshaping import stacked, top_per_group
+from tonemill.functions.terms import find_terms, text_input
 from tonemill.operators.scoring import is_complete, once_per_request, with_scores
-from tonemill.operators.vocabulary import count_terms
-from tonemill.runtime import checkpointed, small_frame
+from tonemill.operators.vocabulary import partial_counts
+from tonemill.runtime import small_frame, union_all
 from tonemill.settings import FIELDS, TextRules
 
 # 2**14 registers give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
-# A frequent-items sketch of this size is off by less than 1/18,000 of all occurrences.
-_TRACKED_TERMS = 49_000
 
 
 def distinct_terms_by_month(reviews: DataFrame, rules: TextRules) -> DataFrame:
@@ -28,15 +28,19 @@ def distinct_terms_by_month(reviews: DataFrame, rules: TextRules) -> DataFrame:
 
     The row with a null month covers all reviews, those without a date too.
     """
-    dated = reviews.withColumn("month_start", month_start(F.col("posted_at")))
-    bags = stacked(dated, {field: term_bag(field, rules) for field in FIELDS}, "field", "bag")
-    undated = small_frame(reviews.sparkSession, [(field,) for field in FIELDS], "field string")
+    month = month_start(F.col("posted_at")).alias("month_start")
+    counts = union_all(
+        partial_counts(reviews, field, rules, month).withColumn("field", F.lit(field))
+        for field in FIELDS
+    )
+    undated = small_frame(reviews.sparkSession, [(None,)], "month_start date")
+    months = reviews.select(month).distinct().union(undated)
     monthly = (
-        bags.select("field", "month_start", F.inline_outer("bag"))
-        .unionByName(undated, allowMissingColumns=True)
+        months.withColumn("field", F.explode(F.lit(list(FIELDS))))
+        .unionByName(counts.withColumnRenamed("group", "month_start"), allowMissingColumns=True)
         .groupBy("field", "month_start")
         .agg(
-            F.coalesce(F.sum("tf"), F.lit(0)).alias("n_terms"),
+            F.coalesce(F.sum("term_count"), F.lit(0)).alias("n_terms"),
             F.hll_sketch_agg("term", _DISTINCT_SKETCH_BITS).alias("sketch"),
         )
     )
@@ -49,30 +53,39 @@ def distinct_terms_by_month(reviews: DataFrame, rules: TextRules) -> DataFrame:
     )
 
 
-def commonest_terms(reviews: DataFrame, rules: TextRules, k: int = 1000) -> DataFrame:
+def commonest_terms(
+    reviews: DataFrame, rules: TextRules, k: int = 1000, precision: int = 10_000
+) -> DataFrame:
     """Per field, the k commonest terms with their estimated occurrences, and n_terms in all.
 
-    A sketch reports only the terms that stand out from its error. Where fewer than k do, that
-    field's terms are counted exactly instead.
+    Each Arrow batch reports only its ``precision`` commonest terms, so the long tail is never
+    shuffled. Any other term makes up less than 1 / ``precision`` of the batch, so an estimate
+    falls short by less than n_terms / ``precision``.
     """
-    lists = stacked(reviews, {field: terms(field, rules) for field in FIELDS}, "field", "terms")
-    top = F.call_function("approx_top_k", F.col("term"), F.lit(k), F.lit(max(k, _TRACKED_TERMS)))
-    sketched = checkpointed(
-        lists.select("field", F.explode("terms").alias("term"))
-        .groupBy("field")
-        .agg(F.count("*").alias("n_terms"), top.alias("top"))
-    )
-    listed = F.aggregate("top", F.lit(0).cast("bigint"), lambda total, item: total + item["count"])
-    is_short = (F.size("top") < k) & (listed != F.col("n_terms"))
-    estimates = sketched.where(~is_short).select(
-        "field", "n_terms", F.inline("top").alias("term", "estimate")
+
+    def head_of_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = find_terms(batch[0], rules)
+        counts = np.bincount(found.codes)
+        ranked = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        head = ranked[: max(k, precision)]
+        terms = pa.concat_arrays([found.terms.take(head), pa.nulls(1, pa.string())])
+        return pa.record_batch({"term": terms, "n": np.append(counts[head], len(found.codes))})
+
+    # The null term carries the total, so it takes the place before all others.
+    order = [F.desc("estimate"), "term"]
+    heads = union_all(
+        map_batches(reviews.select(text_input(field, rules)), head_of_batch, "term string, n long")
+        .groupBy("term")
+        .agg(F.sum("n").alias("estimate"))
+        .orderBy(order)
+        .limit(k + 1)
+        .withColumn("field", F.lit(field))
+        for field in FIELDS
     )
-    if not sketched.where(is_short).isEmpty():
-        exact = count_terms(reviews, rules).withColumnRenamed("term_count", "estimate")
-        short_fields = F.broadcast(sketched.where(is_short).select("field", "n_terms"))
-        estimates = estimates.union(exact.join(short_fields, "field").select(estimates.columns))
-    ranked = top_per_group(estimates, ["field"], [F.desc("estimate"), "term"], k)
-    return ranked.select("field", "place", "term", "estimate", "n_terms")
+    ranking = Window.partitionBy("field").orderBy(order)
+    place = (F.row_number().over(ranking) - 1).alias("place")
+    n_terms = F.first("estimate").over(ranking).alias("n_terms")
+    return heads.select("field", place, "term", "estimate", n_terms).dropna(subset="term")
 
 
 def daily_margin_quantiles(
@@ -84,11 +97,12 @@ def daily_margin_quantiles(
         "request_id", F.col("received_at").cast("date").alias("received_on"), *by_model
     )
     quantiles = F.percentile_approx("margin", [percent / 100 for percent in percents])
+    by_percent = F.arrays_zip(F.lit(list(percents)), "margins")
     return (
         once_per_request(scored)
         .unpivot("received_on", list(bundle.model_names), "model", "margin")
         .groupBy("model", "received_on")
         .agg(F.count("*").alias("n_requests"), quantiles.alias("margins"))
-        .select("*", F.inline(F.arrays_zip(F.lit(list(percents)), "margins")).alias("pct", "margin"))
+        .select("*", F.inline(by_percent).alias("pct", "margin"))
         .select("model", "received_on", "pct", "n_requests", "margin")
     )

@@ -38,7 +38,8 @@ def sentiment_by_product(answers: DataFrame) -> DataFrame:
 def sentiment_by_hour(answers: DataFrame) -> DataFrame:
     """Per hour of submission, or else of arrival: requests by outcome, and split votes."""
     hour = hour_start(F.coalesce("submitted_at", "received_at")).alias("hour_start")
-    requests = once_per_request(answers.select("request_id", hour, "status", "sentiment", "support"))
+    columns = ["request_id", hour, "status", "sentiment", "support"]
+    requests = once_per_request(answers.select(columns))
     return requests.groupBy("hour_start").agg(
         F.count("*").alias("n_requests"),
         F.count_if(F.col("status") == REJECTED).alias("n_rejected"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.bundle import FeatureSpace
@@ -17,33 +17,25 @@ from tonemill.operators.reshaping import stacked, top_per_group
 from tonemill.operators.training_set import index_corpus
 from tonemill.operators.vocabulary import count_terms, select_vocabulary, with_idf
 from tonemill.runtime import checkpointed
-from tonemill.settings import FIELDS, NO_CLASS, FeatureSettings
+from tonemill.settings import FIELDS, FeatureSettings
 
 
 def marking_terms(reviews: DataFrame, settings: FeatureSettings, k: int = 20) -> DataFrame:
     """Per label and field, the k terms whose mean TF-IDF most exceeds that of the other labels."""
     corpus = index_corpus(reviews)
     class_rows = corpus.n_rows.sum(axis=0).tolist()
-
-    def occurrences(among: Column) -> Column:
-        return F.sum(F.when(among, F.col("tf")).otherwise(0))
-
-    in_class = [F.col("label_idx") == idx for idx in range(len(class_rows))]
-    tallies = [
-        F.array(*map(occurrences, in_class)).cast("array<bigint>").alias("class_tf"),
-        F.array(*map(F.count_if, in_class)).cast("array<bigint>").alias("class_docs"),
-        occurrences(F.col("label_idx") != NO_CLASS).alias("labelled_tf"),
-    ]
-    counts = count_terms(corpus.reviews, settings.rules, tallies)
+    counts = count_terms(corpus.reviews, settings.rules, F.col("label_idx"), len(class_rows))
     vocabulary = with_idf(select_vocabulary(counts, settings), corpus.n_reviews)
+    labelled_tf = F.aggregate("group_term_counts", F.lit(0).cast("bigint"), lambda a, b: a + b)
     own_tf, own_rows = F.col("tf"), F.get(F.lit(class_rows).cast("array<bigint>"), "label_idx")
-    elsewhere = share_or_zero(F.col("labelled_tf") - own_tf, sum(class_rows) - own_rows)
-    scored = vocabulary.select("*", F.posexplode("class_tf").alias("label_idx", "tf")).select(
+    elsewhere = share_or_zero(labelled_tf - own_tf, sum(class_rows) - own_rows)
+    by_class = vocabulary.select("*", F.posexplode("group_term_counts").alias("label_idx", "tf"))
+    scored = by_class.select(
         label_of("label_idx", corpus.labels).alias("label"),
         "field",
         "term",
         (F.col("idf") * (own_tf / own_rows - elsewhere)).alias("score"),
-        F.get("class_docs", "label_idx").alias("n_reviews"),
+        F.get("group_doc_counts", "label_idx").alias("n_reviews"),
     )
     best = top_per_group(scored, ["label", "field"], [F.round("score", 9).desc(), "term"], k)
     return best.select("label", "field", "place", "term", "score", "n_reviews")

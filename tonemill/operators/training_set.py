@@ -6,7 +6,6 @@ folds. The iterative models take a second pass, whose vectors are checkpointed a
 
 from __future__ import annotations
 
-import itertools
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -142,11 +141,10 @@ def fit_feature_variants(corpus: Corpus, variants: Sequence[FeatureSettings]) ->
 
     What is collected has at most ``vocab_size`` rows per field and ranking.
     """
-    cells = itertools.product(*map(range, corpus.n_rows.shape))
-    in_cells = [(F.col("fold") == fold) & (F.col("label_idx") == idx) for fold, idx in cells]
-    by_cell = F.array(*(F.sum(F.when(test, F.col("tf")).otherwise(0)) for test in in_cells))
+    label_idx = F.nullif(F.col("label_idx"), F.lit(NO_CLASS))
+    cell = F.col("fold") * len(corpus.labels) + label_idx
     counts = {
-        rules: count_terms(corpus.reviews, rules, [by_cell.cast("array<bigint>").alias("by_cell")])
+        rules: count_terms(corpus.reviews, rules, cell, corpus.n_rows.size)
         for rules in {variant.rules for variant in variants}
     }
     # A smaller vocabulary is the head of a larger one, so such variants share one ranking.
@@ -170,6 +168,6 @@ def _training_set(corpus: Corpus, settings: FeatureSettings, ranked: pa.Table) -
     space = FeatureSpace.from_table(vocabulary, settings.rules)
     if not settings.use_idf:
         space = replace(space, idf=np.ones(space.n_features))
-    occurrences = pc.list_flatten(vocabulary["by_cell"]).to_numpy()
+    occurrences = pc.list_flatten(vocabulary["group_term_counts"]).to_numpy()
     by_feature = occurrences.reshape(space.n_features, *corpus.n_rows.shape)
     return TrainingSet(corpus, space, np.moveaxis(by_feature, 0, -1) * space.idf)

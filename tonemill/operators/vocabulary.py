@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.functions.terms import stem, term_bag
+from tonemill.functions.arrow import count_pairs, map_batches
+from tonemill.functions.terms import find_terms, stem, term_bag, text_input
 from tonemill.operators.reshaping import stacked
 from tonemill.runtime import union_all
 from tonemill.settings import FIELDS, FeatureSettings, TextRules
@@ -19,21 +21,58 @@ def term_rows(reviews: DataFrame, rules: TextRules) -> DataFrame:
     return bags.select("*", F.inline("bag")).drop("bag", *FIELDS)
 
 
-def count_terms(reviews: DataFrame, rules: TextRules, more: Sequence[Column] = ()) -> DataFrame:
+def partial_counts(
+    reviews: DataFrame, field: str, rules: TextRules, group: Column | None = None
+) -> DataFrame:
+    """A field's term_count and doc_count by group and term, summed only within Arrow batches.
+
+    Summing where the terms are found hands Spark a fraction of the rows to aggregate.
+    """
+    texts = reviews.withColumns(
+        {"text": text_input(F.col(field), rules), "group": F.lit(0) if group is None else group}
+    ).select("text", "group")
+
+    def count_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = find_terms(batch["text"], rules)
+        groups = batch["group"].dictionary_encode(null_encoding="encode")
+        group_of = groups.indices.to_numpy()
+        rows, distinct_codes, _ = count_pairs(found.rows, found.codes)
+        in_group, codes, doc_counts = count_pairs(group_of[rows], distinct_codes)
+        *_, term_counts = count_pairs(group_of[found.rows], found.codes)
+        keys = {"group": groups.dictionary.take(in_group), "term": found.terms.take(codes)}
+        return pa.record_batch(keys | {"term_count": term_counts, "doc_count": doc_counts})
+
+    schema = f"group {dict(texts.dtypes)['group']}, term string, term_count int, doc_count int"
+    return map_batches(texts, count_batch, schema)
+
+
+def count_terms(
+    reviews: DataFrame, rules: TextRules, group: Column | None = None, n_groups: int = 0
+) -> DataFrame:
     """Per field and term: term_count, its occurrences, and doc_count, the reviews that have it.
 
-    ``more`` adds aggregates over tf and the reviews' columns to the same pass. Counts are summed
-    within each task first, so a common term sends one row per task through the shuffle.
+    Given a ``group`` from 0 to ``n_groups`` - 1, the lists group_term_counts and group_doc_counts
+    break both down; reviews with any other group count only in the totals. A common term sends one
+    row per task through the shuffle.
     """
+    counts = ("term_count", "doc_count")
+    sums = [F.sum(name).alias(name) for name in counts]
+    if group is not None:
+        sums += [_sums_by_group(name, n_groups).alias(f"group_{name}s") for name in counts]
     return union_all(
-        reviews.select("*", F.inline(term_bag(field, rules)))
+        partial_counts(reviews, field, rules, group)
         .groupBy("term")
-        .agg(F.sum("tf").alias("term_count"), F.count("*").alias("doc_count"), *more)
+        .agg(*sums)
         .select(F.lit(field).alias("field"), "*")
         for field in FIELDS
     )
 
 
+def _sums_by_group(name: str, n_groups: int) -> Column:
+    shares = (F.when(F.col("group") == each, F.col(name)).otherwise(0) for each in range(n_groups))
+    return F.array(*map(F.sum, shares)).cast("array<bigint>")
+
+
 def select_vocabulary(counts: DataFrame, settings: FeatureSettings) -> DataFrame:
     """The rows of ``counts`` that make each field's vocabulary, with their place in it as idx.
 
@@ -65,8 +104,10 @@ def fit_vocabulary(reviews: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 def stem_dictionary(reviews: DataFrame, rules: TextRules) -> DataFrame:
     """Every distinct token that is no stop word, with its stem and its number of occurrences."""
-    unstemmed = TextRules(rules.stop_words, "none", rules.token_pattern)
-    words = term_rows(reviews, unstemmed).groupBy("term").agg(F.sum("tf").alias("occurrences"))
-    return words.select(
-        F.col("term").alias("token"), stem("term", rules.stemmer).alias("stem"), "occurrences"
+    unstemmed = replace(rules, stemmer="none")
+    return (
+        union_all(partial_counts(reviews, field, unstemmed) for field in FIELDS)
+        .groupBy(F.col("term").alias("token"))
+        .agg(F.sum("term_count").alias("occurrences"))
+        .select("token", stem("token", rules.stemmer).alias("stem"), "occurrences")
     )

@@ -44,7 +44,10 @@ def compare_variants(test: DataFrame, variants: Sequence[TrainingSet]) -> DataFr
     for group, rules in enumerate(dict.fromkeys(data.space.rules for data in variants)):
         members = {n: data for n, data in enumerate(variants) if data.space.rules == rules}
         counts = _count_space([data.space for data in members.values()])
-        models = {f"v{n}": _on_counts(NaiveBayes().fit(d), d.space, counts) for n, d in members.items()}
+        models = {
+            f"v{n}": _on_counts(NaiveBayes().fit(data), data.space, counts)
+            for n, data in members.items()
+        }
         rows = rows.withColumn(f"scores_{group}", class_scores(feature_vector(counts), models))
         for n in members:
             predicted[n] = best_class(F.col(f"scores_{group}.v{n}"), smallest_label_first(labels))
@@ -55,7 +58,8 @@ def compare_variants(test: DataFrame, variants: Sequence[TrainingSet]) -> DataFr
         .agg(F.sum("n_rows").alias("n_rows"))
     )
     n_changed = F.sum(F.when(F.col("changed"), F.col("n_rows")).otherwise(0)).alias("n_changed")
-    return weighted_metrics(cells, ["variant"]).join(cells.groupBy("variant").agg(n_changed), "variant")
+    changes = cells.groupBy("variant").agg(n_changed)
+    return weighted_metrics(cells, ["variant"]).join(changes, "variant")
 
 
 def vocabulary_sweep(
@@ -80,7 +84,8 @@ def feature_ablation(train: DataFrame, test: DataFrame, base: FeatureSettings) -
         ("no_stemming",): replace(base, rules=replace(base.rules, stemmer="none")),
         ("no_idf",): replace(base, use_idf=False),
     }
-    return _judge_settings(train, test, settings, "name string").withColumnRenamed("name", "variant")
+    judged = _judge_settings(train, test, settings, "name string")
+    return judged.withColumnRenamed("name", "variant")
 
 
 def holdout_leakage(reviews: DataFrame, held_out: Column, settings: FeatureSettings) -> DataFrame:
@@ -139,7 +144,7 @@ def _judge_settings(
         [(n, *key, variants[n].space.n_features) for n, key in enumerate(settings)],
         f"variant int, {key_schema}, n_features int",
     )
-    metrics = compare_variants(test, variants).select("variant", "accuracy", "weighted_f1", "n_changed")
+    metrics = compare_variants(test, variants)["variant", "accuracy", "weighted_f1", "n_changed"]
     return described.join(metrics, "variant").drop("variant")
 
 

@@ -21,9 +21,16 @@ _SCHEMA = (
 )
 
 
-def sort_records(records: DataFrame, record_format: str) -> DataFrame:
-    """Parse each distinct record and name its table. Only quarantined ones keep their raw text."""
+def sort_records(
+    records: DataFrame, record_format: str, loaded: DataFrame | None = None
+) -> DataFrame:
+    """Parse each distinct record that is not among those ``loaded``, and name its table.
+
+    Only quarantined records keep their raw text. Copies go first, so they cannot skew the join.
+    """
     distinct = drop_copies(records.select("record_id", "file_name", "raw_text"), "record_id")
+    if loaded is not None:
+        distinct = distinct.join(loaded.select("record_id"), "record_id", "left_anti")
     usable = F.col("status") == OK
     return parse_records(distinct, record_format).withColumns(
         {
@@ -35,19 +42,23 @@ def sort_records(records: DataFrame, record_format: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RecordStore:
-    """A review table and its quarantine, in the folders table=reviews and table=quarantine.
+    """A review table and its quarantine, as records/table=reviews and records/table=quarantine.
 
     One write fills both, so records are parsed once and the two never get out of step.
     """
 
     spark: SparkSession
-    path: str
+    folder: str
+
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/records"
 
     def add(self, records: DataFrame, record_format: str) -> None:
         """Load the records that are not stored yet. Loading the same ones again adds nothing."""
         SharedPath(self.spark, self.path).make_folder()
-        new = records.join(self.records().select("record_id"), "record_id", "left_anti")
-        sort_records(new, record_format).write.parquet(self.path, "append", partitionBy="table")
+        new = sort_records(records, record_format, loaded=self.records())
+        new.write.parquet(self.path, "append", partitionBy="table")
 
     def replace(self, records: DataFrame, record_format: str) -> None:
         """Load the records in place of those that are stored."""

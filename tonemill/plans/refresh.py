@@ -42,10 +42,10 @@ class TermCounts:
         merged = self.deliveries()
         if delivery in merged:
             return False
-        new = count_terms(reviews, self._settings.rules).withColumn("first_delivery", F.lit(delivery))
+        new = count_terms(reviews, self._settings.rules)
         totals = (
             self._table.read()
-            .unionByName(new)
+            .unionByName(new.withColumn("first_delivery", F.lit(delivery)))
             .groupBy("field", "term")
             .agg(
                 F.sum("term_count").alias("term_count"),

@@ -28,12 +28,12 @@ def answers(requests: DataFrame, source: BundleSource) -> DataFrame:
 def score_files(
     path: str, source: BundleSource, output: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Answer the requests in Parquet or JSON files, replacing the output.
+    """Answer the requests in Parquet or JSON files, replacing ``answers`` in the output folder.
 
-    Scored requests go to the folder status=scored, those that lack a field to status=rejected.
+    Scored requests go to its folder status=scored, those that lack a field to status=rejected.
     """
     requests = source.spark.read.load(path, file_format, REQUESTS)
-    return stored(answers(requests, source), output, partition_by=["status"])
+    return stored(answers(requests, source), f"{output}/answers", partition_by=["status"])
 
 
 def score_pairs(pairs: Iterable[tuple[str | None, str | None]], source: BundleSource) -> DataFrame:

@@ -69,6 +69,8 @@ class Recipe:
     def __post_init__(self) -> None:
         if self.fit_scope not in FIT_SCOPES:
             raise UsageError(f"unknown fit scope {self.fit_scope!r}; choose from {FIT_SCOPES}")
+        if not 0 < self.train_share <= 1 or self.n_folds < 1:
+            raise UsageError("the train share must be in (0, 1], with at least one fold")
 
     @classmethod
     def refit(cls, features: FeatureSettings, learners: Mapping[str, Learner] = PROVEN) -> Recipe:
@@ -90,10 +92,8 @@ def train(
     is_train = F.col("part") == TRAIN
     fold = F.when(is_train, random_fold("review_id", recipe.n_folds, recipe.seed))
     in_scope = split if recipe.fit_scope == "all" else split.where(is_train)
-    corpus, bundle_id = in_parallel(
-        spark,
-        [partial(index_corpus, in_scope, fold, recipe.n_folds), partial(_identify, reviews, recipe)],
-    )
+    indexing = partial(index_corpus, in_scope, fold, recipe.n_folds)
+    corpus, bundle_id = in_parallel(spark, [indexing, partial(_identify, reviews, recipe)])
     if not corpus.n_rows.any():
         raise UsageError("there are no labelled reviews to train on")
 
@@ -107,7 +107,10 @@ def train(
         data = TrainingSet(corpus, folder.space(len(FIELDS) * recipe.features.vocab_size))
     else:
         data = fit_features(corpus, recipe.features)
-    save(artifacts.feature_artifacts(data.space) | artifacts.label_artifact(data.labels))
+    pending = [name for name in recipe.candidates if name not in finished]
+    iterative = [name for name in pending if name != "nb"]
+    features = artifacts.feature_artifacts(data.space) | artifacts.label_artifact(data.labels)
+    in_parallel(spark, [partial(save, features), *([data.stored_vectors] if iterative else [])])
 
     def fit_and_save(name: str) -> None:
         if recipe.n_folds == 1:
@@ -119,9 +122,9 @@ def train(
         save({name: model.to_table()})
 
     # Naive Bayes takes moments, so it is made safe before the long fits start side by side.
-    pending = [name for name in recipe.candidates if name not in finished]
-    for group in ([n for n in pending if n == "nb"], [n for n in pending if n != "nb"]):
-        in_parallel(spark, [partial(fit_and_save, name) for name in group])
+    if "nb" in pending:
+        fit_and_save("nb")
+    in_parallel(spark, [partial(fit_and_save, name) for name in iterative])
     return split
 
 
@@ -133,7 +136,7 @@ def train_files(
     Beside the artifacts go ``set_aside`` (malformed and unlabelled records) and ``reports`` (the
     size of each part, the trials of each search and the metrics on the holdout).
     """
-    reviews = files.load(folder.spark, f"{folder.path}/set_aside/malformed")
+    reviews = files.load(folder.spark, f"{folder.path}/set_aside")
     labelled = train(reviews, folder, recipe, resume).dropna(subset="label")
     bundle, sizes, _ = in_parallel(
         folder.spark,
@@ -145,14 +148,14 @@ def train_files(
     )
     log.info("labelled reviews by part: %s", dict(sizes))
     holdout = labelled.where(F.col("part") == HOLDOUT)
-    evaluate(holdout, bundle, f"{folder.path}/reports/holdout_metrics")
+    evaluate(holdout, bundle, f"{folder.path}/reports/holdout")
     return _predicted_labels(labelled, bundle)
 
 
 def train_records(
     records: DataFrame, record_format: str, folder: ArtifactFolder, recipe: Recipe, output: str
 ) -> None:
-    """Train from raw records. They are first sorted into a review table and quarantine at output."""
+    """Train from raw records, first sorting them into a review table and quarantine at output."""
     store = RecordStore(folder.spark, output)
     store.replace(records, record_format)
     train(store.reviews(), folder, recipe)

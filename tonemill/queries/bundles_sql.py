@@ -11,7 +11,8 @@ LABEL_ORDER = """
             THEN meta ->> '$.labels[*]' END AS found
         FROM lines)
     SELECT bundle, if(r.labels != [], r.labels, coalesce(found, [])) AS labels,
-        CASE WHEN r.labels != [] THEN 'table' WHEN found != [] THEN 'metadata' ELSE 'none' END AS source
+        CASE WHEN r.labels != [] THEN 'table' WHEN found != [] THEN 'metadata'
+            ELSE 'none' END AS source
     FROM recovered AS r"""
 
 BUNDLE_CHECK = f"""

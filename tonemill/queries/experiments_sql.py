@@ -24,12 +24,15 @@ def _trial(
     model = naive_bayes(train, counts, "features")
     return f"""(
         WITH features AS MATERIALIZED ({features})
-        SELECT struct_pack({setting}, n_features := (SELECT count(*)::INT FROM features)) AS setting, *
+        SELECT struct_pack({setting}, n_features := (SELECT count(*)::INT FROM features))
+            AS setting, *
         FROM ({naive_bayes_predictions(model, test, test_counts)}))"""
 
 
 _SCOPES = " UNION ALL ".join(
-    _trial(f"fit_scope := '{scope}'", vocabulary("counts", rows), "kept", "held", test_counts="counts")
+    _trial(
+        f"fit_scope := '{scope}'", vocabulary("counts", rows), "kept", "held", test_counts="counts"
+    )
     for scope, rows in {"all": "train_reviews", "train": "kept"}.items()
 )
 
@@ -98,8 +101,10 @@ MONTHLY_BACKTEST = f"""
         SELECT month_start, class, feature, sum(tfidf) AS mass
         FROM earlier JOIN ({saved_values("train_reviews")}) USING (review_id) GROUP BY ALL),
     fitted AS (
-        SELECT month_start, class, ln((n + 1) / sum(n + 1) OVER (PARTITION BY month_start)) AS prior,
-            coalesce(total, 0) + (SELECT count(*) FROM saved_terms WHERE bundle = 'live') AS smoothed
+        SELECT month_start, class,
+            ln((n + 1) / sum(n + 1) OVER (PARTITION BY month_start)) AS prior,
+            coalesce(total, 0) + (SELECT count(*) FROM saved_terms WHERE bundle = 'live')
+                AS smoothed
         FROM (SELECT month_start, class, count(*) AS n FROM earlier GROUP BY ALL)
         LEFT JOIN (SELECT month_start, class, sum(mass) AS total FROM masses GROUP BY ALL)
             USING (month_start, class)),

@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.operators import sketches, term_reports
-from tonemill.operators.features import (
-    term_frequencies,
-    weighted_terms,
-    with_feature_lists,
-    with_feature_numbers,
-)
+from tonemill.operators.features import weighted_terms, with_feature_lists, with_feature_numbers
 from tonemill.operators.training_set import fit_features, index_corpus
 from tonemill.operators.vocabulary import fit_vocabulary
 from tonemill.plans.refresh import TermCounts
@@ -34,16 +29,12 @@ def idf_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """How often each vocabulary term occurs in each training review."""
-    reviews, settings = _training(spark, folder)
-    rows = term_frequencies(reviews, fit_vocabulary(reviews, settings), settings.rules)
-    return rows.select("review_id", "field", "idx", "tf")
+    return _training_terms(spark, folder).select("review_id", "field", "idx", "tf")
 
 
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """The TF-IDF value of each vocabulary term in each training review."""
-    reviews, settings = _training(spark, folder)
-    rows = weighted_terms(reviews, fit_vocabulary(reviews, settings), settings.rules)
-    return rows.select("review_id", "field", "term", "tfidf")
+    return _training_terms(spark, folder).select("review_id", "field", "term", "tfidf")
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +112,12 @@ def _training(spark: SparkSession, folder: str) -> tuple[DataFrame, FeatureSetti
     return tables.read("train_reviews"), tables.feature_settings()
 
 
+def _training_terms(spark: SparkSession, folder: str) -> DataFrame:
+    reviews, settings = _training(spark, folder)
+    vocabulary = fit_vocabulary(reviews, settings)
+    return weighted_terms(reviews, vocabulary, settings.rules, settings.vocab_size)
+
+
 def _saved_vocabulary(spark: SparkSession, folder: str, figures: list[str]) -> DataFrame:
     vocabulary = fit_vocabulary(*_training(spark, folder)).select("field", "term", "idx", *figures)
     return stored(vocabulary, f"{scratch_folder(spark, 'vocabulary')}/terms", ["field"])

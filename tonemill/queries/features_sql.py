@@ -7,11 +7,13 @@ VOCAB_FIT = f"WITH {FITTED} SELECT field, term, idx, term_count, doc_count FROM
 IDF_FIT = f"WITH {FITTED} SELECT field, term, idx, doc_count, n_docs, idf FROM vocabulary"
 
 TERM_FREQUENCY = f"""
-    WITH {FITTED} SELECT review_id, field, idx, tf FROM counts JOIN vocabulary USING (field, term)"""
+    WITH {FITTED} SELECT review_id, field, idx, tf
+    FROM counts JOIN vocabulary USING (field, term)"""
 
 TFIDF = f"""
     WITH {FITTED}
-    SELECT review_id, field, term, tf * idf AS tfidf FROM counts JOIN vocabulary USING (field, term)"""
+    SELECT review_id, field, term, tf * idf AS tfidf
+    FROM counts JOIN vocabulary USING (field, term)"""
 
 ASSEMBLE_FEATURES = f"""
     WITH {FITTED},
@@ -43,7 +45,8 @@ LABEL_TOP_TERMS = f"""
             (sum(mass) OVER same - mass) / nullif(sum(n_rows) OVER same - n_rows, 0), 0) AS score
         FROM masses WINDOW same AS (PARTITION BY field, term))
     SELECT label, field,
-        row_number() OVER (PARTITION BY label, field ORDER BY round(score, 9) DESC, term)::INT AS place,
+        row_number() OVER (PARTITION BY label, field ORDER BY round(score, 9) DESC, term)::INT
+            AS place,
         term, score, n_reviews
     FROM scores QUALIFY place <= 20"""
 
@@ -66,7 +69,8 @@ VOCAB_COVERAGE = f"""
 VOCAB_DRIFT = f"""
     WITH {FITTED}
     SELECT field, term,
-        CASE WHEN saved.idx IS NULL THEN 'added' WHEN fresh.idx IS NULL THEN 'dropped' ELSE 'kept' END
+        CASE WHEN saved.idx IS NULL THEN 'added' WHEN fresh.idx IS NULL THEN 'dropped'
+            ELSE 'kept' END
             AS status,
         saved.idx AS old_idx, fresh.idx AS new_idx, saved.idf AS old_idf, fresh.idf AS new_idf,
         coalesce(n, 0) AS doc_count

@@ -23,7 +23,8 @@ SCORE_BATCH = f"""
 
 TRAIN_RAW_CSV = f"""
     WITH usable AS MATERIALIZED (
-        SELECT record_id AS review_id, label, title, review FROM ({PARSED_CSV}) WHERE status = 'ok'),
+        SELECT record_id AS review_id, label, title, review
+        FROM ({PARSED_CSV}) WHERE status = 'ok'),
     counts AS MATERIALIZED ({frequencies("usable")}),
     vocabulary AS ({vocabulary("counts", "usable")})
     SELECT label, field, term, label_idx, feature, idf, log_prior, log_likelihood

@@ -15,7 +15,7 @@ from tonemill.sources.registry import LIVE, PRIOR
 
 
 def label_index_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the polarity labels and the star ratings by how often they occur, and save the order."""
+    """Number the polarity labels and the star ratings by frequency, and save the order."""
     labels = union_all(
         table(spark, folder, name).select(F.lit(source).alias("source"), "label")
         for source, name in {"train": "train_reviews", "stars": "star_reviews"}.items()

@@ -30,7 +30,8 @@ JSON_INGEST = rf"""
     SELECT record_id, status, label, title, review FROM ({_JUDGED}
     FROM (
         SELECT DISTINCT record_id, file_name, CASE
-            WHEN json_valid(raw_text) AND regexp_matches(raw_text, '^\s*\{{') AND NOT regexp_matches(
+            WHEN json_valid(raw_text) AND regexp_matches(raw_text, '^\s*\{{')
+                AND NOT regexp_matches(
                 regexp_replace(raw_text, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[}}\]]|nan|inf')
             THEN [raw_text ->> 'label', coalesce(raw_text ->> 'title', ''),
                   coalesce(raw_text ->> 'review', '')]
@@ -47,7 +48,8 @@ FORMAT_ROUNDTRIP = """
     FROM train_reviews"""
 
 CLEAN_REVIEWS = f"""
-    SELECT source, review_id, label, coalesce(r.title, '') AS title, coalesce(r.review, '') AS review,
+    SELECT source, review_id, label, coalesce(r.title, '') AS title,
+        coalesce(r.review, '') AS review,
         (r.title IS NULL)::INT + (r.review IS NULL)::INT AS n_filled
     FROM ({_BOTH_SOURCES}) AS r"""
 

@@ -69,11 +69,12 @@ def lr_predict(spark: SparkSession, folder: str) -> DataFrame:
     data = _training_set(spark, folder, labels=POLARITY_LABELS)
     bundle = Bundle(data.space, data.labels, {"lr": PROVEN["lr"].fit(data)})
     scores = F.col("scores.lr")
+    predicted = decisions.label_of(decisions.best_class(scores), data.labels)
     return with_scores(table(spark, folder, "test_reviews"), bundle).select(
         "review_id",
         decisions.margin(scores).alias("margin"),
         decisions.sigmoid(decisions.margin(scores)).alias("probability"),
-        decisions.label_of(decisions.best_class(scores), data.labels).cast("int").alias("predicted"),
+        predicted.cast("int").alias("predicted"),
     )
 
 

@@ -17,8 +17,9 @@ def saved_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def joined_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """``saved_scores`` by joins, the way a bundle too wide to broadcast is applied."""
-    bundle = saved(spark, folder).load(max_features=0)
+    """``saved_scores`` by joins, as for a bundle of which only half can be broadcast."""
+    live = saved(spark, folder)
+    bundle = live.load(max_features=live.terms().count() // 2)
     rows = scoring.score_rows(table(spark, folder, "test_reviews"), bundle)
     return rows.select("review_id", "model", "class_idx", "score", "probability")
 
@@ -65,8 +66,8 @@ def top_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted sentiment of the submitted reviews, summed up by product."""
-    answers = scoring.answer_requests(_complete_requests(spark, folder), saved(spark, folder).load())
-    return summaries.sentiment_by_product(answers)
+    requests, bundle = _complete_requests(spark, folder), saved(spark, folder).load()
+    return summaries.sentiment_by_product(scoring.answer_requests(requests, bundle))
 
 
 def _complete_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,11 +39,13 @@ CONFIDENT_VOTE = f"""
             []) AS votes
         FROM leads GROUP BY review_id)
     SELECT *, if(winner >= 0, {saved_labels("stars")}[winner + 1], NULL) AS label
-    FROM (SELECT *, coalesce(if(votes[2] = votes[3], votes[2], votes[1]), -1) AS winner FROM ballots)"""
+    FROM (SELECT *, coalesce(if(votes[2] = votes[3], votes[2], votes[1]), -1) AS winner
+        FROM ballots)"""
 
+_PREDICTED = {"nb": "nb_i", "lr": "lr_i", "svm": "svm_i", "ensemble": "ensemble_pred"}
 _VERDICTS = ", ".join(
     f"""struct_pack(label := classes[{column} + 1], "index" := {column}) AS {name}"""
-    for name, column in {"nb": "nb_i", "lr": "lr_i", "svm": "svm_i", "ensemble": "ensemble_pred"}.items()
+    for name, column in _PREDICTED.items()
 )
 
 RESULT_RECORD = f"""

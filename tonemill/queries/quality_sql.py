@@ -44,7 +44,8 @@ METRICS_BY_PRODUCT = weighted_metrics(f"(FROM {_OUTCOMES} WHERE model = 'ensembl
 
 VOTE_PATTERNS = f"""
     SELECT label_idx, nb_i, lr_i, svm_i, ensemble_pred,
-        (nb_i = label_idx)::INT + (lr_i = label_idx)::INT + (svm_i = label_idx)::INT AS n_models_right,
+        (nb_i = label_idx)::INT + (lr_i = label_idx)::INT + (svm_i = label_idx)::INT
+            AS n_models_right,
         ensemble_pred = label_idx AS vote_right, count(*) AS n_rows,
         count(*) / (SELECT count(*) FROM test_reviews) AS share
     FROM ({PREDICT_CHAIN}) GROUP BY label_idx, nb_i, lr_i, svm_i, ensemble_pred"""
@@ -92,15 +93,18 @@ ROC_AUC = f"""
         SELECT model, label_idx, (rank() OVER rising + count(*) OVER rising) / 2 AS mean_rank,
             avg(label_idx) OVER (PARTITION BY model ORDER BY margin DESC) AS precision_here
         FROM ({_MARGINS}) WINDOW rising AS (PARTITION BY model ORDER BY margin))
-    SELECT model, count(*) FILTER (label_idx = 1) AS n_positive, count(*) - n_positive AS n_negative,
-        (avg(mean_rank) FILTER (label_idx = 1) - (n_positive + 1) / 2) / nullif(n_negative, 0) AS auc,
+    SELECT model, count(*) FILTER (label_idx = 1) AS n_positive,
+        count(*) - n_positive AS n_negative,
+        (avg(mean_rank) FILTER (label_idx = 1) - (n_positive + 1) / 2) / nullif(n_negative, 0)
+            AS auc,
         if(n_negative > 0, avg(precision_here) FILTER (label_idx = 1), NULL) AS average_precision
     FROM ranked GROUP BY model"""
 
 THRESHOLD_CURVE = f"""
     WITH curve AS (
         SELECT DISTINCT model, cut,
-            sum(label_idx) OVER falling::BIGINT AS tp, sum(1 - label_idx) OVER falling::BIGINT AS fp,
+            sum(label_idx) OVER falling::BIGINT AS tp,
+                sum(1 - label_idx) OVER falling::BIGINT AS fp,
             sum(label_idx) OVER (PARTITION BY model)::BIGINT - tp AS fn,
             sum(1 - label_idx) OVER (PARTITION BY model)::BIGINT - fp AS tn
         FROM (SELECT *, floor(100 * margin)::BIGINT AS cut FROM ({_MARGINS}))
@@ -110,7 +114,8 @@ THRESHOLD_CURVE = f"""
     FROM curve"""
 
 CALIBRATION = f"""
-    SELECT model, least(floor(10 * p), 9)::INT AS bin, count(*) AS n_rows, avg(p) AS mean_probability,
+    SELECT model, least(floor(10 * p), 9)::INT AS bin, count(*) AS n_rows,
+        avg(p) AS mean_probability,
         avg(label_idx) AS positive_share, avg(pow(p - label_idx, 2)) AS brier
     FROM (SELECT *, 1 / (1 + exp(-margin)) AS p FROM ({_MARGINS}) WHERE model != 'svm')
     GROUP BY ALL"""

@@ -47,7 +47,8 @@ def _longest_suffix(rules: Mapping[str, str], measure_above: int) -> str:
         allowed = f"{_measure(len(suffix))} > {measure_above}"
         if suffix in porter.ONLY_AFTER:
             allowed += f" AND right({stem}, 1) IN {list(porter.ONLY_AFTER[suffix])}"
-        cases.append(f"WHEN ends_with(w, '{suffix}') THEN if({allowed}, {stem} || '{rules[suffix]}', w)")
+        replaced = f"{stem} || '{rules[suffix]}'"
+        cases.append(f"WHEN ends_with(w, '{suffix}') THEN if({allowed}, {replaced}, w)")
     return f"CASE {' '.join(cases)} ELSE w END"
 
 
@@ -55,7 +56,8 @@ def stems(words: str, extended: bool = False) -> str:
     """token, stem. Each step sees the word as w and its consonants and vowels as shape."""
     ending = "if(w LIKE '%ed', 2, 3)"
     loses_ending = f"""(w LIKE '%ed' OR w LIKE '%ing') AND w NOT LIKE '%eed'
-        AND NOT ({extended} AND w LIKE '%ied') AND contains(left(shape, length(w) - {ending}), 'v')"""
+        AND NOT ({extended} AND w LIKE '%ied')
+            AND contains(left(shape, length(w) - {ending}), 'v')"""
     turns_y = "shape LIKE '%_c_'" if extended else "shape LIKE '%v%_'"
     steps = [
         f"if({extended} AND w LIKE '_ies', left(w, 3), {_longest_suffix(porter.STEP_1A, -1)})",
@@ -94,7 +96,8 @@ def stems(words: str, extended: bool = False) -> str:
 def words(reviews: str, drop_stop_words: bool = True) -> str:
     """review_id, field, place, token."""
     return f"""
-        FROM (SELECT review_id, field, generate_subscripts(found, 1) AS place, unnest(found) AS token
+        FROM (SELECT review_id, field, generate_subscripts(found, 1) AS place,
+            unnest(found) AS token
               FROM (SELECT *, {tokens("text")} AS found FROM ({texts(reviews)})))
         WHERE NOT ({drop_stop_words} AND token IN (SELECT lower(word) FROM stop_words))"""
 
@@ -120,7 +123,8 @@ def vocabulary(counts: str, reviews: str, size: int = 30_000, min_docs: int = 2)
             ln((n_docs + 1) / (doc_count + 1)) AS idf
         FROM (
             SELECT *, (SELECT count(*) FROM {reviews}) AS n_docs,
-                (row_number() OVER (PARTITION BY field ORDER BY term_count DESC, term) - 1)::INT AS idx
+                (row_number() OVER (PARTITION BY field ORDER BY term_count DESC, term) - 1)::INT
+                    AS idx
             FROM (SELECT field, term, sum(tf)::BIGINT AS term_count, count(*) AS doc_count
                   FROM {counts} SEMI JOIN {reviews} USING (review_id) GROUP BY ALL)
             WHERE doc_count >= {min_docs})
@@ -130,7 +134,8 @@ def vocabulary(counts: str, reviews: str, size: int = 30_000, min_docs: int = 2)
 def saved_vocabulary(bundle: str) -> str:
     """field, term, idx, idf, feature."""
     return f"""
-        SELECT field, term, idx, idf, (row_number() OVER (ORDER BY field DESC, idx) - 1)::INT AS feature
+        SELECT field, term, idx, idf,
+            (row_number() OVER (ORDER BY field DESC, idx) - 1)::INT AS feature
         FROM saved_terms WHERE bundle = '{bundle}'"""
 
 
@@ -221,7 +226,8 @@ def weighted_metrics(results: str, by: str) -> str:
             sum(n_true * if(n_right = 0, 0, 2 * p * r / (p + r))) / sum(n_true) AS weighted_f1
         FROM (
             SELECT classes.*, coalesce(n_right / n, 0) AS p, n_right / n_true AS r
-            FROM classes LEFT JOIN predicted ON key IS NOT DISTINCT FROM {by} AND pred_idx = label_idx)
+            FROM classes LEFT JOIN predicted
+                ON key IS NOT DISTINCT FROM {by} AND pred_idx = label_idx)
         GROUP BY {by}"""
 
 
@@ -229,7 +235,8 @@ def naive_bayes(reviews: str, counts: str, features: str) -> str:
     """The features' columns once per label, with n_rows, mass, log_prior and log_likelihood."""
     return f"""
         WITH priors AS (
-            SELECT label, count(*) AS n_rows, ln((count(*) + 1) / sum(count(*) + 1) OVER ()) AS log_prior
+            SELECT label, count(*) AS n_rows,
+                ln((count(*) + 1) / sum(count(*) + 1) OVER ()) AS log_prior
             FROM {reviews} WHERE label IS NOT NULL GROUP BY label),
         occurrences AS (
             SELECT label, field, term, sum(tf) AS n
@@ -237,7 +244,8 @@ def naive_bayes(reviews: str, counts: str, features: str) -> str:
         SELECT *, ln((mass + 1) / sum(mass + 1) OVER (PARTITION BY label)) AS log_likelihood
         FROM (
             SELECT * EXCLUDE (n), coalesce(n * idf, 0) AS mass
-            FROM (SELECT *, unnest((SELECT list(priors) FROM priors), recursive := true) FROM {features})
+            FROM (SELECT *, unnest((SELECT list(priors) FROM priors), recursive := true)
+                FROM {features})
             LEFT JOIN occurrences USING (label, field, term))"""
 
 
@@ -251,7 +259,8 @@ def naive_bayes_predictions(model: str, reviews: str, counts: str) -> str:
             FROM {counts} JOIN fitted USING (field, term) GROUP BY ALL),
         scores AS (
             SELECT review_id, label, class, log_prior + coalesce(total, 0) AS class_score
-            FROM (SELECT review_id, label, unnest((SELECT list(priors) FROM priors), recursive := true)
+            FROM (SELECT review_id, label,
+                unnest((SELECT list(priors) FROM priors), recursive := true)
                   FROM {reviews})
             LEFT JOIN sums USING (review_id, class))
         SELECT review_id, first(class ORDER BY class_score DESC, class) AS predicted,
@@ -271,6 +280,7 @@ FITTED = f"""
 def label_index(reviews: str) -> str:
     """label, label_idx, n_rows."""
     return f"""
-        SELECT label, (row_number() OVER (ORDER BY count(*) DESC, label::VARCHAR) - 1)::INT AS label_idx,
+        SELECT label, (row_number() OVER (ORDER BY count(*) DESC, label::VARCHAR) - 1)::INT
+            AS label_idx,
             count(*) AS n_rows
         FROM {reviews} WHERE label IS NOT NULL GROUP BY label"""

@@ -61,7 +61,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def stored(frame: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Replace the Parquet table at a path with a frame, and return the table as written."""
+    """Write a frame as the Parquet table at a path, and return the table as written.
+
+    An earlier table is overwritten, so the path is always one that this library has named within
+    a job's folder, never the folder that a caller gave.
+    """
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)

@@ -23,8 +23,8 @@ NO_CLASS = -1
 
 SEED = 42
 
-# What counts as a token in lower-cased text.
-ASCII_WORD = "[a-z0-9_]+"
+# What counts as a token in lower-cased text, as Java patterns, in which \w is ASCII only.
+ASCII_WORD = r"\w+"
 UNICODE_WORD = r"[\p{L}\p{M}\p{Nd}_]+"
 
 STEMMERS = ("porter", "extended", "none")

@@ -91,7 +91,7 @@ class ArtifactFolder(BundleSource):
         self.write(artifacts, Stamp(content_id(artifacts)))
 
     def save_features(self, space: FeatureSpace) -> Stamp:
-        """Write a feature space, unless it is there already, and return the stamp for its models."""
+        """Write a feature space unless it is there, and return the stamp for its models."""
         artifacts = feature_artifacts(space)
         stamp = Stamp(content_id(artifacts))
         finished = self.finished_artifacts(stamp.bundle_id)

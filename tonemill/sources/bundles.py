@@ -75,7 +75,7 @@ class BundleSource(ABC):
         self._require_whole(parts, term_rows.count() if is_wide else terms.num_rows, len(labels))
         if is_wide:
             intercepts = {name: part["intercept"].to_pylist() for name, part in parts.items()}
-            return WideBundle(rules, labels, term_rows, model_rows, intercepts)
+            return WideBundle(rules, labels, term_rows, model_rows, intercepts, max_features)
         models = {name: LinearModel.from_table(part) for name, part in parts.items()}
         return Bundle(FeatureSpace.from_table(terms, rules), labels, models)
 
@@ -113,7 +113,8 @@ class BundleSource(ABC):
         """
         sides = []
         for side, source in enumerate([self, other]):
-            named = source.weights(*MODELS).join(with_feature_numbers(source.terms()), "feature", "left")
+            terms = with_feature_numbers(source.terms())
+            named = source.weights(*MODELS).join(terms, "feature", "left")
             sides.append(named.withColumn("sign", F.lit(2 * side - 1)))
         gaps = {name: F.abs(F.sum(F.col("sign") * F.col(name))) for name in ("weight", "idf")}
         pairs = (

@@ -66,12 +66,13 @@ def label_orders(saved_labels: DataFrame) -> DataFrame:
 def check_bundles(
     saved_terms: DataFrame, saved_models: DataFrame, saved_labels: DataFrame
 ) -> DataFrame:
-    """For every bundle named in any of the tables: its sizes, its problems and whether it is usable.
+    """For every bundle in any of the tables: its sizes, its problems and whether it is usable.
 
     The problems are no_labels, no_vocabulary and, after a model's name, _missing, _width (weights
     do not match the vocabularies) and _classes (rows do not match the labels).
     """
-    model_rows = saved_models.select("bundle", "model", "class_idx", F.size("weights").alias("width"))
+    width = F.size("weights").alias("width")
+    model_rows = saved_models.select("bundle", "model", "class_idx", width)
     label_rows = label_orders(saved_labels).select("bundle", F.size("labels").alias("n_classes"))
     parts = (
         saved_terms.select("bundle", "field")

@@ -12,7 +12,7 @@ from tonemill.functions.vectors import feature_vector, vector_entries
 from tonemill.operators.metrics import METRICS, model_metrics, vote_counts
 from tonemill.operators.naive_bayes import NaiveBayes
 from tonemill.operators.scoring import predict_labelled
-from tonemill.plans.ingestion import sort_records
+from tonemill.plans.ingestion import RecordStore, sort_records
 from tonemill.runtime import collect_at_most, stored
 from tonemill.settings import MAX_CLASSES
 from tonemill.sources.artifacts import ArtifactFolder, label_artifact
@@ -26,9 +26,10 @@ _EVERY_REVIEW = -1
 
 
 def start_ingestion(inbox: Inbox, record_format: str, output: str) -> StreamingQuery:
-    """Append each raw record once to the review table or quarantine of the RecordStore at output."""
+    """Append each raw record once to the review table or quarantine of a RecordStore at output."""
+    store = RecordStore(inbox.spark, output)
     writer = sort_records(inbox.read(RAW_RECORDS), record_format).writeStream.format("parquet")
-    return inbox.start(writer.partitionBy("table").option("path", output))
+    return inbox.start(writer.partitionBy("table").option("path", store.path))
 
 
 def metrics_table(spark: SparkSession, output: str) -> KeyedTable:
