@@ -1,5 +1,7 @@
 """Review files, raw records and keyed tables. All damaged records here are made up."""
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,24 +21,38 @@ def files_of(tmp_path, content, *options, **named):
     return ReviewFiles(str(tmp_path / "input"), *options, **named)
 
 
-def test_csv_fields_keep_quotes_line_breaks_and_backslashes(spark, tmp_path):
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_csv_fields_keep_quotes_line_breaks_and_backslashes(spark, tmp_path, ending):
     lines = [
+        '"1","first\r\nbreak",""',
         '"2","Great, really","He said ""wow, nice"" and left"',
         '"1",,"two\nlines"',
         '"2","path","ends in a backslash \\"',
         "x,123, padded ",
         "1,too few",
     ]
-    reviews = files_of(tmp_path, "\n".join(lines)).load(spark, str(tmp_path / "out"))
+    reviews = files_of(tmp_path, ending.join(lines)).load(spark, str(tmp_path / "out"))
     assert rows(reviews, *REVIEW_COLUMNS) == [
         (None, "123", " padded "),
         (1, "", "two\nlines"),
+        (1, "first\r\nbreak", ""),
         (2, "Great, really", 'He said "wow, nice" and left'),
         (2, "path", "ends in a backslash \\"),
     ]
     assert rows(spark.read.parquet(str(tmp_path / "out" / "malformed"))) == [("1,too few",)]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_every_short_run_of_special_characters_survives_an_export(spark, tmp_path, file_format):
+    special = '",\n\r\\ a#\0\ufeff\N{LINE SEPARATOR}'
+    texts = ["".join(run) for n in range(4) for run in itertools.product(special, repeat=n)]
+    reviews = reviews_frame(spark, [(1, text, text) for text in texts])
+    files = ReviewFiles(str(tmp_path / "reviews"), file_format, csv_has_ids=True)
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": 23}):
+        files.write(reviews)
+    assert set(rows(files.read(spark), *reviews.columns)) ^ set(rows(reviews)) == set()
+
+
 @pytest.mark.parametrize(
     ("last", "multi_line", "is_split"),
     [('1,"a ""b""",c', True, True), ('1,"a\nb",c', True, False), ('1,"open,c', False, True)],
