@@ -5,13 +5,14 @@ from functools import partial
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline, PipelineModel, classification, feature
+from pyspark.ml import Pipeline, classification, feature
 from pyspark.sql import functions as F
 
 from tests.support import rows, tiny_bundle
 from tonemill.errors import BundleError
 from tonemill.functions.terms import terms
 from tonemill.operators.scoring import with_scores
+from tonemill.operators.stages import stage_features
 from tonemill.queries import bundles
 from tonemill.queries.inputs import saved, table
 from tonemill.runtime import in_parallel
@@ -33,8 +34,7 @@ def with_stems(reviews, rules):
 
 def assert_stages_score_like(bundle, stages, reviews):
     """Class scores may differ by a shift per review, which changes no decision."""
-    preparation = PipelineModel([s for n, s in stages.items() if n not in (*MODELS, "labels")])
-    prepared = with_scores(preparation.transform(with_stems(reviews, bundle.space.rules)), bundle)
+    prepared = with_scores(stage_features(reviews, stages, bundle.space.rules), bundle)
     for model in MODELS:
         both = stages[model].transform(prepared).select(f"scores.{model}", "rawPrediction")
         ours, theirs = np.stack([(own, raw.toArray()) for own, raw in both.collect()], axis=1)

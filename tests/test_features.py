@@ -27,6 +27,13 @@ def test_tied_terms_are_ranked_alike_under_any_partitioning(spark, n_partitions)
     assert rows(vocabulary, "idx", "term") == list(enumerate(words[:8]))
 
 
+def test_the_ranking_is_the_same_with_very_many_shuffle_partitions(spark, awkward):
+    reviews = Tables(spark, awkward).read("train_reviews")
+    expected = rows(fit_vocabulary(reviews, FeatureSettings(RULES, vocab_size=9)))
+    with configured(spark, {"spark.sql.shuffle.partitions": 5000}):
+        assert rows(fit_vocabulary(reviews, FeatureSettings(RULES, vocab_size=9))) == expected
+
+
 def test_rare_terms_are_dropped_before_the_commonest_are_chosen(spark):
     reviews = reviews_frame(spark, [(1, "x x x x y", ""), (2, "y", ""), (None, None, None)])
     vocabulary = fit_vocabulary(reviews, FeatureSettings(RULES, vocab_size=1))

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import RULES, configured, reviews_frame, rows
 from tonemill.errors import TooLargeError
+from tonemill.functions.arrow import shared
 from tonemill.operators.vocabulary import partial_counts
 from tonemill.plans.ingestion import sort_records
 from tonemill.queries import features, predictions, quality, text
@@ -99,8 +100,13 @@ def test_a_collect_beyond_its_bound_fails_instead_of_dropping_rows(spark):
         collect_at_most(spark.range(4), 3, "rows")
 
 
+def test_a_broadcast_beyond_its_bound_fails(spark):
+    with pytest.raises(TooLargeError, match="too many to broadcast"):
+        shared(bytes(2000), max_bytes=1000)
+
+
 def test_scratch_space_and_checkpoints_lie_in_the_shared_folder(spark):
     assert checkpointed(spark.range(3)).count() == 3
-    shared = shared_folder(spark)
-    assert scratch_folder(spark, "test").startswith(f"{shared}/")
-    assert shared in spark.sparkContext.getCheckpointDir()
+    folder = shared_folder(spark)
+    assert scratch_folder(spark, "test").startswith(f"{folder}/")
+    assert folder in spark.sparkContext.getCheckpointDir()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from tonemill.settings import FIELDS, TextRules
@@ -75,6 +76,14 @@ class LinearModel:
         weights = pc.list_flatten(rows["weights"]).to_numpy()
         return cls(rows["intercept"].to_numpy(), weights.reshape(rows.num_rows, -1))
 
+    @classmethod
+    def from_logistic(cls, model: LogisticRegressionModel) -> LinearModel:
+        """Take over a fit by Spark ML. A binary one gets zeros for class 0."""
+        intercepts, weights = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
+        if len(intercepts) < model.numClasses:
+            return cls(np.append(0.0, intercepts), np.vstack([np.zeros_like(weights), weights]))
+        return cls(intercepts, np.ascontiguousarray(weights))
+
     def to_table(self) -> pa.Table:
         return pa.table(
             {

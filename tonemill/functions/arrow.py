@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -12,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tonemill.errors import TooLargeError
 from tonemill.runtime import ship_package
+from tonemill.settings import MAX_BROADCAST_BYTES
 
 T = TypeVar("T")
 
@@ -38,8 +41,11 @@ def map_batches(
     return frame.mapInArrow(lambda batches: map(compute, batches), returns)
 
 
-def shared(value: T) -> Broadcast[T]:
-    """Send a value of bounded size to each executor once, not with every task."""
+def shared(value: T, max_bytes: int = MAX_BROADCAST_BYTES) -> Broadcast[T]:
+    """Send a value to each executor once, not with every task; fails if it is too large."""
+    n_bytes = len(pickle.dumps(value))
+    if n_bytes > max_bytes:
+        raise TooLargeError(f"{n_bytes:,} bytes of terms or weights are too many to broadcast")
     return SparkSession.active().sparkContext.broadcast(value)
 
 

@@ -20,10 +20,11 @@ from tonemill.bundle import LinearModel
 from tonemill.errors import UsageError
 from tonemill.operators.training_set import TrainingSet
 from tonemill.runtime import in_parallel
-from tonemill.sources.spark_ml import logistic_rows
 
 # Every iteration sends one gradient per task, so a task should have many rows to show for it.
+# The trials of a search fill the cores together, so each of them can do with fewer tasks still.
 _ROWS_PER_TASK = 50_000
+_ROWS_PER_TRIAL_TASK = 200_000
 # Gradients are summed in a tree in which no node takes more than about this many.
 _GRADIENT_FAN_IN = 32
 
@@ -63,7 +64,7 @@ class LogisticRegression:
         if self.start is not None:
             _start_from(estimator, self.start)
         target = F.array_position(F.lit(classes), F.col("label_idx")) - 1
-        fitted = logistic_rows(_fit(estimator, data, folds, classes, target))
+        fitted = LinearModel.from_logistic(_fit(estimator, data, folds, classes, target))
         return _in_space(fitted, classes, data)
 
 
@@ -73,7 +74,7 @@ class LinearSvm:
 
     reg: float = 0.1
     max_iterations: int = 100
-    tolerance: float = 1e-3
+    tolerance: float = 1e-4
 
     def fit(self, data: TrainingSet, folds: Sequence[int] | None = None) -> LinearModel:
         """Fit on the given folds, by default on all, with the classes found in them."""
@@ -105,7 +106,8 @@ def _fit(
     classes: Sequence[int],
     target: Column,
 ) -> ml.ClassificationModel:
-    n_tasks = math.ceil(data.corpus.n_rows[np.ix_(folds, classes)].sum() / _ROWS_PER_TASK)
+    rows_per_task = _ROWS_PER_TRIAL_TASK if len(folds) < len(data.all_folds) else _ROWS_PER_TASK
+    n_tasks = math.ceil(data.corpus.n_rows[np.ix_(folds, classes)].sum() / rows_per_task)
     depth = max(2, math.ceil(math.log(n_tasks, _GRADIENT_FAN_IN)))
     rows = _examples(data, folds, classes, target).coalesce(n_tasks)
     with data.fit_slots:

@@ -29,10 +29,7 @@ def distinct_terms_by_month(reviews: DataFrame, rules: TextRules) -> DataFrame:
     The row with a null month covers all reviews, those without a date too.
     """
     month = month_start(F.col("posted_at")).alias("month_start")
-    counts = union_all(
-        partial_counts(reviews, field, rules, month).withColumn("field", F.lit(field))
-        for field in FIELDS
-    )
+    counts = union_all(partial_counts(reviews, field, rules, month) for field in FIELDS)
     undated = small_frame(reviews.sparkSession, [(None,)], "month_start date")
     months = reviews.select(month).distinct().union(undated)
     monthly = (

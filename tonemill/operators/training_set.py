@@ -23,7 +23,7 @@ from tonemill.functions.vectors import feature_vector, vector_entries
 from tonemill.operators.labels import count_labels
 from tonemill.operators.vocabulary import count_terms, select_vocabulary, with_idf
 from tonemill.runtime import checkpointed, collect_at_most, union_all
-from tonemill.settings import MAX_BROADCAST_WEIGHTS, MAX_CLASSES, NO_CLASS, FeatureSettings
+from tonemill.settings import MAX_BROADCAST_BYTES, MAX_CLASSES, NO_CLASS, FeatureSettings
 
 # Each running fit caches its own copy of the rows. Small fits run side by side to fill the cores;
 # a fit that fills the cluster's memory by itself runs alone.
@@ -60,7 +60,9 @@ def index_corpus(
     """
     dealt = reviews.withColumn("fold", F.lit(0) if fold is None else fold)
     by_fold = F.array(*(F.count_if(F.col("fold") == each) for each in range(n_folds)))
-    counted = count_labels(dealt, more=[by_fold.alias("by_fold")])
+    is_class = F.col("label").cast("string").isin(*labels) if labels else F.lit(True)
+    classes = dealt.withColumn("label", F.when(is_class, F.col("label")))
+    counted = count_labels(classes, more=[by_fold.alias("by_fold")])
     census = collect_at_most(counted, MAX_CLASSES, "distinct labels").sort_by("label_idx")
     found = dict(zip(census["label"].to_pylist(), census["by_fold"].to_pylist()))
     order = tuple(labels or (label for label in found if label is not None))
@@ -121,7 +123,7 @@ class TrainingSet:
 
     def _sum_vectors(self) -> np.ndarray:
         shape = (*self.corpus.n_rows.shape, self.space.n_features)
-        if np.prod(shape) > MAX_BROADCAST_WEIGHTS:
+        if np.prod(shape) * np.float64().nbytes > MAX_BROADCAST_BYTES:
             raise TooLargeError(f"too many folds, classes and features: {shape}")
         keys = ["fold", "label_idx", "feature"]
         entries = self.vectors().select("fold", "label_idx", F.inline(vector_entries("features")))
@@ -155,7 +157,7 @@ def fit_feature_variants(corpus: Corpus, variants: Sequence[FeatureSettings]) ->
         select_vocabulary(counts[ranking.rules], ranking).withColumn("ranking", F.lit(number))
         for number, ranking in enumerate(rankings)
     )
-    table = with_idf(ranked, corpus.n_reviews).toArrow()
+    table = with_idf(ranked, corpus.n_reviews).drop("group_doc_counts").toArrow()
     return [
         _training_set(corpus, variant, table.filter(pc.field("ranking") == rankings.index(ranking)))
         for variant, ranking in zip(variants, ranking_of)

@@ -14,6 +14,9 @@ from tonemill.operators.reshaping import stacked
 from tonemill.runtime import union_all
 from tonemill.settings import FIELDS, FeatureSettings, TextRules
 
+# Every ranking task hands its best terms to the one that merges them, so they must not be too many.
+_MAX_RANKING_TASKS = 256
+
 
 def term_rows(reviews: DataFrame, rules: TextRules) -> DataFrame:
     """One row per review, field and distinct term in it, with tf, its number of occurrences."""
@@ -43,7 +46,7 @@ def partial_counts(
         return pa.record_batch(keys | {"term_count": term_counts, "doc_count": doc_counts})
 
     schema = f"group {dict(texts.dtypes)['group']}, term string, term_count int, doc_count int"
-    return map_batches(texts, count_batch, schema)
+    return map_batches(texts, count_batch, schema).withColumn("field", F.lit(field))
 
 
 def count_terms(
@@ -81,6 +84,8 @@ def select_vocabulary(counts: DataFrame, settings: FeatureSettings) -> DataFrame
     """
     order = [F.desc("term_count"), "term"]
     eligible = counts.where(F.col("doc_count") >= settings.min_docs)
+    if int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_RANKING_TASKS:
+        eligible = eligible.repartition(_MAX_RANKING_TASKS, "term")
     return union_all(
         eligible.where(F.col("field") == field)
         .orderBy(order)

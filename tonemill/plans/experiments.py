@@ -1,4 +1,4 @@
-"""Experiments that vary features or training data, judged with naive Bayes because it is cheap."""
+"""Experiments that vary features or training data. They refit naive Bayes, which is cheap."""
 
 from __future__ import annotations
 
@@ -12,13 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.bundle import FeatureSpace, LinearModel
+from tonemill.bundle import Bundle, FeatureSpace, LinearModel
 from tonemill.functions.decisions import best_class, smallest_label_first
 from tonemill.functions.periods import month_start
 from tonemill.functions.vectors import class_scores, feature_vector
 from tonemill.operators.metrics import outcomes, weighted_metrics
 from tonemill.operators.naive_bayes import NaiveBayes
-from tonemill.operators.scoring import with_true_class
+from tonemill.operators.scoring import with_predictions, with_true_class
 from tonemill.operators.training_set import (
     TrainingSet,
     fit_feature_variants,
@@ -27,7 +27,7 @@ from tonemill.operators.training_set import (
 )
 from tonemill.operators.tuning import fold_metrics
 from tonemill.runtime import checkpointed, collect_at_most, in_parallel, small_frame
-from tonemill.settings import FIELDS, FeatureSettings
+from tonemill.settings import FIELDS, STEMMERS, FeatureSettings
 
 _MAX_MONTHS = 1200
 
@@ -51,15 +51,19 @@ def compare_variants(test: DataFrame, variants: Sequence[TrainingSet]) -> DataFr
         rows = rows.withColumn(f"scores_{group}", class_scores(feature_vector(counts), models))
         for n in members:
             predicted[n] = best_class(F.col(f"scores_{group}.v{n}"), smallest_label_first(labels))
-    changed = (F.col("pred_idx") != predicted[0]).alias("changed")
-    cells = checkpointed(
-        outcomes(rows, predicted, "variant")
-        .groupBy("variant", "label_idx", "pred_idx", changed)
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
-    n_changed = F.sum(F.when(F.col("changed"), F.col("n_rows")).otherwise(0)).alias("n_changed")
-    changes = cells.groupBy("variant").agg(n_changed)
-    return weighted_metrics(cells, ["variant"]).join(changes, "variant")
+    return _metrics_and_changes(rows, predicted, baseline=0)
+
+
+def stemmer_mismatch(test: DataFrame, bundle: Bundle) -> DataFrame:
+    """The metrics of a bundle's vote under each stemmer, and n_changed against its own stemmer."""
+    rows = with_true_class(test, bundle.labels)
+    for stemmer in STEMMERS:
+        space = replace(bundle.space, rules=replace(bundle.space.rules, stemmer=stemmer))
+        voted = with_predictions(rows, replace(bundle, space=space))
+        rows = voted.select(*rows.columns, F.col("ensemble_pred").alias(stemmer))
+    predicted = {stemmer: F.col(stemmer) for stemmer in STEMMERS}
+    judged = _metrics_and_changes(rows, predicted, baseline=bundle.space.rules.stemmer)
+    return judged.withColumnRenamed("variant", "stemmer")
 
 
 def vocabulary_sweep(
@@ -135,6 +139,20 @@ def monthly_backtest(train: DataFrame, test: DataFrame, space: FeatureSpace) ->
     return described.join(metrics, "fold").drop("fold").withColumnRenamed("n_rows", "n_test")
 
 
+def _metrics_and_changes(
+    rows: DataFrame, predicted: Mapping[str | int, Column], baseline: str | int
+) -> DataFrame:
+    changed = (F.col("pred_idx") != predicted[baseline]).alias("changed")
+    cells = checkpointed(
+        outcomes(rows, predicted, "variant")
+        .groupBy("variant", "label_idx", "pred_idx", changed)
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+    n_changed = F.sum(F.when(F.col("changed"), F.col("n_rows")).otherwise(0)).alias("n_changed")
+    changes = cells.groupBy("variant").agg(n_changed)
+    return weighted_metrics(cells, ["variant"]).join(changes, "variant")
+
+
 def _judge_settings(
     train: DataFrame, test: DataFrame, settings: Mapping[tuple, FeatureSettings], key_schema: str
 ) -> DataFrame:

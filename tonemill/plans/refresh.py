@@ -12,9 +12,9 @@ from tonemill.errors import UsageError
 from tonemill.operators.linear import LogisticRegression
 from tonemill.operators.scoring import answer_requests, is_complete, once_per_request
 from tonemill.operators.training_set import TrainingSet, index_corpus
-from tonemill.operators.vocabulary import count_terms, select_vocabulary, with_idf
-from tonemill.runtime import stored
-from tonemill.settings import FeatureSettings
+from tonemill.operators.vocabulary import partial_counts, select_vocabulary, with_idf
+from tonemill.runtime import stored, union_all
+from tonemill.settings import FIELDS, FeatureSettings
 from tonemill.sources.artifacts import ArtifactFolder
 from tonemill.sources.bundles import BundleSource
 from tonemill.sources.keyed_table import KeyedTable
@@ -42,10 +42,10 @@ class TermCounts:
         merged = self.deliveries()
         if delivery in merged:
             return False
-        new = count_terms(reviews, self._settings.rules)
+        new = union_all(partial_counts(reviews, field, self._settings.rules) for field in FIELDS)
         totals = (
             self._table.read()
-            .unionByName(new.withColumn("first_delivery", F.lit(delivery)))
+            .unionByName(new.drop("group").withColumn("first_delivery", F.lit(delivery)))
             .groupBy("field", "term")
             .agg(
                 F.sum("term_count").alias("term_count"),

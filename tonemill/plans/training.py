@@ -34,11 +34,12 @@ from tonemill.sources.reviews import ReviewFiles
 
 log = logging.getLogger(__name__)
 
-# The settings that the search tries for each model.
+# The settings that the search tries for each model. A machine's predictions settle well before its
+# objective does, so the many machines of a search stop earlier than a single one.
 CANDIDATES: Mapping[str, Sequence[Learner]] = {
     "nb": [NaiveBayes()],
     "lr": [LogisticRegression(reg, l1_ratio) for reg in (0.01, 0.1) for l1_ratio in (0.0, 0.5)],
-    "svm": [LinearSvm(reg) for reg in (0.01, 0.1)],
+    "svm": [LinearSvm(reg, tolerance=1e-3) for reg in (0.01, 0.1)],
 }
 
 # The settings for refitting a polarity classifier without a search.

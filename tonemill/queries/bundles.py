@@ -6,25 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.decisions import best_class, label_of
-from tonemill.operators.scoring import model_scores
+from tonemill.operators.scoring import PREDICTION_COLUMNS, model_scores, with_true_class
+from tonemill.operators.stages import stage_predictions
 from tonemill.queries.inputs import new_artifact_folder, saved, table
 from tonemill.runtime import scratch_folder
 from tonemill.sources import registry, spark_ml
 
 
 def label_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Each saved bundle's label order, from its label list or else from its metadata."""
+    """Each saved bundle's label order, from its label list or else from its metadata.
+
+    Without it a predicted class cannot be decoded. One row per bundle; source tells where the order
+    was found, or is 'none'.
+    """
     return registry.label_orders(table(spark, folder, "saved_labels"))
 
 
 def bundle_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Each saved bundle's missing artifacts and misfitting models, and whether it is usable."""
+    """Each saved bundle's missing artifacts and misfitting models, and whether it is usable.
+
+    Run it before switching bundles. One row per bundle, with the problems that
+    ``registry.check_bundles`` describes.
+    """
     parts = (table(spark, folder, f"saved_{part}") for part in ("terms", "models", "labels"))
     return registry.check_bundles(*parts)
 
 
 def artifact_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the previous bundle as an artifact folder, and predict the test reviews from that."""
+    """Publish the previous bundle as an artifact folder, and predict the test reviews from that.
+
+    Publishing must not change any answer. One row per review and model, with the best class, its
+    label and its score.
+    """
     published = new_artifact_folder(spark)
     published.save(saved(spark, folder, registry.PRIOR).load_in_memory())
     bundle = published.load()
@@ -49,3 +62,17 @@ def native_model_exchange(spark: SparkSession, folder: str) -> DataFrame:
     imported = new_artifact_folder(spark)
     imported.save(spark_ml.import_bundle(spark, exported, bundle.space.rules))
     return live.differences(imported)
+
+
+def spark_ml_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the bundle in service, and predict the test reviews with Spark ML's own stages.
+
+    This is what a program that loads the export will answer, so the rows should equal those of
+    ``predictions.predict_chain``.
+    """
+    bundle, exported = saved(spark, folder).load_in_memory(), scratch_folder(spark, "spark-ml")
+    spark_ml.export_bundle(spark, bundle, exported)
+    stages = spark_ml.load_stages(spark, exported)
+    reviews = with_true_class(table(spark, folder, "test_reviews"), stages["labels"].labelsArray[0])
+    predictions = stage_predictions(reviews, stages, bundle.space.rules)
+    return predictions.select("review_id", "label_idx", *PREDICTION_COLUMNS.values())

@@ -11,7 +11,11 @@ from tonemill.sources.tables import Tables
 
 
 def holdout_leakage(spark: SparkSession, folder: str) -> DataFrame:
-    """How fitting features before the split changes the metrics on a fifth of the reviews."""
+    """How fitting features before the split changes the metrics on a fifth of the reviews.
+
+    Vocabularies and idf that have seen the holdout may flatter a model. One row per fit scope,
+    'all' and 'train', judged with naive Bayes.
+    """
     tables = Tables(spark, folder)
     held_out = fold_in_turn("review_id", 5) == 0
     reviews = tables.read("train_reviews")
@@ -19,23 +23,47 @@ def holdout_leakage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vocab_size_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """How vocabulary size and minimum document count trade model width against quality."""
+    """How vocabulary size and minimum document count trade model width against quality.
+
+    One row per pair of settings, judged with naive Bayes on the test reviews. A narrower model
+    trains and ships faster.
+    """
     tables = Tables(spark, folder)
     sweep = experiments.vocabulary_sweep(*_train_and_test(tables), tables.feature_settings())
     return sweep.drop("n_changed")
 
 
 def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
-    """What each text field and each preparation step adds to quality."""
+    """What each text field and each preparation step adds to quality.
+
+    One row for the full setup and one for each thing left out, judged with naive Bayes on the test
+    reviews. n_changed counts the predictions that differ from the full setup's.
+    """
     tables = Tables(spark, folder)
     return experiments.feature_ablation(*_train_and_test(tables), tables.feature_settings())
 
 
 def monthly_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly retraining, replayed in the features of the bundle in service."""
+    """Monthly retraining, replayed in the features of the bundle in service.
+
+    Tells what quality to expect from a model that knows only the past. One row per month of the
+    test reviews that has training reviews before it.
+    """
     train, test = _train_and_test(Tables(spark, folder))
     return experiments.monthly_backtest(train, test, saved(spark, folder).space())
 
 
+def stemmer_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """What it costs to score with another stemmer than the bundle was trained with, or with none.
+
+    Imported Spark ML models do not record their stemmer, so this shows whether the choice matters.
+    One row per stemmer, for the vote on the test reviews; n_changed counts the answers that differ
+    from those under the bundle's own.
+    """
+    test, bundle = Tables(spark, folder).read("test_reviews"), saved(spark, folder).load_in_memory()
+    judged = experiments.stemmer_mismatch(test, bundle)
+    return judged.select("stemmer", "n_rows", "accuracy", "weighted_f1", "n_changed")
+
+
 def _train_and_test(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return tables.read("train_reviews"), tables.read("test_reviews")

@@ -5,9 +5,11 @@ from tonemill.queries.shared_sql import (
     frequencies,
     naive_bayes,
     naive_bayes_predictions,
+    predictions,
     saved_values,
     vocabulary,
     weighted_metrics,
+    with_classes,
 )
 
 _COUNTED = f"{FITTED}, test_counts AS MATERIALIZED ({frequencies('test_reviews')})"
@@ -64,7 +66,7 @@ _OTHER_FEATURES = {
     "review_only": "FROM vocabulary WHERE field = 'review'",
     "no_idf": "SELECT field, term, 1.0::DOUBLE AS idf FROM vocabulary",
 }
-_OTHER_TERMS = {"keep_stop_words": {"drop_stop_words": False}, "no_stemming": {"stemmed": False}}
+_OTHER_TERMS = {"keep_stop_words": {"drop_stop_words": False}, "no_stemming": {"stemmer": "none"}}
 _OTHER_COUNTS = ", ".join(
     f"{name}_{side} AS MATERIALIZED ({frequencies(f'{side}_reviews', **preparation)})"
     for name, preparation in _OTHER_TERMS.items()
@@ -122,3 +124,18 @@ MONTHLY_BACKTEST = f"""
     SELECT month_start, n_train, n_rows AS n_test, accuracy, weighted_f1
     FROM ({weighted_metrics("judged", "month_start")})
     JOIN (SELECT month_start, count(*) AS n_train FROM earlier GROUP BY ALL) USING (month_start)"""
+
+_STEMMED = " UNION ALL ".join(
+    f"""SELECT '{stemmer}' AS stemmer, review_id, label_idx, ensemble_pred AS pred_idx
+        FROM ({predictions(with_classes("test_reviews"), stemmer=stemmer)})"""
+    for stemmer in ("porter", "extended", "none")
+)
+
+STEMMER_MISMATCH = f"""
+    WITH trials AS MATERIALIZED ({_STEMMED}),
+    changes AS (
+        SELECT trials.stemmer, count(*) FILTER (trials.pred_idx != own.pred_idx) AS n_changed
+        FROM trials JOIN (FROM trials WHERE stemmer = 'porter') AS own USING (review_id)
+        GROUP BY ALL)
+    SELECT stemmer, n_rows, accuracy, weighted_f1, n_changed
+    FROM ({weighted_metrics("trials", "stemmer")}) JOIN changes USING (stemmer)"""

@@ -18,27 +18,46 @@ from tonemill.sources.tables import Tables
 
 
 def vocab_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save one vocabulary per field: its commonest terms, with their counts."""
+    """Fit and save one vocabulary per field: its commonest terms, with their counts.
+
+    A term needs two reviews, labelled or not, to be eligible, and 30,000 are kept per field. idx
+    numbers them by falling occurrences.
+    """
     return _saved_vocabulary(spark, folder, ["term_count", "doc_count"])
 
 
 def idf_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save the inverse document frequency of every vocabulary term."""
+    """Fit and save the inverse document frequency of every vocabulary term.
+
+    It is ln((n_docs + 1) / (doc_count + 1)), where n_docs includes empty and unlabelled reviews,
+    and it damps the terms that are everywhere.
+    """
     return _saved_vocabulary(spark, folder, ["doc_count", "n_docs", "idf"])
 
 
 def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each vocabulary term occurs in each training review."""
+    """How often each vocabulary term occurs in each training review.
+
+    Sparse count vectors in long form: one row per review, field and idx that occurs.
+    """
     return _training_terms(spark, folder).select("review_id", "field", "idx", "tf")
 
 
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
-    """The TF-IDF value of each vocabulary term in each training review."""
+    """The TF-IDF value of each vocabulary term in each training review.
+
+    Occurrences times idf, not scaled by the length of the text. One row per review, field and term
+    that occurs.
+    """
     return _training_terms(spark, folder).select("review_id", "field", "term", "tfidf")
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the model input: a sparse vector and a class index per review, and its layout."""
+    """Write the model input: a sparse vector and a class index per review, and its layout.
+
+    The vector is a pair of plain lists, so that other tools can train on the table. Title features
+    come first; an unlabelled review has class -1.
+    """
     reviews, settings = _training(spark, folder)
     data = fit_features(index_corpus(reviews), settings)
     rows = with_feature_lists(data.corpus.reviews, data.space).select(
@@ -53,7 +72,11 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def saved_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The test reviews' feature values under the vocabularies and idf in service."""
+    """The test reviews' feature values under the vocabularies and idf in service.
+
+    Nothing is fitted, so these are the values that the saved models get. One row per review and
+    feature that occurs in it.
+    """
     source = saved(spark, folder)
     vocabulary = with_feature_numbers(source.terms())
     rows = weighted_terms(table(spark, folder, "test_reviews"), vocabulary, source.rules())
@@ -61,13 +84,21 @@ def saved_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_top_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """The terms that most mark the reviews of each label."""
+    """The terms that most mark the reviews of each label.
+
+    Twenty per label and field, ranked by how far their mean TF-IDF under that label lies above
+    their mean under the others. A quick check that the labels mean what they should.
+    """
     best = term_reports.marking_terms(*_training(spark, folder))
     return best.withColumn("label", F.col("label").cast("int"))
 
 
 def vocab_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """By month, how much of the test reviews the saved vocabularies do not know."""
+    """By month, how much of the test reviews the saved vocabularies do not know.
+
+    A rising unknown_share is the sign to retrain, and needs no labels. One row per bundle, field
+    and month; undated reviews make a null month.
+    """
     names = (LIVE, PRIOR)
     spaces = in_parallel(spark, [saved(spark, folder, name).space for name in names])
     reviews = table(spark, folder, "test_reviews")
@@ -75,7 +106,11 @@ def vocab_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vocab_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """A freshly fitted vocabulary beside the one in service: terms gained, lost and moved."""
+    """A freshly fitted vocabulary beside the one in service: terms gained, lost and moved.
+
+    Shows what retraining would change. One row per field and term of either vocabulary, with the
+    number of training reviews that have it now.
+    """
     reviews, settings = _training(spark, folder)
     return term_reports.vocabulary_drift(reviews, saved(spark, folder).terms(), settings)
 
@@ -96,13 +131,21 @@ def vocab_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """How the number of distinct terms grows month by month, estimated."""
+    """How the number of distinct terms grows month by month, estimated.
+
+    Helps to choose a vocabulary size without shuffling the terms. One row per field and month,
+    cumulative, and one with a null month for everything.
+    """
     reviews, settings = _training(spark, folder)
     return sketches.distinct_terms_by_month(reviews, settings.rules)
 
 
 def approx_vocab(spark: SparkSession, folder: str) -> DataFrame:
-    """A preview of the vocabularies: the commonest terms per field, estimated."""
+    """A preview of the vocabularies: the commonest terms per field, estimated.
+
+    A thousand per field. An estimate falls short by less than a ten-thousandth of n_terms, the
+    field's occurrences in all.
+    """
     reviews, settings = _training(spark, folder)
     return sketches.commonest_terms(reviews, settings.rules)
 

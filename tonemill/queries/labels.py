@@ -15,7 +15,11 @@ from tonemill.sources.registry import LIVE, PRIOR
 
 
 def label_index_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the polarity labels and the star ratings by frequency, and save the order."""
+    """Number the polarity labels and the star ratings by frequency, and save the order.
+
+    Models predict these numbers, so class 0 is simply the commonest label. One row per source and
+    label.
+    """
     labels = union_all(
         table(spark, folder, name).select(F.lit(source).alias("source"), "label")
         for source, name in {"train": "train_reviews", "stars": "star_reviews"}.items()
@@ -25,7 +29,10 @@ def label_index_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Each test review's class under the bundle in service and its predecessor; -1 if unknown."""
+    """Each test review's class under the bundle in service and its predecessor; -1 if unknown.
+
+    One row per review and bundle. Labels must match as text: a garbled one is marked, not guessed.
+    """
     names = (LIVE, PRIOR)
     orders = in_parallel(spark, [saved(spark, folder, name).labels for name in names])
     classes = {name: class_of(F.col("label"), order) for name, order in zip(names, orders)}
@@ -34,13 +41,21 @@ def label_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_train_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """A repeatable 80/20 split of the training reviews, with the size of each part."""
+    """A repeatable 80/20 split of the training reviews, with the size of each part.
+
+    One row per review. The part follows from a hash of the id, so a review keeps it as the table
+    grows.
+    """
     split = split_reviews(table(spark, folder, "train_reviews"))
     two_parts = F.broadcast(part_sizes(split))
     return split.join(two_parts, "part").select("review_id", "part", "part_rows")
 
 
 def kfold_assign(spark: SparkSession, folder: str) -> DataFrame:
-    """The side of each labelled review in each of three repeatable folds."""
+    """The side of each labelled review in each of three repeatable folds.
+
+    Three rows per review: it validates in one fold, chosen by a hash of its id, and trains in the
+    other two.
+    """
     labelled = table(spark, folder, "train_reviews").dropna(subset="label")
     return fold_sides(labelled).select("review_id", "fold", "side")

@@ -27,7 +27,11 @@ from tonemill.sources.tables import Tables
 
 
 def nb_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save naive Bayes: each label's log prior and log likelihood per feature."""
+    """Fit and save naive Bayes: each label's log prior and log likelihood per feature.
+
+    The multinomial kind with add-one smoothing, on TF-IDF values. It takes a single pass, which
+    makes it the baseline for the other models.
+    """
     data = _training_set(spark, folder)
     return naive_bayes_rows(_save(data, "nb", PROVEN["nb"].fit(data))).select(
         "label", "feature", "field", "term", "log_prior", "log_likelihood"
@@ -35,7 +39,10 @@ def nb_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nb_predict(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit naive Bayes and give each test review its best label, with score and probability."""
+    """Fit naive Bayes and give each test review its best label, with score and probability.
+
+    A review without any known term gets the commonest training label.
+    """
     predictions, labels = _test_predictions(spark, folder, "nb")
     scores = F.col("scores.nb")
     return predictions.select(
@@ -47,13 +54,21 @@ def nb_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nb_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """The weighted F1 of naive Bayes in each of three folds, dealt by review id."""
+    """The weighted F1 of naive Bayes in each of three folds, dealt by review id.
+
+    Estimates quality without touching the test set. Features are fitted once; each fold is
+    predicted by a model of the other two.
+    """
     trials = cross_validate(_training_set(spark, folder, n_folds=Recipe.n_folds), CANDIDATES["nb"])
     return trials.select("fold", "n_train", "n_validate", "weighted_f1", "mean_f1")
 
 
 def lr_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save binary logistic regression with a ridge and with an elastic-net penalty."""
+    """Fit and save binary logistic regression with a ridge and with an elastic-net penalty.
+
+    One row per penalty and feature, where feature -1 is the intercept and a positive weight speaks
+    for label 2. The elastic net sets most weights to 0.
+    """
     data = _training_set(spark, folder, labels=POLARITY_LABELS)
 
     def fit(penalty: str, l1_ratio: float) -> DataFrame:
@@ -65,7 +80,11 @@ def lr_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lr_predict(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit logistic regression and give each test review its probability of being positive."""
+    """Fit logistic regression and give each test review its probability of being positive.
+
+    The penalty is the elastic net of ``lr_fit``. margin is the log odds of label 2, for callers
+    that want their own threshold.
+    """
     data = _training_set(spark, folder, labels=POLARITY_LABELS)
     bundle = Bundle(data.space, data.labels, {"lr": PROVEN["lr"].fit(data)})
     scores = F.col("scores.lr")
@@ -79,19 +98,31 @@ def lr_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lr_grid_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Cross-validate the penalties of logistic regression, then refit and save the best."""
+    """Cross-validate the penalties of logistic regression, then refit and save the best.
+
+    One row per candidate and fold, with folds dealt by review id. chosen marks the candidate with
+    the best mean weighted F1.
+    """
     return _grid_search(_training_set(spark, folder, Recipe.n_folds, POLARITY_LABELS), "lr")
 
 
 def lr_multinomial_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save multinomial logistic regression on the star ratings."""
+    """Fit and save multinomial logistic regression on the star ratings.
+
+    One row per rating and feature, where feature -1 is the intercept. The penalty is an elastic
+    net.
+    """
     data = _training_set(spark, folder, reviews="star_reviews")
     model = LogisticRegression(reg=0.01, l1_ratio=0.5, always_multinomial=True).fit(data)
     return _weights_by_label(_save(data, "lr", model), "lr")
 
 
 def lr_warm_start(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the logistic regression in service from its weights: old and new side by side."""
+    """Refresh the logistic regression in service from its weights: old and new side by side.
+
+    The features stay, so the weights can be compared one by one; feature -1 is the intercept. The
+    result is saved as a new bundle.
+    """
     live, refreshed = saved(spark, folder), new_artifact_folder(spark)
     reviews = table(spark, folder, "train_reviews")
     refresh_logistic_regression(reviews, live.load_in_memory(), refreshed)
@@ -100,13 +131,19 @@ def lr_warm_start(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def svm_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save a linear support vector machine for each label against the rest."""
+    """Fit and save a linear support vector machine for each label against the rest.
+
+    One row per label and feature, where feature -1 is the intercept.
+    """
     data = _training_set(spark, folder)
     return _weights_by_label(_save(data, "svm", PROVEN["svm"].fit(data)), "svm")
 
 
 def svm_predict(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the machines and give each test review its score per label, marking the highest."""
+    """Fit the machines and give each test review its score per label, marking the highest.
+
+    One row per review and label. Scores are signed margins, not probabilities.
+    """
     predictions, labels = _test_predictions(spark, folder, "svm")
     return predictions.select("*", F.posexplode("scores.svm").alias("class_idx", "score")).select(
         "review_id",
@@ -117,7 +154,10 @@ def svm_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def svm_grid_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Cross-validate the penalty of the machines, then refit and save the best."""
+    """Cross-validate the penalty of the machines, then refit and save the best.
+
+    One row per candidate and fold, as in ``lr_grid_search``. All labels share the penalty.
+    """
     return _grid_search(_training_set(spark, folder, Recipe.n_folds), "svm")
 
 

@@ -11,7 +11,10 @@ from tonemill.sources.registry import PRIOR, STARS
 
 
 def saved_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each test review's score and probability for every model and class."""
+    """Each test review's score and probability for every model and class.
+
+    The raw material of all predictions. For the SVM the probability is null.
+    """
     rows = scoring.score_rows(table(spark, folder, "test_reviews"), saved(spark, folder).load())
     return rows.select("review_id", "model", "class_idx", "score", "probability")
 
@@ -25,13 +28,20 @@ def joined_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_chain(spark: SparkSession, folder: str) -> DataFrame:
-    """The three models' predictions and their vote beside each test review's true class."""
+    """The three models' predictions and their vote beside each test review's true class.
+
+    One row per review, in the class numbers of the bundle in service. The true class is -1 where
+    the label is missing or unknown.
+    """
     predictions = live_predictions(spark, folder)
     return predictions.select("review_id", "label_idx", *PREDICTION_COLUMNS.values())
 
 
 def majority_vote(spark: SparkSession, folder: str) -> DataFrame:
-    """The vote of three models on each review's star rating; the earliest voter wins a tie."""
+    """The vote of three models on each review's star rating; the earliest voter wins a tie.
+
+    With five classes all three models can differ, which tied marks. One row per review.
+    """
     bundle = saved(spark, folder, STARS).load()
     voted = scoring.with_predictions(table(spark, folder, "star_reviews"), bundle)
     tally = scoring.tally_votes(voted, bundle.labels)
@@ -39,33 +49,53 @@ def majority_vote(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def confident_vote(spark: SparkSession, folder: str) -> DataFrame:
-    """The vote on star ratings among the models whose best class leads by at least 0.5."""
+    """The vote on star ratings among the models whose best class leads by at least 0.5.
+
+    Trades coverage for fewer mistakes. One row per review; if every model abstains, the winner is
+    -1 and there is no label.
+    """
     bundle = saved(spark, folder, STARS).load()
     voted = scoring.with_confident_votes(table(spark, folder, "star_reviews"), bundle, min_lead=0.5)
     return scoring.tally_votes(voted, bundle.labels).select("review_id", "votes", "winner", "label")
 
 
 def result_record(spark: SparkSession, folder: str) -> DataFrame:
-    """Each request's full result under the previous bundle: label and index per model and vote."""
+    """Each request's full result under the previous bundle: label and index per model and vote.
+
+    One row per request that has both fields. That bundle numbers its classes the other way round,
+    which is why the sentiment follows the label.
+    """
     requests = table(spark, folder, "score_requests").select("request_id", "title", "review")
     bundle = saved(spark, folder, PRIOR).load()
     return scoring.result_records(scoring.once_per_request(requests), bundle)
 
 
 def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The five terms that moved the logistic regression most for each request."""
+    """The five terms that moved the logistic regression most for each request.
+
+    One row per request and place. A positive contribution speaks for class 1; terms without effect
+    are left out.
+    """
     requests, bundle = _complete_requests(spark, folder), saved(spark, folder).load_in_memory()
     return explanations.strongest_contributions(requests, "request_id", bundle)
 
 
 def top_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """Each model's strongest terms, and how the labelled test reviews really use them."""
+    """Each model's strongest terms, and how the labelled test reviews really use them.
+
+    Twenty-five per model and class. A heavy weight with low agreement points to a term that the
+    model has got wrong.
+    """
     bundle = saved(spark, folder).load_in_memory()
     return explanations.audit_top_weights(table(spark, folder, "test_reviews"), bundle)
 
 
 def product_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """The predicted sentiment of the submitted reviews, summed up by product."""
+    """The predicted sentiment of the submitted reviews, summed up by product.
+
+    One row per product, with the number of sessions behind its requests and its most recent answer.
+    Requests without a product make a row of their own.
+    """
     requests, bundle = _complete_requests(spark, folder), saved(spark, folder).load()
     return summaries.sentiment_by_product(scoring.answer_requests(requests, bundle))
 

@@ -13,42 +13,68 @@ from tonemill.sources.registry import LIVE, PRIOR, STARS
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """True against predicted classes for each model and the vote."""
+    """True against predicted classes for each model and the vote.
+
+    Shows which way the mistakes go. Only cells that occur have a row; class_share is the cell's
+    part of its true class.
+    """
     return metrics.confusion_matrix(live_predictions(spark, folder))
 
 
 def class_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Precision, recall and F1 of each star rating, for each model and the vote."""
+    """Precision, recall and F1 of each star rating, for each model and the vote.
+
+    Weighted metrics can hide a rating that is never found. Every class has a row, and so has -1 if
+    some labels are unknown.
+    """
     bundle = saved(spark, folder, STARS).load()
     predictions = predict_labelled(table(spark, folder, "star_reviews"), bundle)
     return metrics.class_report(predictions, bundle.labels)
 
 
 def metrics_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    """The metrics of the vote for each product."""
+    """The metrics of the vote for each product.
+
+    For finding the products whose reviews the models misread. Each is judged on its own reviews
+    only, so mind n_rows.
+    """
     vote = {ENSEMBLE: PREDICTION_COLUMNS[ENSEMBLE]}
     results = metrics.outcomes(live_predictions(spark, folder), vote)
     return metrics.weighted_metrics(results, ["product_id"])
 
 
 def vote_patterns(spark: SparkSession, folder: str) -> DataFrame:
-    """Where the models disagree, and when the vote rescues or spoils a prediction."""
+    """Where the models disagree, and when the vote rescues or spoils a prediction.
+
+    One row per combination of true class and three predictions that occurs, with its share of the
+    test reviews.
+    """
     return diagnostics.vote_patterns(live_predictions(spark, folder))
 
 
 def accuracy_by_month_and_length(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy over time and by text length, with subtotals."""
+    """Accuracy over time and by text length, with subtotals.
+
+    One row per model, month of posting and band of tokens; 'all' in either column marks a subtotal.
+    """
     reviews = table(spark, folder, "test_reviews")
     return diagnostics.accuracy_by_month_and_length(reviews, saved(spark, folder).load())
 
 
 def worst_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """The hundred reviews of each class that the vote gets wrong most confidently."""
+    """The hundred reviews of each class that the vote gets wrong most confidently.
+
+    A reading list: such reviews tend to be mislabelled, or to show what the features miss.
+    """
     return diagnostics.worst_errors(live_predictions(spark, folder))
 
 
 def bundle_compare(spark: SparkSession, folder: str) -> DataFrame:
-    """The bundle in service against its predecessor, with a paired test of the difference."""
+    """The bundle in service against its predecessor, with a paired test of the difference.
+
+    One row per model. A McNemar statistic above 3.84 means that the difference is significant at
+    the 5% level.
+    """
     names = (LIVE, PRIOR)
     bundles = in_parallel(spark, [saved(spark, folder, name).load for name in names])
     reviews = table(spark, folder, "test_reviews")
@@ -56,32 +82,56 @@ def bundle_compare(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
-    """How well each model ranks positive above negative reviews."""
+    """How well each model ranks positive above negative reviews.
+
+    Exact area under the ROC curve and average precision, which need no threshold. Reviews of
+    unknown label are left out.
+    """
     return curves.ranking_quality(table(spark, folder, "test_reviews"), saved(spark, folder).load())
 
 
 def threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """Each model's errors at every threshold in steps of 0.01, and its best threshold."""
+    """Each model's errors at every threshold in steps of 0.01, and its best threshold.
+
+    For trading false positives against false negatives. cut is the threshold on the margin in
+    hundredths; only cuts that some review falls on have a row.
+    """
     return curves.threshold_curve(table(spark, folder, "test_reviews"), saved(spark, folder).load())
 
 
 def calibration(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted probabilities against how often reviews really are positive."""
+    """Predicted probabilities against how often reviews really are positive.
+
+    One row per model and tenth of probability. Where mean_probability is far from positive_share,
+    the probabilities cannot be taken at face value.
+    """
     return curves.calibration(table(spark, folder, "test_reviews"), saved(spark, folder).load())
 
 
 def sampled_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Each model's accuracy, estimated from a random tenth of the test reviews."""
+    """Each model's accuracy, estimated from a random tenth of the test reviews.
+
+    A quick check at a tenth of the cost. All models share the sample, which is the same on every
+    run.
+    """
     reviews = table(spark, folder, "test_reviews")
     return resampling.sampled_accuracy(reviews, saved(spark, folder).load())
 
 
 def bootstrap_f1(spark: SparkSession, folder: str) -> DataFrame:
-    """Each model's weighted F1 with a 95% bootstrap interval."""
+    """Each model's weighted F1 with a 95% bootstrap interval.
+
+    Tells whether the test set is large enough to rank the models. One row per model, from 200
+    seeded resamples.
+    """
     return resampling.bootstrap_f1(live_predictions(spark, folder))
 
 
 def approx_margin_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily quantiles of each model's margin on the requests, to see drift without labels."""
+    """Daily quantiles of each model's margin on the requests, to see drift without labels.
+
+    One row per model, day of arrival and percentile. Each request counts once, and only if it has
+    both fields.
+    """
     requests = table(spark, folder, "score_requests")
     return sketches.daily_margin_quantiles(requests, saved(spark, folder).load())

@@ -102,15 +102,15 @@ def words(reviews: str, drop_stop_words: bool = True) -> str:
         WHERE NOT ({drop_stop_words} AND token IN (SELECT lower(word) FROM stop_words))"""
 
 
-def terms(reviews: str, drop_stop_words: bool = True, stemmed: bool = True) -> str:
+def terms(reviews: str, drop_stop_words: bool = True, stemmer: str = "porter") -> str:
     """review_id, field, place, term."""
     return f"""
         WITH words AS MATERIALIZED ({words(reviews, drop_stop_words)})
-        SELECT review_id, field, place, {"stem" if stemmed else "token"} AS term
-        FROM words JOIN ({stems("words")}) USING (token)"""
+        SELECT review_id, field, place, {"token" if stemmer == "none" else "stem"} AS term
+        FROM words JOIN ({stems("words", stemmer == "extended")}) USING (token)"""
 
 
-def frequencies(reviews: str, **preparation: bool) -> str:
+def frequencies(reviews: str, **preparation: bool | str) -> str:
     """review_id, field, term, tf."""
     found = terms(reviews, **preparation)
     return f"SELECT review_id, field, term, count(*)::INT AS tf FROM ({found}) GROUP BY ALL"
@@ -139,11 +139,12 @@ def saved_vocabulary(bundle: str) -> str:
         FROM saved_terms WHERE bundle = '{bundle}'"""
 
 
-def saved_values(reviews: str, bundle: str = "live") -> str:
+def saved_values(reviews: str, bundle: str = "live", stemmer: str = "porter") -> str:
     """review_id, field, term, feature, tfidf."""
     return f"""
         SELECT review_id, field, term, feature, tf * idf AS tfidf
-        FROM ({frequencies(reviews)}) JOIN ({saved_vocabulary(bundle)}) USING (field, term)"""
+        FROM ({frequencies(reviews, stemmer=stemmer)})
+        JOIN ({saved_vocabulary(bundle)}) USING (field, term)"""
 
 
 def saved_weights(bundle: str = "live") -> str:
@@ -154,12 +155,13 @@ def saved_weights(bundle: str = "live") -> str:
         FROM saved_models WHERE bundle = '{bundle}'"""
 
 
-def saved_scores(reviews: str, bundle: str = "live") -> str:
+def saved_scores(reviews: str, bundle: str = "live", stemmer: str = "porter") -> str:
     """review_id, model, class_idx, score."""
     return f"""
         WITH sums AS (
             SELECT review_id, model, class_idx, sum(tfidf * weight) AS total
-            FROM ({saved_values(reviews, bundle)}) JOIN ({saved_weights(bundle)}) USING (feature)
+            FROM ({saved_values(reviews, bundle, stemmer)})
+            JOIN ({saved_weights(bundle)}) USING (feature)
             GROUP BY ALL),
         classes AS (
             SELECT list(struct_pack(model, class_idx, intercept))
@@ -187,7 +189,7 @@ def with_classes(reviews: str, bundle: str = "live") -> str:
     return f"(SELECT *, (coalesce({place}, 0) - 1)::INT AS label_idx FROM {reviews})"
 
 
-def predictions(reviews: str, bundle: str = "live") -> str:
+def predictions(reviews: str, bundle: str = "live", stemmer: str = "porter") -> str:
     """The reviews with nb_i, lr_i, svm_i, ensemble_pred, support, classes, answer and sentiment."""
     best = "first(class_idx ORDER BY score DESC, class_idx)"
     return f"""
@@ -200,7 +202,7 @@ def predictions(reviews: str, bundle: str = "live") -> str:
                 {best} FILTER (model = 'nb') AS nb_i,
                 {best} FILTER (model = 'lr') AS lr_i,
                 {best} FILTER (model = 'svm') AS svm_i
-            FROM ({saved_scores(reviews, bundle)}) GROUP BY review_id) USING (review_id)"""
+            FROM ({saved_scores(reviews, bundle, stemmer)}) GROUP BY review_id) USING (review_id)"""
 
 
 def outcomes(reviews: str, bundle: str = "live", names: str = MODEL_NAMES) -> str:

@@ -23,7 +23,11 @@ RESCORED_FROM = date(2025, 1, 5)
 
 
 def stream_score(spark: SparkSession, folder: str) -> DataFrame:
-    """The answers of the scoring stream, one per request."""
+    """The answers of the scoring stream, one per request.
+
+    They equal those of the batch job, whatever the batches and restarts. Requests that lack a field
+    are written apart and not listed.
+    """
     live, output = saved(spark, folder), scratch_folder(spark, "answers")
     replay(_requests(spark, folder), lambda inbox: requests.start_scoring(inbox, live, output))
     answers = requests.scored_answers(spark, output)
@@ -31,7 +35,11 @@ def stream_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_bundle_switch(spark: SparkSession, folder: str) -> DataFrame:
-    """The answers of a scoring stream that was restarted with a new bundle on the switch day."""
+    """The answers of a scoring stream that was restarted with a new bundle on the switch day.
+
+    One row per scored request, with the bundle that answered it. The new bundle neither repeats nor
+    revises earlier answers.
+    """
     prior, live = saved(spark, folder, PRIOR), saved(spark, folder)
     output = scratch_folder(spark, "answers")
     deliveries = Replay(_requests(spark, folder), _received_since(SWITCH_DAY).cast("int"))
@@ -41,7 +49,11 @@ def stream_bundle_switch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rescore_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored answers after the new bundle has rescored the recent requests."""
+    """The stored answers after the new bundle has rescored the recent requests.
+
+    One row per request. outcome is 'kept' for an old answer, 'inserted' for a first one, and
+    'updated' where previous_sentiment was replaced.
+    """
     submitted = _requests(spark, folder)
     answers = refresh.answer_table(spark, scratch_folder(spark, "answers"))
     earlier = submitted.where(~_received_since(SWITCH_DAY))
@@ -51,7 +63,11 @@ def rescore_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Each session's latest answer, as a stream keeps it."""
+    """Each session's latest answer, as a stream keeps it.
+
+    People edit a review and send it again, so only the last version counts. That goes by the time
+    of submission, not of arrival.
+    """
     live, output = saved(spark, folder), scratch_folder(spark, "sessions")
     submitted = _requests(spark, folder)
     replay(submitted, lambda inbox: requests.start_latest_by_session(inbox, live, output))
@@ -59,7 +75,11 @@ def stream_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Volume, rejections, sentiment and split votes by hour, as a stream keeps them."""
+    """Volume, rejections, sentiment and split votes by hour, as a stream keeps them.
+
+    One row per hour of submission. A late request still counts in its own hour, and a repeated one
+    only once.
+    """
     live, output = saved(spark, folder), scratch_folder(spark, "hours")
     submitted = _requests(spark, folder)
     replay(submitted, lambda inbox: requests.start_hourly_sentiment(inbox, live, output))
@@ -67,14 +87,22 @@ def stream_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The load report per file after the raw CSV records were loaded as a stream."""
+    """The load report per file after the raw CSV records were loaded as a stream.
+
+    It is taken from the written review table and quarantine, so it shows what is really stored and
+    which deliveries were bad.
+    """
     records, output = table(spark, folder, "csv_records"), scratch_folder(spark, "records")
     replay(records, lambda inbox: reviews.start_ingestion(inbox, "csv", output))
     return load_report(RecordStore(spark, output).records())
 
 
 def stream_evaluate(spark: SparkSession, folder: str) -> DataFrame:
-    """The running metrics of the bundle in service after all test reviews have arrived."""
+    """The running metrics of the bundle in service after all test reviews have arrived.
+
+    The stream adds up counts, not the metrics of its batches, so the rows equal those of the batch
+    job.
+    """
     live, output = saved(spark, folder), scratch_folder(spark, "metrics")
     labelled = table(spark, folder, "test_reviews")
     replay(labelled, lambda inbox: reviews.start_evaluation(inbox, live, output))
@@ -82,7 +110,11 @@ def stream_evaluate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_nb_update(spark: SparkSession, folder: str) -> DataFrame:
-    """The naive Bayes model that a stream has built up from the training reviews."""
+    """The naive Bayes model that a stream has built up from the training reviews.
+
+    One row per label and feature of the bundle in service, with the sums that the stream carries
+    from batch to batch.
+    """
     space, artifacts = saved(spark, folder).space(), new_artifact_folder(spark)
     labelled = table(spark, folder, "train_reviews")
     replay(labelled, lambda inbox: reviews.start_naive_bayes(inbox, space, artifacts))

@@ -14,38 +14,60 @@ from tonemill.sources.tables import Tables
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
-    """The lower-case word tokens of each title and review."""
+    """The lower-case word tokens of each title and review.
+
+    One row per review and field. Only ASCII letters, digits and underscore make up words, so
+    accents and apostrophes split them.
+    """
     return _texts(spark, folder).select("review_id", "field", tokens("text").alias("tokens"))
 
 
 def tokenize_unicode(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens by a Unicode-aware word pattern, and whether the ASCII default gives other ones."""
+    """Tokens by a Unicode-aware word pattern, and whether the ASCII default gives other ones.
+
+    Shows how much text would gain from training with that pattern. One row per review and field.
+    """
     rows = _texts(spark, folder).withColumn("tokens", tokens("text", UNICODE_WORD))
     return rows.withColumn("differs", F.col("tokens") != tokens("text")).drop("text")
 
 
 def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The tokens that are no stop words, and how many were dropped."""
+    """The tokens that are no stop words, and how many were dropped.
+
+    One row per review and field. Whole tokens are compared, so a stop word with an apostrophe never
+    matches.
+    """
     kept = without_stop_words("tokens", Tables(spark, folder).text_rules().stop_words)
     rows = tokenize(spark, folder).withColumns({"n_tokens": F.size("tokens"), "tokens": kept})
     return rows.withColumn("n_removed", F.col("n_tokens") - F.size("tokens")).drop("n_tokens")
 
 
 def stem_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """Every word of the corpus with its Porter stem and its number of occurrences."""
+    """Every word of the corpus with its Porter stem and its number of occurrences.
+
+    For checking which words fall together in one feature. Both fields count, stop words do not.
+    """
     tables = Tables(spark, folder)
     return vocabulary.stem_dictionary(tables.read("train_reviews"), tables.text_rules())
 
 
 def stem_extended(spark: SparkSession, folder: str) -> DataFrame:
-    """Every word with its stem by the extended rules, and whether the published ones differ."""
+    """Every word with its stem by the extended rules, and whether the published ones differ.
+
+    The words that differ are those that a bundle would misread if it were scored with the wrong one
+    of the two stemmers.
+    """
     both = stem_dictionary(spark, folder).withColumn("extended", stem("token", "extended"))
     differs = (F.col("extended") != F.col("stem")).alias("differs")
     return both.select("token", F.col("extended").alias("stem"), differs)
 
 
 def text_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Each review's terms: its tokens without stop words, stemmed."""
+    """Each review's terms: its tokens without stop words, stemmed.
+
+    This is the text as every model sees it. One row per review, with a list per field in reading
+    order.
+    """
     tables = Tables(spark, folder)
     rules = tables.text_rules()
     columns = [terms(field, rules).alias(f"{field}_terms") for field in FIELDS]

@@ -33,7 +33,7 @@ STEMMERS = ("porter", "extended", "none")
 MAX_STOP_WORDS = 100_000
 MAX_CLASSES = 100
 MAX_BROADCAST_FEATURES = 200_000
-MAX_BROADCAST_WEIGHTS = len(MODELS) * MAX_CLASSES * MAX_BROADCAST_FEATURES
+MAX_BROADCAST_BYTES = 512 * 2**20
 
 
 @dataclass(frozen=True)

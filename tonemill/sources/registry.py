@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.records import json_object
-from tonemill.runtime import collect_at_most
 from tonemill.settings import FIELDS, MODELS, TextRules
 from tonemill.sources.bundles import BundleSource
 from tonemill.sources.tables import Tables
@@ -36,9 +35,11 @@ class RegistryBundle(BundleSource):
         return self._rows("saved_models").where(F.col("model").isin(*names)).drop("bundle")
 
     def labels(self) -> tuple[str, ...]:
-        orders = label_orders(self._rows("saved_labels"))
-        found = collect_at_most(orders, 1, f"label order for bundle {self.name}").to_pylist()
-        return tuple(found[0]["labels"]) if found else ()
+        rows = self._rows("saved_labels")
+        found = rows.select("labels").first()
+        if found and not found.labels:
+            found = label_orders(rows).first()
+        return tuple(found.labels) if found else ()
 
     def rules(self) -> TextRules:
         return self._tables.text_rules()

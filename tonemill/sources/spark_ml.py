@@ -55,14 +55,6 @@ def load_stages(spark: SparkSession, root: str) -> dict[str, Any]:
     return dict(zip(STAGES, in_parallel(spark, loads)))
 
 
-def logistic_rows(model: LogisticRegressionModel) -> LinearModel:
-    """A fitted logistic regression with one row per class; a binary one has zeros for class 0."""
-    intercepts, weights = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
-    if len(intercepts) < model.numClasses:
-        return LinearModel(np.append(0.0, intercepts), np.vstack([np.zeros_like(weights), weights]))
-    return LinearModel(intercepts, np.ascontiguousarray(weights))
-
-
 def import_bundle(spark: SparkSession, root: str, rules: TextRules) -> Bundle:
     """Read Spark ML folders as a bundle. They do not record their text rules, so pass those."""
     stages = load_stages(spark, root)
@@ -75,7 +67,7 @@ def import_bundle(spark: SparkSession, root: str, rules: TextRules) -> Bundle:
     machines = stages["svm"].models
     models = {
         "nb": LinearModel(stages["nb"].pi.toArray(), stages["nb"].theta.toArray()),
-        "lr": logistic_rows(stages["lr"]),
+        "lr": LinearModel.from_logistic(stages["lr"]),
         "svm": LinearModel(
             np.array([machine.intercept for machine in machines]),
             np.vstack([machine.coefficients.toArray() for machine in machines]),

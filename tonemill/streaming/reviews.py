@@ -59,7 +59,7 @@ def start_naive_bayes(inbox: Inbox, space: FeatureSpace, folder: ArtifactFolder)
     stamp = folder.save_features(space)
 
     def save_model(totals: DataFrame, _batch_id: int) -> None:
-        written = stored(totals.coalesce(1), f"{folder.path}/sums")
+        written = stored(totals, f"{folder.path}/sums")
         sums = collect_at_most(written, MAX_CLASSES * (space.n_features + 1), "sums")
         if sums.num_rows == 0:
             return
