@@ -1,6 +1,7 @@
 """The jobs as a user runs them, by name and with paths."""
 
 import json
+import shutil
 
 import pytest
 
@@ -107,3 +108,44 @@ def test_a_delivery_is_merged_into_the_term_counts(spark, tmp_path, review_file)
     options = {"input": review_file, "output": tmp_path / "counts", "delivery": 1, "vocab_size": 1}
     vocabulary = run_job(spark, "merge-terms", **options)
     assert rows(vocabulary, "field", "term") == [("review", "love"), ("title", "realli")]
+
+
+def test_a_query_is_run_by_name(spark, awkward, tmp_path):
+    run_job(spark, "query", name="bundles.bundle_check", tables=awkward, output=tmp_path)
+    checked = spark.read.parquet(str(tmp_path / "bundles.bundle_check"))
+    assert rows(checked.where("usable"), "bundle") == [("live",), ("prior",), ("stars",)]
+    with pytest.raises(UsageError, match="quality.roc_auc"):
+        run_job(spark, "query", name="..", tables=awkward, output=tmp_path)
+
+
+def test_a_bundle_is_exported_imported_and_refreshed(spark, tmp_path, tiny_artifacts):
+    exported, imported, refreshed = (tmp_path / name for name in ("ml", "imported", "refreshed"))
+    ironic = tmp_path / "ironic.csv"
+    ironic.write_text("1,good,\n2,bad,\n" * 5)
+    run_job(spark, "export-models", artifacts=tiny_artifacts.path, output=exported)
+    run_job(spark, "import-models", input=exported, artifacts=imported)
+    run_job(spark, "refresh-lr", input=ironic, artifacts=imported, output=refreshed)
+    for folder, lr_i in [(imported, 1), (refreshed, 0)]:
+        artifacts = ArtifactFolder(spark, str(folder))
+        assert artifacts.rules().stemmer == "extended"
+        assert rows(score_pairs([("good", "")], artifacts), "nb_i", "lr_i") == [(1, lr_i)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "written"),
+    [
+        ("rescore", "score_requests", "version=0"),
+        ("stream-sessions", "score_requests", "version=0"),
+        ("stream-hours", "score_requests", "version=0"),
+        ("stream-evaluate", "test_reviews", "version=0"),
+        ("stream-ingest", "csv_records", "records"),
+        ("stream-nb", "train_reviews", "nb"),
+    ],
+)
+def test_the_updating_jobs_write_their_tables(spark, awkward, tmp_path, job, table, written):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{awkward}/{table}.parquet", tmp_path / "inbox")
+    offered = {"artifacts": awkward, "bundle": "live", "progress": tmp_path / "progress"}
+    options = {name: value for name, value in offered.items() if f"--{name}" in JOBS[job].options}
+    run_job(spark, job, input=tmp_path / "inbox", output=tmp_path / "out", **options)
+    assert list((tmp_path / "out" / written).rglob("*.parquet"))

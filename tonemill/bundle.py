@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from tonemill.settings import FIELDS, TextRules
 
+if TYPE_CHECKING:
+    from pyspark.ml.classification import LogisticRegressionModel
+
 # Intercept of a class that a model saw no example of: finite, but never the highest score.
 UNSEEN_CLASS = -1e30
 

@@ -10,10 +10,12 @@ from typing import Any, NamedTuple, NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonemill import queries
 from tonemill.errors import TonemillError, UsageError
 from tonemill.operators.scoring import PREDICTION_COLUMNS
 from tonemill.plans import evaluation, refresh, scoring, training
 from tonemill.plans.ingestion import RecordStore
+from tonemill.runtime import stored
 from tonemill.settings import ASCII_WORD, SEED, STEMMERS, FeatureSettings, TextRules
 from tonemill.sources import spark_ml
 from tonemill.sources.artifacts import ArtifactFolder, bundle_at
@@ -58,6 +60,10 @@ RECIPE = FEATURES | {
 }
 RESUME = {"--resume": {"action": "store_true", "help": "keep what an interrupted run finished"}}
 DELIVERY = {"--delivery": {"type": int, "required": True, "help": "number of this delivery"}}
+QUERY = {
+    "--name": {"required": True, "help": "module and function, e.g. quality.roc_auc"},
+    "--tables": {"required": True, "help": "folder of the standard tables"},
+}
 STREAM = ROW_FILES | {
     **OUTPUT,
     "--progress": {"required": True, "help": "folder in which the stream records its progress"},
@@ -204,6 +210,13 @@ def _stream_nb(spark: SparkSession, args: Namespace) -> None:
     review_streams.start_naive_bayes(_inbox(spark, args), space, folder).awaitTermination()
 
 
+@_job("query", QUERY | OUTPUT)
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of standard tables, and write its result as Parquet."""
+    result = queries.named(args.name)(spark, args.tables)
+    return stored(result, f"{args.output}/{args.name}")
+
+
 def _source(spark: SparkSession, args: Namespace) -> BundleSource:
     return bundle_at(spark, args.artifacts, args.bundle)
 

@@ -11,7 +11,6 @@ from collections.abc import Iterable, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -24,6 +23,9 @@ from tonemill.settings import FIELDS
 
 def feature_vector(space: FeatureSpace) -> Column:
     """The TF-IDF values of a row's title and review, as a sparse Spark ML vector."""
+    # Every Python worker loads this module, and none of them needs Spark ML, which is slow to load.
+    from pyspark.ml.linalg import VectorUDT
+
     shared_space = shared(space)
 
     def vectorise(*fields: pa.Array) -> pa.Array:

@@ -27,7 +27,7 @@ from tonemill.settings import MAX_BROADCAST_BYTES, MAX_CLASSES, NO_CLASS, Featur
 
 # Each running fit caches its own copy of the rows. Small fits run side by side to fill the cores;
 # a fit that fills the cluster's memory by itself runs alone.
-_MAX_CONCURRENT_FITS = 8
+_MAX_CONCURRENT_FITS = 16
 _CACHED_ROWS_PER_CORE = 500_000
 
 

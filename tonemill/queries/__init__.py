@@ -4,3 +4,39 @@ Each query takes ``(spark, folder)`` and returns a DataFrame. Whatever it saves
 a scratch folder of its own. The ``*_sql`` modules state the same results in DuckDB SQL, as an
 independent definition to test against.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tonemill.errors import UsageError
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+MODULES = (
+    "jobs loading bundles text features labels models experiments predictions quality streams"
+).split()
+
+
+def catalogue() -> dict[str, Query]:
+    """All queries, under names such as quality.roc_auc."""
+    found = {}
+    for module in MODULES:
+        path = f"{__name__}.{module}"
+        for name, function in inspect.getmembers(import_module(path), inspect.isfunction):
+            takes_tables = list(inspect.signature(function).parameters) == ["spark", "folder"]
+            if takes_tables and function.__module__ == path and not name.startswith("_"):
+                found[f"{module}.{name}"] = function
+    return found
+
+
+def named(name: str) -> Query:
+    """The query of that name; fails with the list of all names if there is none."""
+    known = catalogue()
+    if name not in known:
+        raise UsageError(f"unknown query {name!r}; choose from {', '.join(known)}")
+    return known[name]

@@ -30,6 +30,11 @@ _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 _setup_lock = threading.RLock()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -39,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_single_machine(spark):
                 raise UsageError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tonemill-")
         if context.getCheckpointDir() is None:

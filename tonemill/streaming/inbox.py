@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tonemill.runtime import is_single_machine
+
 # Streams remember every id that they have seen, which is more than a heap holds. These settings
 # keep that state on disk and upload only its changes. A session's own settings take precedence.
 _STATE_ON_DISK = {
@@ -49,7 +51,12 @@ class Inbox:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream that was built on ``read``."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _starting, _unless_set(self.spark, _STATE_ON_DISK):
+        defaults = dict(_STATE_ON_DISK)
+        if is_single_machine(self.spark):
+            # Each partition opens a state store, and Spark's default number would swamp a machine.
+            n_cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(n_cores)
+        with _starting, _unless_set(self.spark, defaults):
             return writer.option("checkpointLocation", self.progress).trigger(**pace).start()
 
 
