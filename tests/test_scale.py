@@ -73,13 +73,21 @@ def test_incomplete_requests_are_filtered_in_the_scan(spark, awkward, plan_of):
     assert "PushedFilters: [IsNotNull(title), IsNotNull(review)]" in plan
 
 
-@pytest.mark.parametrize("query", [features.saved_features, predictions.joined_scores])
+@pytest.mark.parametrize(
+    "query", [features.saved_features, predictions.joined_scores, predictions.explain_predictions]
+)
 def test_the_terms_of_reviews_are_never_broadcast(spark, awkward, plan_of, query):
     sent = list(below(plan_of(query(spark, awkward)), "BroadcastExchange"))
     assert sent
     assert not any("ArrowEvalPython" in subtree for subtree in sent)
 
 
+@pytest.mark.parametrize("query", [quality.roc_auc, quality.threshold_curve, features.vocab_drift])
+def test_counts_that_grow_with_the_reviews_are_never_broadcast(spark, awkward, plan_of, query):
+    sent = below(plan_of(query(spark, awkward)), "BroadcastExchange")
+    assert all(re.search(r"Aggregate\(keys?=\[model#\d+\]", subtree) for subtree in sent)
+
+
 def test_copies_of_a_record_are_dropped_before_it_is_looked_up(spark, awkward, plan_of):
     records = table(spark, awkward, "csv_records")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):

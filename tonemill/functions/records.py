@@ -68,7 +68,13 @@ def json_object(text: Column, members: str) -> Column:
 
 def json_review(line: Column) -> Column:
     """The label, title and review of a JSON object; values other than strings come as JSON text."""
-    return json_object(line, "label string, title string, review string")
+
+    def with_sign(fields: Column) -> Column:
+        """Spark reads the number -0 as 0, which would pass for a label."""
+        lost_sign = (fields["label"] == "0") & line.rlike(r'"label"\s*:\s*-0')
+        return fields.withField("label", F.when(lost_sign, "-0").otherwise(fields["label"]))
+
+    return _using(json_object(line, "label string, title string, review string"), with_sign)
 
 
 def label_number(text: Column) -> Column:

@@ -70,7 +70,8 @@ def threshold_curve(reviews: DataFrame, bundle: AnyBundle, cuts_per_unit: int =
         (2 * tp / (2 * tp + fp + fn)).alias("f1"),
     )
     best_cut = F.max_by("cut", F.struct("f1", -F.col("cut"))).alias("best")
-    marked = curve.join(curve.groupBy("model").agg(best_cut), "model")
+    one_per_model = F.broadcast(curve.groupBy("model").agg(best_cut))
+    marked = curve.join(one_per_model, "model")
     return marked.withColumn("best", F.col("cut") == F.col("best"))
 
 

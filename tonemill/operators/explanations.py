@@ -24,7 +24,8 @@ def strongest_contributions(
 ) -> DataFrame:
     """Per key, the k terms that move a model's margin most; rows with the same key are copies.
 
-    Each review's terms are ranked within its own row, so only the k best are shuffled.
+    Each review's terms are ranked within its own row, so only the k best are shuffled. Their names
+    come from the vocabulary that has passed the size check for broadcasting.
     """
     _, weights = bundle.models[model].contrast()
     contributions = feature_vector(replace(bundle.space, idf=bundle.space.idf * weights))
@@ -38,7 +39,8 @@ def strongest_contributions(
         .select(key, (F.col("pos") + 1).alias("place"), "col.feature", "col.value")
         .dropDuplicates([key, "place"])
     )
-    named = strongest.join(_feature_rows(rows.sparkSession, bundle.space, {}), "feature")
+    names = F.broadcast(_feature_rows(rows.sparkSession, bundle.space, {}))
+    named = strongest.join(names, "feature")
     return named.select(key, "place", "field", "term", F.col("value").alias("contribution"))
 
 

@@ -50,4 +50,5 @@ def totals_from_top(
         *(F.sum(name).over(Window.partitionBy(by)).alias(f"{name}_all") for name in amounts),
     )
     sums = {f"{n}_above": F.col(f"{n}_above") + above(n, step, by, "block") for n in amounts}
-    return rows.join(offsets, [by, "block"]).withColumns(sums).drop("block")
+    # The running sums need the rows shuffled by block anyway, so the join shares that shuffle.
+    return rows.join(offsets.hint("shuffle_hash"), [by, "block"]).withColumns(sums).drop("block")

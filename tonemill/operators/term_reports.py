@@ -99,7 +99,7 @@ def vocabulary_drift(reviews: DataFrame, saved: DataFrame, settings: FeatureSett
         for age, terms in {"old": saved, "new": fitted}.items()
     )
     status = F.when(F.col("old_idx").isNull(), "added").when(F.col("new_idx").isNull(), "dropped")
-    either = old.join(new, keys, "full").join(counts, keys, "left")
+    either = old.join(new, keys, "full").hint("shuffle_hash").join(counts, keys, "left")
     return either.select(
         *keys,
         status.otherwise("kept").alias("status"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +19,8 @@ from tonemill.operators.metrics import outcomes, weighted_metrics
 from tonemill.operators.training_set import TrainingSet
 from tonemill.runtime import checkpointed, in_parallel, small_frame
 
+log = logging.getLogger(__name__)
+
 _FOLD_METRICS = "candidate int, fold int, n_rows bigint, accuracy double, weighted_f1 double"
 
 
@@ -92,7 +95,9 @@ def search(data: TrainingSet, candidates: Sequence[Learner]) -> Search:
     """Cross-validate all candidates and refit the best; the first, if no trial was possible."""
     trials = checkpointed(cross_validate(data, candidates))
     best = trials.where("chosen").first()
-    return Search(trials, candidates[best.candidate if best else 0].fit(data))
+    chosen = candidates[best.candidate if best else 0]
+    log.info("refitting %s", chosen)
+    return Search(trials, chosen.fit(data))
 
 
 def _varied_settings(candidates: Sequence[Learner]) -> list[Column]:

@@ -111,7 +111,11 @@ def train(
     pending = [name for name in recipe.candidates if name not in finished]
     iterative = [name for name in pending if name != "nb"]
     features = artifacts.feature_artifacts(data.space) | artifacts.label_artifact(data.labels)
-    in_parallel(spark, [partial(save, features), *([data.stored_vectors] if iterative else [])])
+    preparation = [partial(save, features)]
+    if iterative and recipe.n_folds > 1:
+        # Storing the vectors now spares the trials of naive Bayes their own pass over the text.
+        preparation.append(data.stored_vectors)
+    in_parallel(spark, preparation)
 
     def fit_and_save(name: str) -> None:
         if recipe.n_folds == 1:

@@ -7,6 +7,7 @@ columns ``title_stem`` and ``review_stem``, and loads everything else from these
 from __future__ import annotations
 
 import json
+import logging
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
@@ -28,6 +29,8 @@ from tonemill.runtime import in_parallel
 from tonemill.settings import FIELDS, POLARITY_LABELS, TextRules
 from tonemill.sources.files import SharedPath
 
+log = logging.getLogger(__name__)
+
 # The folder of each stage below the root, and the Spark ML class that loads it.
 STAGES = {
     "title_cv": ("tfidf_models/title_cv", CountVectorizerModel),
@@ -95,6 +98,8 @@ def export_bundle(spark: SparkSession, bundle: Bundle, root: str) -> None:
     """
     stages = [*_feature_stages(bundle), *_model_stages(bundle)]
     in_parallel(spark, [partial(stage.write, spark, root) for stage in stages])
+    stemmer = bundle.space.rules.stemmer
+    log.info("the export records no text rules; whoever loads it must use the stemmer %r", stemmer)
 
 
 @dataclass(frozen=True)
