@@ -110,6 +110,15 @@ def test_the_fit_scope_decides_whether_holdout_text_shapes_features(spark, tmp_p
     assert rows(folder.read("title_vocab"), "term") == [(term,) for term in terms]
 
 
+def test_named_labels_fix_the_classes_however_many_strays_there_are(spark, tmp_path):
+    strays = [(label, "bad", "") for label in range(10, 500)]
+    folder = ArtifactFolder(spark, str(tmp_path))
+    train(reviews_frame(spark, LABELLED + strays), folder, replace(BAYES_ONLY, labels=["1", "2"]))
+    bundle = folder.load(["nb"])
+    assert bundle.labels == ("1", "2")
+    np.testing.assert_allclose(np.exp(bundle.models["nb"].intercepts), [5 / 14, 9 / 14])
+
+
 def test_training_without_labels_fails_before_anything_is_written(spark, tmp_path):
     unlabelled = reviews_frame(spark, [(None, "good", "")] * 2)
     with pytest.raises(UsageError, match="no labelled reviews"):
@@ -117,7 +126,9 @@ def test_training_without_labels_fails_before_anything_is_written(spark, tmp_pat
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("change", [{"fit_scope": "test"}, {"train_share": 80}, {"n_folds": 0}])
+@pytest.mark.parametrize(
+    "change", [{"fit_scope": "test"}, {"train_share": 80}, {"n_folds": 0}, {"labels": ["1", "1"]}]
+)
 def test_an_unusable_recipe_is_refused(change):
     with pytest.raises(UsageError):
         replace(BAYES_ONLY, **change)

@@ -6,6 +6,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import Any, NamedTuple, NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,7 @@ RECIPE = FEATURES | {
     "--folds": {"type": int, "default": training.Recipe.n_folds},
     "--seed": {"type": int, "default": SEED},
     "--fit-scope": {"default": training.Recipe.fit_scope, "choices": training.FIT_SCOPES},
+    "--labels": {"help": "the classes in order, e.g. 1,2 (default: all labels, commonest first)"},
     "--refit": {"action": "store_true", "help": "use every labelled review; no split or search"},
 }
 RESUME = {"--resume": {"action": "store_true", "help": "keep what an interrupted run finished"}}
@@ -235,14 +237,16 @@ def _features(spark: SparkSession, args: Namespace) -> FeatureSettings:
 
 
 def _recipe(spark: SparkSession, args: Namespace) -> training.Recipe:
+    labels = args.labels.split(",") if args.labels else None
     if args.refit:
-        return training.Recipe.refit(_features(spark, args))
+        return replace(training.Recipe.refit(_features(spark, args)), labels=labels)
     return training.Recipe(
         _features(spark, args),
         train_share=args.train_share,
         n_folds=args.folds,
         seed=args.seed,
         fit_scope=args.fit_scope,
+        labels=labels,
     )
 
 

@@ -40,7 +40,8 @@ def _ascii_words(texts: pa.Array) -> pa.ListArray:
     """The default tokens, found by a byte table, which is several times faster than a pattern."""
     texts = texts.fill_null("")
     for letter in _LOWER_INTO_ASCII:
-        texts = pc.replace_substring(texts, letter, letter.lower())
+        if letter.encode() in texts.buffers()[-1].to_pybytes():
+            texts = pc.replace_substring(texts, letter, letter.lower())
     _, offsets, content = texts.buffers()
     spaced = [None, offsets, pa.py_buffer(content.to_pybytes().translate(_WORD_BYTES))]
     return pc.ascii_split_whitespace(

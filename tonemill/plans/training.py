@@ -58,6 +58,7 @@ class Recipe:
 
     ``fit_scope`` 'all' fits vocabularies and idf on every review; 'train' keeps the holdout out.
     With a single fold there is no search, and each model's first candidate is fitted.
+    ``labels`` fixes the classes and their order; reviews with any other label are then not fitted.
     """
 
     features: FeatureSettings
@@ -66,12 +67,15 @@ class Recipe:
     n_folds: int = 3
     seed: int = SEED
     fit_scope: str = "all"
+    labels: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         if self.fit_scope not in FIT_SCOPES:
             raise UsageError(f"unknown fit scope {self.fit_scope!r}; choose from {FIT_SCOPES}")
         if not 0 < self.train_share <= 1 or self.n_folds < 1:
             raise UsageError("the train share must be in (0, 1], with at least one fold")
+        if self.labels and len(set(self.labels)) < len(self.labels):
+            raise UsageError("a label may be given only once")
 
     @classmethod
     def refit(cls, features: FeatureSettings, learners: Mapping[str, Learner] = PROVEN) -> Recipe:
@@ -93,7 +97,7 @@ def train(
     is_train = F.col("part") == TRAIN
     fold = F.when(is_train, random_fold("review_id", recipe.n_folds, recipe.seed))
     in_scope = split if recipe.fit_scope == "all" else split.where(is_train)
-    indexing = partial(index_corpus, in_scope, fold, recipe.n_folds)
+    indexing = partial(index_corpus, in_scope, fold, recipe.n_folds, recipe.labels)
     corpus, bundle_id = in_parallel(spark, [indexing, partial(_identify, reviews, recipe)])
     if not corpus.n_rows.any():
         raise UsageError("there are no labelled reviews to train on")
