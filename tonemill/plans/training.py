@@ -126,7 +126,9 @@ def train(
             model = recipe.candidates[name][0].fit(data)
         else:
             found = search(data, recipe.candidates[name])
-            stored(found.trials, f"{folder.path}/reports/{name}_search")
+            # A later training without a search leaves this report, so it says whose it is.
+            trials = found.trials.withColumn("bundle_id", F.lit(bundle_id))
+            stored(trials, f"{folder.path}/reports/{name}_search")
             model = found.model
         save({name: model.to_table()})
 
