@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
@@ -67,7 +68,8 @@ def run_sql(folder: str, statement: str, **more_tables: Any) -> pa.Table:
     """The result of a DuckDB statement over a folder of standard tables."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+            if os.path.exists(path := f"{folder}/{name}.parquet"):
+                connection.execute(f"CREATE VIEW {name} AS FROM '{path}'")
         for name, table in more_tables.items():
             connection.register(name, table)
         return pa.table(connection.sql(statement))

@@ -4,15 +4,16 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, classification, feature
 from pyspark.sql import functions as F
 
-from tests.support import rows, tiny_bundle
+from tests.support import reviews_frame, rows, tiny_bundle
 from tonemill.errors import BundleError
 from tonemill.functions.terms import terms
 from tonemill.operators.scoring import with_scores
-from tonemill.operators.stages import stage_features
+from tonemill.operators.stages import stage_features, stage_predictions
 from tonemill.queries import bundles
 from tonemill.queries.inputs import saved, table
 from tonemill.runtime import in_parallel
@@ -83,7 +84,7 @@ def test_a_label_order_that_is_only_in_the_metadata_is_enough(spark, sample_tabl
 @pytest.mark.parametrize("name", ["prior", "stars"])
 def test_spark_ml_loads_an_export_and_scores_alike(spark, awkward, tmp_path, name):
     bundle = spark_ml.with_positive_last(saved(spark, awkward, name).load())
-    spark_ml.export_bundle(spark, bundle, str(tmp_path))
+    spark_ml.export_bundle(spark, bundle, str(tmp_path), bundle.space.rules)
     stages = spark_ml.load_stages(spark, str(tmp_path))
     assert stages["labels"].labels == {"prior": ["1", "2"], "stars": list("54139")}[name]
     assert_stages_score_like(bundle, stages, table(spark, awkward, "test_reviews"))
@@ -122,6 +123,20 @@ def test_stages_fitted_by_spark_ml_are_imported_and_score_alike(spark, awkward,
     assert_stages_score_like(bundle, stages, table(spark, awkward, "test_reviews"))
 
 
+def test_a_reader_with_another_stemmer_answers_otherwise_and_is_refused(spark, tmp_path):
+    tiny = tiny_bundle()
+    stems = dict.fromkeys(FIELDS, pa.array(["dy", "bad"]))
+    bundle = replace(tiny, space=replace(tiny.space, terms=stems))
+    own, extended = bundle.space.rules, replace(bundle.space.rules, stemmer="extended")
+    with pytest.raises(BundleError, match="differ in stemmer"):
+        spark_ml.export_bundle(spark, bundle, str(tmp_path), extended)
+    spark_ml.export_bundle(spark, bundle, str(tmp_path), own)
+    stages = spark_ml.load_stages(spark, str(tmp_path))
+    dying = reviews_frame(spark, [(2, "dying", "")])
+    votes = [rows(stage_predictions(dying, stages, r), "ensemble_pred") for r in (own, extended)]
+    assert votes == [[(1,)], [(0,)]]
+
+
 def test_a_missing_spark_ml_stage_is_named(spark, tmp_path):
     with pytest.raises(BundleError, match="title_cv is missing"):
         spark_ml.load_stages(spark, str(tmp_path))

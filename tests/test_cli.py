@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import rows
 from tonemill.cli import JOBS, main, run_job
-from tonemill.errors import UsageError
+from tonemill.errors import BundleError, UsageError
 from tonemill.plans.scoring import score_pairs
 from tonemill.sources.artifacts import SCHEMAS, ArtifactFolder
 
@@ -54,8 +54,8 @@ def test_from_a_csv_file_to_metrics_and_answers(spark, tmp_path, review_file):
     run_job(spark, "train", input=review_file, artifacts=artifacts, refit=True, stemmer="extended")
     assert {path.name for path in artifacts.iterdir()} == {*SCHEMAS, "reports", "set_aside"}
     assert rows(spark.read.parquet(str(artifacts / "reports/parts"))) == [("train", 45)]
-    assert rows(spark.read.parquet(str(artifacts / "set_aside/unlabelled")), "title") == [("Hm",)]
-    assert rows(spark.read.parquet(str(artifacts / "set_aside/malformed"))) == [("1,too few",)]
+    quarantine = spark.read.parquet(str(artifacts / "set_aside/quarantine"))
+    assert rows(quarantine, "line_no", "status") == [(46, "bad_label"), (47, "malformed")]
 
     run_job(spark, "evaluate", input=review_file, artifacts=artifacts, output=report)
     (written,) = report.glob("metrics/*.csv")
@@ -122,7 +122,9 @@ def test_a_bundle_is_exported_imported_and_refreshed(spark, tmp_path, tiny_artif
     exported, imported, refreshed = (tmp_path / name for name in ("ml", "imported", "refreshed"))
     ironic = tmp_path / "ironic.csv"
     ironic.write_text("1,good,\n2,bad,\n" * 5)
-    run_job(spark, "export-models", artifacts=tiny_artifacts.path, output=exported)
+    with pytest.raises(BundleError, match="differ in stop_words, stemmer"):
+        run_job(spark, "export-models", artifacts=tiny_artifacts.path, output=exported)
+    run_job(spark, "export-models", artifacts=tiny_artifacts.path, output=exported, own_rules=True)
     run_job(spark, "import-models", input=exported, artifacts=imported)
     run_job(spark, "refresh-lr", input=ironic, artifacts=imported, output=refreshed)
     for folder, lr_i in [(imported, 1), (refreshed, 0)]:

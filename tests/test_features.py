@@ -15,7 +15,7 @@ from tonemill.operators.features import weighted_terms
 from tonemill.operators.labels import fit_label_index
 from tonemill.operators.training_set import fit_features, index_corpus
 from tonemill.operators.vocabulary import count_terms, fit_vocabulary
-from tonemill.settings import FIELDS, MAX_CLASSES, FeatureSettings
+from tonemill.settings import FIELDS, FeatureSettings
 from tonemill.sources.tables import Tables
 
 
@@ -82,7 +82,9 @@ def test_the_label_order_equals_that_of_spark_ml(spark, labels):
     assert index_corpus(reviews).labels == tuple(theirs)
 
 
-def test_a_column_of_ids_is_refused_as_labels(spark):
-    reviews = reviews_frame(spark, [(label, "", "") for label in range(MAX_CLASSES + 1)])
-    with pytest.raises(TooLargeError, match="distinct labels"):
-        index_corpus(reviews)
+def test_classes_are_limited_only_by_the_size_of_the_model(spark):
+    reviews = reviews_frame(spark, [(label, "good", "") for label in range(5_000)])
+    with pytest.raises(TooLargeError, match="5,000 distinct labels .* bytes"):
+        fit_features(index_corpus(reviews), FeatureSettings(RULES))
+    many = fit_features(index_corpus(reviews.where("label < 120")), FeatureSettings(RULES))
+    assert many.mass().shape == (1, 120, 1)

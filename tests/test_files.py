@@ -2,6 +2,8 @@
 
 import itertools
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,18 +30,19 @@ def test_csv_fields_keep_quotes_line_breaks_and_backslashes(spark, tmp_path, end
         '"2","Great, really","He said ""wow, nice"" and left"',
         '"1",,"two\nlines"',
         '"2","path","ends in a backslash \\"',
-        "x,123, padded ",
+        "3,123, padded ",
         "1,too few",
     ]
     reviews = files_of(tmp_path, ending.join(lines)).load(spark, str(tmp_path / "out"))
     assert rows(reviews, *REVIEW_COLUMNS) == [
-        (None, "123", " padded "),
         (1, "", "two\nlines"),
         (1, "first\r\nbreak", ""),
         (2, "Great, really", 'He said "wow, nice" and left'),
         (2, "path", "ends in a backslash \\"),
+        (3, "123", " padded "),
     ]
-    assert rows(spark.read.parquet(str(tmp_path / "out" / "malformed"))) == [("1,too few",)]
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert rows(quarantine, "line_no", "raw_text") == [(8, "1,too few")]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
@@ -53,25 +56,29 @@ def test_every_short_run_of_special_characters_survives_an_export(spark, tmp_pat
     assert set(rows(files.read(spark), *reviews.columns)) ^ set(rows(reviews)) == set()
 
 
-@pytest.mark.parametrize(
-    ("last", "multi_line", "is_split"),
-    [('1,"a ""b""",c', True, True), ('1,"a\nb",c', True, False), ('1,"open,c', False, True)],
-)
-def test_a_large_csv_file_is_split_unless_fields_span_lines(
-    spark, tmp_path, last, multi_line, is_split
-):
-    files = files_of(tmp_path, '2,"good","very good"\n' * 500 + last, multi_line=multi_line)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
-        records = files.read(spark)
-        assert (records.rdd.getNumPartitions() > 1) == is_split
-        assert len(records.collect()) == 501
+def test_parquet_ids_are_kept_although_one_file_lacks_them(spark, tmp_path):
+    copies = {"label": [1, 1], "title": ["a", "a"], "review": ["", ""]}
+    pq.write_table(pa.table(copies), tmp_path / "a.parquet")
+    pq.write_table(pa.table(copies | {"review_id": [7, 8]}), tmp_path / "b.parquet")
+    ids = set(rows(ReviewFiles(str(tmp_path), "parquet").read(spark), "review_id"))
+    assert len(ids) == 4 and {(7,), (8,)} < ids
+
+
+def test_a_mistyped_or_missing_parquet_column_is_named(spark, tmp_path):
+    files = ReviewFiles(str(tmp_path), "parquet")
+    pq.write_table(pa.table({"label": [1.7], "title": ["a"]}), tmp_path / "a.parquet")
+    with pytest.raises(MissingColumnError, match="column review"):
+        files.read(spark)
+    pq.write_table(pa.table({"review": ["b"]}), tmp_path / "b.parquet")
+    with pytest.raises(UsageError, match="column label .* is double"):
+        files.read(spark)
 
 
 def test_json_lines_keep_their_ids_and_damaged_ones_are_set_aside(spark, tmp_path):
     content = '{"review_id": 7, "label": "2", "title": 5, "review": null}\n{"label": 1, "tit\n'
     reviews = files_of(tmp_path, content, "json").load(spark, str(tmp_path / "out"))
-    assert rows(reviews) == [(7, 2, "5", "")]
-    assert spark.read.parquet(str(tmp_path / "out" / "malformed")).count() == 1
+    assert rows(reviews, "review_id", *REVIEW_COLUMNS) == [(7, 2, "5", "")]
+    assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).count() == 1
 
 
 @pytest.mark.parametrize(
@@ -79,7 +86,7 @@ def test_json_lines_keep_their_ids_and_damaged_ones_are_set_aside(spark, tmp_pat
 )
 def test_a_text_file_without_a_column_is_refused(spark, tmp_path, file_format, content):
     with pytest.raises(MissingColumnError, match="column review"):
-        files_of(tmp_path, content, file_format).read(spark)
+        files_of(tmp_path, content, file_format).load(spark, str(tmp_path / "out"))
 
 
 def test_any_other_format_name_means_parquet(spark, tmp_path):
@@ -109,6 +116,13 @@ def test_of_a_repeated_json_member_the_last_counts(spark):
     assert rows(parsed, "status", *REVIEW_COLUMNS) == [("ok", 2, "", "")]
 
 
+def test_json_numbers_keep_their_text_and_only_the_top_level_counts(spark):
+    line = '{"label":0,"x":{"label":-0},"title":0.0001,"review":[12345678901234567890.5, "1,"]}'
+    parsed = parse_records(small_frame(spark, [(line,)], "raw_text string"), "json")
+    expected = ("ok", 0, "0.0001", '[12345678901234567890.5,"1,"]')
+    assert rows(parsed, "status", *REVIEW_COLUMNS) == [expected]
+
+
 def test_an_unknown_record_format_is_refused(spark):
     with pytest.raises(UsageError, match="xml"):
         parse_records(small_frame(spark, [], RAW_RECORDS), "xml")
@@ -143,9 +157,15 @@ class TestKeyedTable:
 
     def test_a_replayed_batch_changes_nothing(self, spark, keyed):
         for version in (0, 1, 1, 2, 2):
-            keyed.upsert(small_frame(spark, [(version % 2, str(version))], self.SCHEMA), version)
+            keyed.upsert(small_frame(spark, [(version % 2, str(version))], self.SCHEMA))
         assert rows(keyed.read()) == [(0, "2"), (1, "1")]
 
+    def test_a_writer_expires_its_own_old_parts_and_no_others(self, spark, keyed, tmp_path):
+        earlier = KeyedTable(spark, str(tmp_path / "table"), self.SCHEMA, ["key"])
+        for n, table in enumerate([earlier, *[keyed] * 4]):
+            table.replace(small_frame(spark, [(n, "")], self.SCHEMA))
+        assert sorted(path.name[-1] for path in (tmp_path / "table").iterdir()) == ["0", "3", "4"]
+
     def test_a_failed_write_leaves_the_table_as_it_was(self, spark, keyed):
         keyed.replace(small_frame(spark, [(1, "old")], self.SCHEMA), note="first")
         failing = keyed.read().withColumn("value", F.raise_error("disk full").cast("string"))

@@ -151,7 +151,8 @@ def test_a_warm_start_reaches_the_minimum_in_the_saved_features(spark, sample_ta
     weights = models.lr_warm_start(spark, sample_tables).toArrow()
     old = np.append(*bundle.models["lr"].contrast())
     np.testing.assert_allclose(parameters(weights, "old_weight")[0], old)
-    assert 0 <= logistic_excess(examples, parameters(weights), 0.0) <= 0.005
+    # The minimiser to compare with is itself iterative, and good to about eight decimals.
+    assert -1e-8 <= logistic_excess(examples, parameters(weights), 0.0) <= 0.005
     assert not parameters(weights)[0, 1:][examples.design.std == 0].any()
 
 

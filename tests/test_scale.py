@@ -11,7 +11,7 @@ from tonemill.operators.vocabulary import partial_counts
 from tonemill.plans.ingestion import sort_records
 from tonemill.queries import features, predictions, quality, text
 from tonemill.queries.inputs import table
-from tonemill.runtime import checkpointed, collect_at_most, scratch_folder, shared_folder
+from tonemill.runtime import collect_at_most, materialised, scratch_folder, shared_folder
 
 
 @pytest.fixture
@@ -49,6 +49,11 @@ def test_predicting_is_one_pass_without_a_shuffle(spark, awkward, plan_of, query
     assert not re.search("Exchange|BatchEvalPython|product_id|posted_at", plan)
 
 
+def test_scoring_by_joins_reads_the_reviews_once_and_in_place(spark, awkward, plan_of):
+    plan = plan_of(predictions.joined_scores(spark, awkward))
+    assert (plan.count("test_reviews.parquet"), plan.count("ArrowEvalPython")) == (1, 1)
+
+
 def test_all_models_share_one_pass_for_their_metrics(spark, awkward, plan_of):
     plan = plan_of(quality.class_report(spark, awkward))
     assert (plan.count("FileScan"), plan.count("ArrowEvalPython")) == (1, 1)
@@ -114,7 +119,7 @@ def test_a_broadcast_beyond_its_bound_fails(spark):
 
 
 def test_scratch_space_and_checkpoints_lie_in_the_shared_folder(spark):
-    assert checkpointed(spark.range(3)).count() == 3
     folder = shared_folder(spark)
+    assert all(folder in file for file in materialised(spark.range(3), "test").inputFiles())
     assert scratch_folder(spark, "test").startswith(f"{folder}/")
     assert folder in spark.sparkContext.getCheckpointDir()

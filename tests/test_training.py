@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tests.support import RULES, reviews_frame, rows, run_sql
+from tests.support import RULES, assert_same_table, reviews_frame, rows, run_sql
 from tonemill.errors import UsageError
 from tonemill.functions.sampling import split_part
 from tonemill.operators.naive_bayes import NaiveBayes
@@ -71,6 +71,22 @@ def test_a_new_bundle_holds_up_on_the_test_reviews(spark, sample_tables):
     assert (accuracy >= (full_fit.nb_i == full_fit.label_idx)[known].mean() - 0.1).all()
 
 
+def test_training_with_the_extended_stemmer_scores_with_it_too(spark, awkward):
+    asked = f"(SELECT *, NULL AS label FROM {shared_sql.COMPLETE_REQUESTS})"
+    model = shared_sql.naive_bayes("train_reviews", "counts", "vocabulary")
+    statement = f"""
+        WITH counts AS MATERIALIZED ({shared_sql.frequencies("train_reviews", stemmer="extended")}),
+        vocabulary AS MATERIALIZED ({shared_sql.vocabulary("counts", "train_reviews")}),
+        asked AS MATERIALIZED ({shared_sql.frequencies(asked, stemmer="extended")}),
+        known AS (SELECT review_id, sum(tf) AS n FROM asked NATURAL JOIN vocabulary GROUP BY ALL)
+        SELECT review_id AS request_id, coalesce(n, 0)::INT AS n_known, score AS nb_score,
+            predicted AS nb_label
+        FROM ({shared_sql.naive_bayes_predictions(model, asked, "asked")})
+        LEFT JOIN known USING (review_id)"""
+    found = jobs.train_score_extended(spark, awkward).toArrow()
+    assert_same_table(found.select(range(4)), run_sql(awkward, statement))
+
+
 def test_retraining_leaves_nothing_of_the_older_bundle(spark, awkward):
     found = jobs.retrain_overwrite(spark, awkward).toArrow().to_pandas()
     bayes = run_sql(awkward, models_sql.NB_FIT).to_pandas().groupby("label").log_prior

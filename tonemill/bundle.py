@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 from tonemill.settings import FIELDS, TextRules
 
@@ -121,21 +122,12 @@ class Bundle:
     def model_names(self) -> tuple[str, ...]:
         return tuple(self.models)
 
-
-@dataclass(frozen=True, eq=False)
-class WideBundle:
-    """A bundle whose terms and weights stay in tables. Only its commonest terms are broadcast."""
-
-    rules: TextRules
-    labels: tuple[str, ...]
-    terms: DataFrame
-    models: DataFrame
-    intercepts: Mapping[str, Sequence[float]]
-    max_broadcast: int
-
-    @property
-    def model_names(self) -> tuple[str, ...]:
-        return tuple(self.intercepts)
-
-
-AnyBundle = Bundle | WideBundle
+    def digest(self) -> str:
+        """An id that is the same for two bundles exactly if they hold the same."""
+        rules = asdict(self.space.rules) | {"stop_words": sorted(self.space.rules.stop_words)}
+        terms = [self.space.terms[field].to_pylist() for field in FIELDS]
+        digest = hashlib.sha256(json.dumps([rules, terms, self.labels, self.model_names]).encode())
+        digest.update(self.space.idf.tobytes())
+        for model in self.models.values():
+            digest.update(model.intercepts.tobytes() + model.weights.tobytes())
+        return digest.hexdigest()

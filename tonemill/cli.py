@@ -16,6 +16,7 @@ from tonemill.errors import TonemillError, UsageError
 from tonemill.operators.scoring import PREDICTION_COLUMNS
 from tonemill.plans import evaluation, refresh, scoring, training
 from tonemill.plans.ingestion import RecordStore
+from tonemill.plans.release import Service
 from tonemill.runtime import stored
 from tonemill.settings import ASCII_WORD, SEED, STEMMERS, FeatureSettings, TextRules
 from tonemill.sources import spark_ml
@@ -27,9 +28,6 @@ from tonemill.streaming import requests as request_streams
 from tonemill.streaming import reviews as review_streams
 from tonemill.streaming.inbox import Inbox
 
-# Lets Spark drop a checkpoint as soon as nothing refers to it any more.
-_SESSION = {"spark.cleaner.referenceTracking.cleanCheckpoints": True}
-
 Options = dict[str, dict[str, Any]]
 
 INPUT = {"--input": {"required": True, "help": "file or folder to read"}}
@@ -41,9 +39,9 @@ SAVED_BUNDLE = ARTIFACTS | {
 REVIEW_FILES = INPUT | {
     "--format": {"default": "csv", "help": "csv (default), json or parquet"},
     "--csv-has-ids": {"action": "store_true", "help": "a fourth field holds the review id"},
-    "--single-line": {"action": "store_true", "help": "no CSV field spans lines; split the files"},
 }
 ROW_FILES = INPUT | {"--format": {"default": "parquet", "choices": ["parquet", "json"]}}
+REQUEST_FILES = INPUT | {"--format": {"default": "parquet", "choices": ["parquet", "json", "csv"]}}
 RECORD_FORMAT = {"--record-format": {"default": "csv", "choices": ["csv", "json"]}}
 STOP_WORDS = {"--stop-words": {"help": "table of stop words (default: Spark's English list)"}}
 FEATURES = STOP_WORDS | {
@@ -61,6 +59,8 @@ RECIPE = FEATURES | {
     "--refit": {"action": "store_true", "help": "use every labelled review; no split or search"},
 }
 RESUME = {"--resume": {"action": "store_true", "help": "keep what an interrupted run finished"}}
+OWN_RULES = {"--own-rules": {"action": "store_true", "help": "its reader prepares text as it does"}}
+STORED_REQUESTS = {"--requests": {"required": True, "help": "Parquet table of requests to answer"}}
 DELIVERY = {"--delivery": {"type": int, "required": True, "help": "number of this delivery"}}
 QUERY = {
     "--name": {"required": True, "help": "module and function, e.g. quality.roc_auc"},
@@ -103,7 +103,7 @@ def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     return evaluation.evaluate_files(_review_files(args), _source(spark, args), args.output)
 
 
-@_job("score", ROW_FILES | SAVED_BUNDLE | OUTPUT)
+@_job("score", REQUEST_FILES | SAVED_BUNDLE | OUTPUT)
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer requests with Positive or Negative."""
     return scoring.score_files(args.input, _source(spark, args), args.output, args.format)
@@ -140,7 +140,8 @@ def _evaluate_records(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge_terms(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a numbered delivery into stored term counts, and refresh vocabularies and idf."""
     counts = refresh.TermCounts(spark, args.output, _features(spark, args))
-    reviews = _review_files(args).load(spark, f"{args.output}/set_aside/{args.delivery}")
+    set_aside = f"{args.output}/set_aside/{args.delivery}"
+    reviews = _review_files(args).load(spark, set_aside, label_type="string")
     counts.merge(args.delivery, reviews)
     return counts.refresh_vocabulary()
 
@@ -155,7 +156,7 @@ def _rescore(spark: SparkSession, args: Namespace) -> None:
 @_job("refresh-lr", REVIEW_FILES | SAVED_BUNDLE | OUTPUT)
 def _refresh_lr(spark: SparkSession, args: Namespace) -> None:
     """Refit a bundle's logistic regression from its weights, into a new artifact folder."""
-    bundle = _source(spark, args).load_in_memory()
+    bundle = _source(spark, args).load()
     reviews = _review_files(args).load(spark, f"{args.output}/set_aside")
     refresh.refresh_logistic_regression(reviews, bundle, ArtifactFolder(spark, args.output))
 
@@ -167,11 +168,20 @@ def _import_models(spark: SparkSession, args: Namespace) -> None:
     ArtifactFolder(spark, args.artifacts).save(spark_ml.import_bundle(spark, args.input, rules))
 
 
-@_job("export-models", SAVED_BUNDLE | OUTPUT)
+@_job("export-models", SAVED_BUNDLE | OUTPUT | OWN_RULES)
 def _export_models(spark: SparkSession, args: Namespace) -> None:
     """Write a bundle as Spark ML model folders. Of two classes, the positive one gets index 1."""
-    bundle = spark_ml.with_positive_last(_source(spark, args).load_in_memory())
-    spark_ml.export_bundle(spark, bundle, args.output)
+    bundle = spark_ml.with_positive_last(_source(spark, args).load())
+    reader_rules = bundle.space.rules if args.own_rules else None
+    spark_ml.export_bundle(spark, bundle, args.output, reader_rules)
+
+
+@_job("promote", REVIEW_FILES | SAVED_BUNDLE | OUTPUT | STORED_REQUESTS)
+def _promote(spark: SparkSession, args: Namespace) -> None:
+    """Put a bundle into service if it is whole and does better on the given test reviews."""
+    service = Service(spark, args.output, spark.read.load(args.requests, "parquet", REQUESTS))
+    reviews = _review_files(args).load(spark, args.output, label_type="string")
+    print(service.offer(_source(spark, args), reviews).outcome)
 
 
 @_job("stream-score", STREAM | SAVED_BUNDLE)
@@ -224,7 +234,7 @@ def _source(spark: SparkSession, args: Namespace) -> BundleSource:
 
 
 def _review_files(args: Namespace) -> ReviewFiles:
-    return ReviewFiles(args.input, args.format, args.csv_has_ids, not args.single_line)
+    return ReviewFiles(args.input, args.format, args.csv_has_ids)
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -290,7 +300,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tonemill").setLevel(logging.INFO)
     try:
         args = _parse(sys.argv[1:] if arguments is None else arguments)
-        builder = SparkSession.builder.appName(f"tonemill {args.job}").config(map=_SESSION)
+        builder = SparkSession.builder.appName(f"tonemill {args.job}")
         with builder.getOrCreate() as spark:
             JOBS[args.job].run(spark, args)
     except TonemillError as error:

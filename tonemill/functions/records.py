@@ -6,7 +6,8 @@ record is set apart and not mistaken for a review.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,14 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack, however long the field is.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
+_MEMBERS = ("label", "title", "review")
+
+# Everything up to the next number that is a value and not inside a string, and that number.
+_NEXT_JSON_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
+)
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,18 +41,25 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def csv_review(record: Column) -> Column:
-    """The label, title and review of a record of exactly three CSV fields; otherwise null."""
-    fields = {
-        "label": rf"\A({_CSV_FIELD})",
-        "title": rf"\A{_CSV_FIELD},({_CSV_FIELD})",
-        "review": rf"(?s)\A{_CSV_FIELD},{_CSV_FIELD},(.*)",
-    }
+def csv_fields(record: Column, names: Sequence[str]) -> Column:
+    """A struct of the texts in a record that has exactly the named CSV fields; otherwise null."""
+    patterns = [rf"\A(?:{_CSV_FIELD},){{{place}}}({_CSV_FIELD})" for place in range(len(names))]
     texts = [
         _using(F.regexp_extract(record, pattern, 1), _unquoted).alias(name)
-        for name, pattern in fields.items()
+        for name, pattern in zip(names, patterns)
     ]
-    return F.when(record.rlike(rf"\A{_CSV_FIELD},{_CSV_FIELD},{_CSV_FIELD}\z"), F.struct(*texts))
+    return F.when(record.rlike(rf"{patterns[-1]}\z"), F.struct(*texts))
+
+
+def csv_review(record: Column) -> Column:
+    """The label, title and review of a record of exactly three CSV fields; otherwise null."""
+    return csv_fields(record, _MEMBERS)
+
+
+def csv_separators(text: Column) -> Column:
+    """The number of commas between the fields of a well-formed CSV record; otherwise null."""
+    commas = F.length(F.regexp_replace(text, r'"[^"]*+"|[^",]++', ""))
+    return F.when(text.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"), commas)
 
 
 def json_object(text: Column, members: str) -> Column:
@@ -67,14 +83,28 @@ def json_object(text: Column, members: str) -> Column:
 
 
 def json_review(line: Column) -> Column:
-    """The label, title and review of a JSON object; values other than strings come as JSON text."""
+    """The label, title and review of a JSON object; values other than strings come as JSON text.
+
+    Spark would pass numbers through a double. To keep them as written, each is wrapped in a string
+    between two marks that carry the line's own hash, and unwrapped after parsing.
+    """
+    mark = F.xxhash64(line).cast("string")
+    opening, closing, quote = F.concat(F.lit("<"), mark), F.concat(mark, F.lit(">")), F.lit('"')
+    wrapper = F.concat(F.lit("$1"), quote, opening, F.lit(" $2 "), closing, quote)
+    opening, closing = F.concat(opening, F.lit(" ")), F.concat(F.lit(" "), closing)
+
+    def unwrapped(text: Column) -> Column:
+        marks = (F.concat(quote, opening), F.concat(closing, quote), opening, closing)
+        return F.when(text.contains(opening), reduce(F.replace, marks, text)).otherwise(text)
+
+    def restored(fields: Column) -> Column:
+        texts = (unwrapped(fields[name]).alias(name) for name in _MEMBERS)
+        return F.when(fields.isNotNull(), F.struct(*texts))
 
-    def with_sign(fields: Column) -> Column:
-        """Spark reads the number -0 as 0, which would pass for a label."""
-        lost_sign = (fields["label"] == "0") & line.rlike(r'"label"\s*:\s*-0')
-        return fields.withField("label", F.when(lost_sign, "-0").otherwise(fields["label"]))
+    def parsed(wrapped: Column) -> Column:
+        return _using(json_object(wrapped, "label string, title string, review string"), restored)
 
-    return _using(json_object(line, "label string, title string, review string"), with_sign)
+    return _using(F.regexp_replace(line, _NEXT_JSON_NUMBER, wrapper), parsed)
 
 
 def label_number(text: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tonemill.functions.arrow import map_batches
 
@@ -12,6 +13,8 @@ from tonemill.functions.arrow import map_batches
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """Keep one row per key, in a batch or a stream. A stream remembers its keys without expiry.
 
+    A row without a key stops the job, since there is no telling what it is a copy of.
+
     In a batch Spark thins out copies before it shuffles them. On a stream it does not, so that is
     done here: otherwise one request sent over and over would swamp the task that owns its key.
     """
@@ -20,6 +23,8 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
         _, firsts = np.unique(batch[key].to_numpy(False), return_index=True)
         return batch.take(firsts)
 
+    missing = F.raise_error(f"a row of the input lacks the column {key}")
+    rows = rows.withColumn(key, F.coalesce(key, missing))
     if rows.isStreaming:
         rows = map_batches(rows, thin_out, rows.schema)
     return rows.dropDuplicates([key])

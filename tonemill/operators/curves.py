@@ -7,21 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.bundle import AnyBundle
+from tonemill.bundle import Bundle
 from tonemill.functions.decisions import margin, sigmoid
 from tonemill.operators.reshaping import stacked, totals_from_top
 from tonemill.operators.scoring import PROBABILISTIC_MODELS, with_scores, with_true_class
-from tonemill.runtime import checkpointed, small_frame
+from tonemill.runtime import materialised, small_frame
 from tonemill.settings import MODELS, NO_CLASS
 
 
-def margins(reviews: DataFrame, bundle: AnyBundle, models: Sequence[str] = MODELS) -> DataFrame:
+def margins(reviews: DataFrame, bundle: Bundle, models: Sequence[str] = MODELS) -> DataFrame:
     """One row per review and model, with margin: its score for class 1 minus that for class 0."""
     by_model = {model: margin(F.col("scores")[model]) for model in models}
     return stacked(with_scores(reviews, bundle), by_model, "model", "margin")
 
 
-def ranking_quality(reviews: DataFrame, bundle: AnyBundle) -> DataFrame:
+def ranking_quality(reviews: DataFrame, bundle: Bundle) -> DataFrame:
     """Per model, the exact area under the ROC curve and average precision; class 1 is positive.
 
     Margins are compared at nine decimals. Both figures are null if a class has no review.
@@ -52,7 +52,7 @@ def ranking_quality(reviews: DataFrame, bundle: AnyBundle) -> DataFrame:
     )
 
 
-def threshold_curve(reviews: DataFrame, bundle: AnyBundle, cuts_per_unit: int = 100) -> DataFrame:
+def threshold_curve(reviews: DataFrame, bundle: Bundle, cuts_per_unit: int = 100) -> DataFrame:
     """Per model and cut that occurs: the errors if margins from that cut up count as positive.
 
     best marks each model's cut with the highest F1; ties go to the lower cut.
@@ -75,7 +75,7 @@ def threshold_curve(reviews: DataFrame, bundle: AnyBundle, cuts_per_unit: int =
     return marked.withColumn("best", F.col("cut") == F.col("best"))
 
 
-def calibration(reviews: DataFrame, bundle: AnyBundle, n_bins: int = 10) -> DataFrame:
+def calibration(reviews: DataFrame, bundle: Bundle, n_bins: int = 10) -> DataFrame:
     """Per model and bin of predicted probability: its mean, the true share and the Brier score."""
     rows = _labelled_margins(reviews, bundle, PROBABILISTIC_MODELS)
     predicted, actual = sigmoid(F.col("margin")), F.col("label_idx")
@@ -88,13 +88,13 @@ def calibration(reviews: DataFrame, bundle: AnyBundle, n_bins: int = 10) -> Data
     )
 
 
-def _labelled_margins(reviews: DataFrame, bundle: AnyBundle, models: Sequence[str]) -> DataFrame:
+def _labelled_margins(reviews: DataFrame, bundle: Bundle, models: Sequence[str]) -> DataFrame:
     known = with_true_class(reviews, bundle.labels).where(F.col("label_idx") != NO_CLASS)
     return margins(known, bundle, models)
 
 
 def _counts_from_top(
-    reviews: DataFrame, bundle: AnyBundle, step: Column, block_size: int
+    reviews: DataFrame, bundle: Bundle, step: Column, block_size: int
 ) -> DataFrame:
     """Per model and step of the margin: the positives and negatives at it, above it and in all."""
     counts = (
@@ -106,4 +106,4 @@ def _counts_from_top(
         )
     )
     sides = ["positives", "negatives"]
-    return totals_from_top(checkpointed(counts), "model", "step", sides, block_size)
+    return totals_from_top(materialised(counts, "steps"), "model", "step", sides, block_size)

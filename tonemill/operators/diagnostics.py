@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.bundle import AnyBundle
+from tonemill.bundle import Bundle
 from tonemill.functions.decisions import label_of, margin, support
 from tonemill.functions.tokens import tokens
 from tonemill.operators.metrics import outcomes, rows_right, share_or_zero, vote_counts
@@ -32,7 +32,7 @@ def vote_patterns(predictions: DataFrame) -> DataFrame:
     )
 
 
-def accuracy_by_month_and_length(reviews: DataFrame, bundle: AnyBundle) -> DataFrame:
+def accuracy_by_month_and_length(reviews: DataFrame, bundle: Bundle) -> DataFrame:
     """Each model's accuracy by month of posting and band of length, with subtotals named 'all'."""
     month = F.coalesce(F.date_format(F.col("posted_at").cast("date"), "yyyy-MM"), F.lit("unknown"))
     bands = (F.when(F.col("n_tokens") >= least, band) for band, least in LENGTH_BANDS.items())
@@ -69,7 +69,7 @@ def worst_errors(predictions: DataFrame, per_class: int = 100) -> DataFrame:
     )
 
 
-def compare_bundles(reviews: DataFrame, bundles: Mapping[str, AnyBundle]) -> DataFrame:
+def compare_bundles(reviews: DataFrame, bundles: Mapping[str, Bundle]) -> DataFrame:
     """Per model, count the reviews by which of two bundles is right, with McNemar's statistic.
 
     Predictions are compared as labels, because each bundle numbers its classes in its own way.

@@ -15,7 +15,7 @@ from tonemill.functions.vectors import feature_vector, vector_entries
 from tonemill.operators.reshaping import stacked, top_per_group
 from tonemill.operators.scoring import with_true_class
 from tonemill.operators.vocabulary import term_rows
-from tonemill.runtime import checkpointed
+from tonemill.runtime import materialised
 from tonemill.settings import NO_CLASS
 
 
@@ -56,9 +56,8 @@ def audit_top_weights(reviews: DataFrame, bundle: Bundle, k: int = 25) -> DataFr
         .where(F.col("weight") != 0)
         .withColumn("favours", (F.col("weight") > 0).cast("int"))
     )
-    strongest = checkpointed(
-        top_per_group(weights, ["model", "favours"], [F.abs("weight").desc(), "feature"], k)
-    )
+    ranked = top_per_group(weights, ["model", "favours"], [F.abs("weight").desc(), "feature"], k)
+    strongest = materialised(ranked, "strongest")
     known = with_true_class(reviews, bundle.labels).where(F.col("label_idx") != NO_CLASS)
     audited = F.broadcast(strongest.select("field", "term").distinct())
     usage = (

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tonemill.bundle import FeatureSpace
 from tonemill.functions.vectors import feature_vector
 from tonemill.operators.vocabulary import term_rows
-from tonemill.settings import FIELDS, MAX_BROADCAST_FEATURES, TextRules
+from tonemill.settings import FIELDS, TextRules
+
+# So many of the commonest terms are broadcast in a join; all others are found by a shuffle.
+HEAD_TERMS = 200_000
 
 
 def with_feature_numbers(vocabulary: DataFrame) -> DataFrame:
@@ -23,25 +26,41 @@ def weighted_terms(
     vocabulary: DataFrame,
     rules: TextRules,
     vocab_size: int | None = None,
-    max_broadcast: int = MAX_BROADCAST_FEATURES,
+    max_broadcast: int = HEAD_TERMS,
+) -> DataFrame:
+    """Each review's known terms with the vocabulary's columns, tf, and tfidf, tf times idf."""
+    rows = looked_up(term_rows(reviews, rules), vocabulary, vocab_size, max_broadcast)
+    return rows.where(F.col("idx").isNotNull())
+
+
+def looked_up(
+    terms: DataFrame,
+    vocabulary: DataFrame,
+    vocab_size: int | None = None,
+    max_broadcast: int = HEAD_TERMS,
 ) -> DataFrame:
-    """Each review's known terms with the vocabulary's columns, tf, and tfidf, tf times idf.
+    """Add to term rows the vocabulary's columns and tfidf, all null for an unknown term.
 
     ``vocab_size`` bounds the terms per field, and is looked up if it is not given. The commonest
-    terms, up to ``max_broadcast``, are broadcast. That keeps the hot keys out of the shuffle that
-    joins the rarer terms of a larger vocabulary.
+    terms, up to ``max_broadcast``, are broadcast. Their rows are salted, so that they are no hot
+    keys in the shuffle that joins the rarer terms of a larger vocabulary.
     """
-    keys = ["field", "term"]
+    keys, head_size = ["field", "term"], max_broadcast // len(FIELDS)
     if vocab_size is None:
         vocab_size = vocabulary.agg(F.max("idx") + 1).first()[0] or 0
-    head_size = max_broadcast // len(FIELDS)
-    head = F.broadcast(vocabulary.where(F.col("idx") < head_size))
-    rows = term_rows(reviews, rules)
-    known = rows.join(head, keys)
+    entry, is_common = F.struct(*vocabulary.drop(*keys).columns), F.col("idx") < head_size
+    head = vocabulary.where(is_common).select(*keys, entry.alias("entry"))
+    rows = terms.join(F.broadcast(head), keys, "left")
     if vocab_size > head_size:
-        tail = vocabulary.where(F.col("idx") >= head_size).hint("merge")
-        known = known.unionByName(rows.join(head, keys, "left_anti").join(tail, keys))
-    return known.withColumn("tfidf", F.col("tf") * F.col("idf"))
+        tail = vocabulary.where(~is_common).select(*keys, entry.alias("rare"))
+        unsalted, is_wanted = F.xxhash64(*keys), F.isnull("entry") & F.isnotnull("term")
+        salt = F.when(is_wanted, unsalted).otherwise(F.xxhash64(*terms.columns))
+        rows = rows.withColumn("salt", salt).join(
+            tail.withColumn("salt", unsalted).hint("merge"), [*keys, "salt"], "left"
+        )
+        rows = rows.withColumn("entry", F.coalesce("entry", "rare"))
+    found = rows.select(*keys, *terms.drop(*keys).columns, "entry.*")
+    return found.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
 def with_feature_lists(reviews: DataFrame, space: FeatureSpace) -> DataFrame:

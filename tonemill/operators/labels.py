@@ -4,31 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.settings import NO_CLASS
 
+def fit_label_index(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per label, as text: label_idx, from 0 by descending n_rows and then by label, and n_rows.
 
-def count_labels(
-    reviews: DataFrame, by: Sequence[str] = (), more: Sequence[Column] = ()
-) -> DataFrame:
-    """Per label, as text: n_rows and label_idx, from 0 by descending n_rows, ties by label.
-
-    Reviews without label make a row with label_idx -1. Each group of ``by`` is numbered apart,
-    and ``more`` adds aggregates to the same pass.
+    Each group of ``by`` is numbered apart.
     """
-    label = F.col("label")
-    counts = reviews.groupBy(*by, label.cast("string").alias("label")).agg(
-        F.count("*").alias("n_rows"), *more
-    )
-    order = Window.partitionBy(*by).orderBy(label.isNull(), F.desc("n_rows"), label)
-    place = F.row_number().over(order) - 1
-    return counts.withColumn("label_idx", F.when(label.isNull(), NO_CLASS).otherwise(place))
-
-
-def fit_label_index(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The label order: label, label_idx and n_rows. The commonest label has index 0."""
-    return count_labels(reviews.dropna(subset="label"), by).select(
-        *by, "label", "label_idx", "n_rows"
-    )
+    label = F.col("label").cast("string").alias("label")
+    counts = reviews.dropna(subset="label").groupBy(*by, label).agg(F.count("*").alias("n_rows"))
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("n_rows"), "label")) - 1
+    return counts.select(*by, "label", place.alias("label_idx"), "n_rows")

@@ -21,10 +21,11 @@ from tonemill.errors import UsageError
 from tonemill.operators.training_set import TrainingSet
 from tonemill.runtime import in_parallel
 
-# Every iteration sends one gradient per task, so a task should have many rows to show for it.
-# The trials of a search fill the cores together, so each of them can do with fewer tasks still.
-_ROWS_PER_TASK = 50_000
-_ROWS_PER_TRIAL_TASK = 200_000
+# Stored vectors per task. Every iteration sends one gradient per task, so a task should have some
+# rows to show for it; the trials of a search fill the cores together, and can do with fewer tasks.
+_LEAST_TASK_BYTES = 1 << 20
+_LEAST_TRIAL_TASK_BYTES = 8 << 20
+_MOST_TASK_BYTES = 64 << 20
 # Gradients are summed in a tree in which no node takes more than about this many.
 _GRADIENT_FAN_IN = 32
 
@@ -40,7 +41,6 @@ class LogisticRegression:
     reg: float = 0.01
     l1_ratio: float = 0.0
     max_iterations: int = 100
-    tolerance: float = 1e-4
     always_multinomial: bool = False
     only_labels: tuple[str, ...] | None = None
     start: LinearModel | None = field(default=None, repr=False)
@@ -58,7 +58,6 @@ class LogisticRegression:
             regParam=self.reg,
             elasticNetParam=self.l1_ratio,
             maxIter=self.max_iterations,
-            tol=self.tolerance,
             family="multinomial" if self.always_multinomial else "auto",
         )
         if self.start is not None:
@@ -74,7 +73,6 @@ class LinearSvm:
 
     reg: float = 0.1
     max_iterations: int = 100
-    tolerance: float = 1e-4
 
     def fit(self, data: TrainingSet, folds: Sequence[int] | None = None) -> LinearModel:
         """Fit on the given folds, by default on all, with the classes found in them."""
@@ -84,9 +82,7 @@ class LinearSvm:
             return _always(classes[0], data)
 
         def against_rest(class_idx: int) -> np.ndarray:
-            estimator = ml.LinearSVC(
-                regParam=self.reg, maxIter=self.max_iterations, tol=self.tolerance
-            )
+            estimator = ml.LinearSVC(regParam=self.reg, maxIter=self.max_iterations)
             machine = _fit(estimator, data, folds, classes, F.col("label_idx") == class_idx)
             return np.append(machine.intercept, machine.coefficients.toArray())
 
@@ -106,10 +102,13 @@ def _fit(
     classes: Sequence[int],
     target: Column,
 ) -> ml.ClassificationModel:
-    rows_per_task = _ROWS_PER_TRIAL_TASK if len(folds) < len(data.all_folds) else _ROWS_PER_TASK
-    n_tasks = math.ceil(data.corpus.n_rows[np.ix_(folds, classes)].sum() / rows_per_task)
+    least = _LEAST_TRIAL_TASK_BYTES if len(folds) < len(data.all_folds) else _LEAST_TASK_BYTES
+    n_bytes, n_cores = data.stored_bytes(folds), data.spark.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_bytes / _MOST_TASK_BYTES), min(n_cores, math.ceil(n_bytes / least)))
     depth = max(2, math.ceil(math.log(n_tasks, _GRADIENT_FAN_IN)))
-    rows = _examples(data, folds, classes, target).coalesce(n_tasks)
+    rows = _examples(data, folds, classes, target)
+    has_too_few = n_tasks > 1 and rows.rdd.getNumPartitions() < n_tasks
+    rows = rows.repartition(n_tasks) if has_too_few else rows.coalesce(n_tasks)
     with data.fit_slots:
         return estimator.setAggregationDepth(depth).fit(rows)
 

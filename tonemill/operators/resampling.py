@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.bundle import AnyBundle
+from tonemill.bundle import Bundle
 from tonemill.functions.arrow import arrow_column
 from tonemill.functions.sampling import is_sampled
 from tonemill.operators.metrics import outcomes, vote_counts, weighted_metrics
@@ -16,7 +16,7 @@ from tonemill.settings import SEED
 
 
 def sampled_accuracy(
-    reviews: DataFrame, bundle: AnyBundle, share: float = 0.1, seed: int = SEED
+    reviews: DataFrame, bundle: Bundle, share: float = 0.1, seed: int = SEED
 ) -> DataFrame:
     """Each model's accuracy on one repeatable sample. Only the sampled reviews are scored."""
     predictions = predict_labelled(reviews.where(is_sampled("review_id", share, seed)), bundle)
@@ -42,7 +42,10 @@ def bootstrap_f1(
     makes the cost of resampling independent of the number of reviews.
     """
     combination_seed = F.xxhash64(F.lit(seed), "label_idx", *PREDICTION_COLUMNS.values())
-    drawn = vote_counts(predictions).withColumn(
+    counts = vote_counts(predictions)
+    # A combination of no reviews, so that every model has a row even without any.
+    blank = predictions.sparkSession.range(1).select(*[F.lit(0)] * len(counts.columns))
+    drawn = counts.union(blank).withColumn(
         "draws", _poisson_draws(F.col("n_rows"), combination_seed, n_resamples)
     )
     # Resample 0 is the data itself.

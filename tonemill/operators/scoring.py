@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.bundle import AnyBundle, WideBundle
-from tonemill.errors import TooLargeError
+from tonemill.bundle import Bundle
 from tonemill.functions import decisions
 from tonemill.functions.vectors import class_scores, feature_vector
 from tonemill.operators.cleaning import require_columns
 from tonemill.operators.copies import drop_copies
-from tonemill.operators.features import weighted_terms, with_feature_numbers
+from tonemill.operators.features import HEAD_TERMS, looked_up
 from tonemill.operators.reshaping import stacked
-from tonemill.runtime import checkpointed
-from tonemill.settings import ENSEMBLE, FIELDS, MODELS
+from tonemill.operators.vocabulary import term_rows
+from tonemill.settings import ENSEMBLE, FIELDS, MODELS, TextRules
 
 # The column that holds the predicted class index of each model and of their vote.
 PREDICTION_COLUMNS = {**{model: f"{model}_i" for model in MODELS}, ENSEMBLE: "ensemble_pred"}
@@ -29,16 +28,14 @@ PROBABILISTIC_MODELS = ("nb", "lr")
 _LEAST_PROBABILITY = 1e-12
 
 
-def with_scores(reviews: DataFrame, bundle: AnyBundle) -> DataFrame:
+def with_scores(reviews: DataFrame, bundle: Bundle) -> DataFrame:
     """Add scores, a struct of each model's scores by class index. Null text counts as empty."""
     require_columns(reviews, FIELDS)
-    if isinstance(bundle, WideBundle):
-        return _with_joined_scores(reviews, bundle)
     return reviews.withColumn("scores", class_scores(feature_vector(bundle.space), bundle.models))
 
 
 def with_predictions(
-    reviews: DataFrame, bundle: AnyBundle, tie_order: Sequence[int] | None = None
+    reviews: DataFrame, bundle: Bundle, tie_order: Sequence[int] | None = None
 ) -> DataFrame:
     """Add scores, each model's best class, these classes as votes, and ensemble_pred."""
     best = {
@@ -59,20 +56,21 @@ def with_true_class(reviews: DataFrame, labels: Sequence[str]) -> DataFrame:
     return labelled.withColumn("label_idx", decisions.class_of(F.col("label"), labels))
 
 
-def predict_labelled(reviews: DataFrame, bundle: AnyBundle) -> DataFrame:
+def predict_labelled(reviews: DataFrame, bundle: Bundle) -> DataFrame:
     """``with_predictions`` beside each review's true class."""
     return with_predictions(with_true_class(reviews, bundle.labels), bundle)
 
 
-def model_scores(reviews: DataFrame, bundle: AnyBundle) -> DataFrame:
+def model_scores(reviews: DataFrame, bundle: Bundle) -> DataFrame:
     """One row per review and model, with its scores by class index as model_scores."""
     by_model = {model: F.col("scores")[model] for model in bundle.model_names}
     return stacked(with_scores(reviews, bundle), by_model, "model", "model_scores")
 
 
-def score_rows(reviews: DataFrame, bundle: AnyBundle) -> DataFrame:
-    """One row per review, model and class_idx, with score and, where it has one, probability."""
-    rows = model_scores(reviews, bundle)
+def score_rows(scored: DataFrame) -> DataFrame:
+    """Rows with scores, once per model and class_idx, with score and any probability."""
+    by_model = {model: F.col("scores")[model] for model in scored.schema["scores"].dataType.names}
+    rows = stacked(scored, by_model, "model", "model_scores")
     share = decisions.probability(F.col("score"), F.col("model_scores"))
     reported = F.when(F.col("probability") < _LEAST_PROBABILITY, 0.0)
     return (
@@ -94,7 +92,7 @@ def tally_votes(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def with_confident_votes(reviews: DataFrame, bundle: AnyBundle, min_lead: float) -> DataFrame:
+def with_confident_votes(reviews: DataFrame, bundle: Bundle, min_lead: float) -> DataFrame:
     """Add votes, leaving out each model whose best class leads by less than ``min_lead``."""
     votes = [decisions.confident_class(F.col("scores")[m], min_lead) for m in bundle.model_names]
     return with_scores(reviews, bundle).withColumn("votes", F.array_compact(F.array(*votes)))
@@ -110,28 +108,30 @@ def once_per_request(rows: DataFrame) -> DataFrame:
     return drop_copies(rows, "request_id")
 
 
-def answer_requests(requests: DataFrame, bundle: AnyBundle) -> DataFrame:
-    """Add status, the predictions, label, sentiment and support to requests, batch or stream.
+def answer_requests(
+    requests: DataFrame, bundle: Bundle, tie_order: Sequence[int] | None = None
+) -> DataFrame:
+    """Add status, scores, the predictions, label, sentiment and support, in a batch or stream.
 
     A request that lacks a field is 'rejected' and has nulls for an answer.
     """
     label = decisions.label_of("ensemble_pred", bundle.labels)
     predicted = [PREDICTION_COLUMNS[model] for model in (*bundle.model_names, ENSEMBLE)]
     answer = {
-        **{name: F.col(name) for name in predicted},
+        **{name: F.col(name) for name in ("scores", *predicted)},
         "label": label,
         "sentiment": decisions.sentiment(label),
         "support": decisions.support(F.col("votes"), F.col("ensemble_pred")),
     }
     return (
-        with_predictions(requests, bundle)
+        with_predictions(requests, bundle, tie_order)
         .withColumn("status", F.when(is_complete(), SCORED).otherwise(REJECTED))
         .withColumns({name: F.when(is_complete(), value) for name, value in answer.items()})
-        .drop("scores", "votes")
+        .drop("votes")
     )
 
 
-def result_records(requests: DataFrame, bundle: AnyBundle) -> DataFrame:
+def result_records(requests: DataFrame, bundle: Bundle) -> DataFrame:
     """The complete requests with label and index per model and vote, and the sentiment."""
     verdicts = [
         F.struct(
@@ -143,36 +143,22 @@ def result_records(requests: DataFrame, bundle: AnyBundle) -> DataFrame:
     return answers.select(*requests.columns, *verdicts, "sentiment")
 
 
-def _with_joined_scores(reviews: DataFrame, bundle: WideBundle) -> DataFrame:
-    """Score by joining each review's terms to their weights, for bundles of any width."""
-    if reviews.isStreaming:
-        raise TooLargeError("a bundle that is too wide to broadcast can only score in batch jobs")
-    cells = {
-        (model, idx): f"{model}_{idx}"
-        for model in bundle.model_names
-        for idx in range(len(bundle.labels))
-    }
-    weights = (
-        bundle.models.select(
-            F.concat_ws("_", "model", "class_idx").alias("cell"),
-            F.posexplode("weights").alias("feature", "weight"),
-        )
-        .groupBy("feature")
-        .pivot("cell", list(cells.values()))
-        .sum("weight")
-    )
-    vocabulary = checkpointed(with_feature_numbers(bundle.terms).join(weights, "feature"))
-    rows = checkpointed(reviews.withColumn("row_key", F.monotonically_increasing_id()))
-    texts = rows.select("row_key", *FIELDS)
-    sums = (
-        weighted_terms(texts, vocabulary, bundle.rules, max_broadcast=bundle.max_broadcast)
-        .groupBy("row_key")
-        .agg(*(F.sum(F.col("tfidf") * F.col(cell)).alias(cell) for cell in cells.values()))
-    )
+def joined_scores(
+    reviews: DataFrame,
+    weights: DataFrame,
+    intercepts: Mapping[str, Sequence[float]],
+    rules: TextRules,
+    max_broadcast: int = HEAD_TERMS,
+) -> DataFrame:
+    """review_id and scores, from weights that stay in a table because no executor could hold them.
+
+    ``weights`` is as ``BundleSource.weights_by_term`` gives it. The text is read once.
+    """
+    terms = term_rows(reviews.select("review_id", *FIELDS), rules, keep_empty=True)
 
     def scores_of(model: str) -> Column:
-        intercepts = enumerate(bundle.intercepts[model])
-        return F.array(*(F.coalesce(cells[model, idx], F.lit(0.0)) + b for idx, b in intercepts))
+        sums = (F.sum(F.col("tfidf") * F.col(model)[idx]) for idx in range(len(intercepts[model])))
+        return F.array(*(F.coalesce(s, F.lit(0.0)) + b for s, b in zip(sums, intercepts[model])))
 
-    scores = F.struct(*(scores_of(model).alias(model) for model in bundle.model_names))
-    return rows.join(sums, "row_key", "left").select(*reviews.columns, scores.alias("scores"))
+    scores = F.struct(*(scores_of(model).alias(model) for model in intercepts)).alias("scores")
+    return looked_up(terms, weights, max_broadcast=max_broadcast).groupBy("review_id").agg(scores)

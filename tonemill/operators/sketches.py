@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonemill.bundle import AnyBundle
+from tonemill.bundle import Bundle
 from tonemill.functions.arrow import map_batches
 from tonemill.functions.decisions import margin
 from tonemill.functions.periods import month_start
@@ -86,7 +86,7 @@ def commonest_terms(
 
 
 def daily_margin_quantiles(
-    requests: DataFrame, bundle: AnyBundle, percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99)
+    requests: DataFrame, bundle: Bundle, percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Per model, day of arrival and percentile: the margin of the complete requests."""
     by_model = [margin(F.col("scores")[model]).alias(model) for model in bundle.model_names]

@@ -16,7 +16,7 @@ from tonemill.operators.metrics import share_or_zero
 from tonemill.operators.reshaping import stacked, top_per_group
 from tonemill.operators.training_set import index_corpus
 from tonemill.operators.vocabulary import count_terms, select_vocabulary, with_idf
-from tonemill.runtime import checkpointed
+from tonemill.runtime import materialised
 from tonemill.settings import FIELDS, FeatureSettings
 
 
@@ -92,7 +92,7 @@ def coverage_by_month(reviews: DataFrame, spaces: Mapping[str, FeatureSpace]) ->
 def vocabulary_drift(reviews: DataFrame, saved: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Compare saved terms with a vocabulary fitted on the reviews: 'kept', 'added' or 'dropped'."""
     keys = ["field", "term"]
-    counts = checkpointed(count_terms(reviews, settings.rules))
+    counts = materialised(count_terms(reviews, settings.rules), "counts")
     fitted = with_idf(select_vocabulary(counts, settings), reviews.agg(F.count("*")).scalar())
     old, new = (
         terms.select(*keys, F.col("idx").alias(f"{age}_idx"), F.col("idf").alias(f"{age}_idf"))

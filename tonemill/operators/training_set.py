@@ -1,11 +1,12 @@
 """Preparing reviews for fitting: classes, folds, the feature space and per-class term counts.
 
 One pass over the text yields the vocabularies, the idf and everything naive Bayes needs for all
-folds. The iterative models take a second pass, whose vectors are checkpointed and shared.
+folds. The iterative models take a second pass, whose vectors are stored by fold and shared.
 """
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -17,18 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.bundle import FeatureSpace
-from tonemill.errors import TooLargeError, UsageError
+from tonemill.errors import UsageError
 from tonemill.functions.decisions import class_of
 from tonemill.functions.vectors import feature_vector, vector_entries
-from tonemill.operators.labels import count_labels
 from tonemill.operators.vocabulary import count_terms, select_vocabulary, with_idf
-from tonemill.runtime import checkpointed, collect_at_most, union_all
-from tonemill.settings import MAX_BROADCAST_BYTES, MAX_CLASSES, NO_CLASS, FeatureSettings
+from tonemill.runtime import collect_at_most, require_room, scratch_folder, stored, union_all
+from tonemill.settings import FIELDS, MAX_BROADCAST_BYTES, NO_CLASS, FeatureSettings
+from tonemill.sources.files import SharedPath
 
 # Each running fit caches its own copy of the rows. Small fits run side by side to fill the cores;
 # a fit that fills the cluster's memory by itself runs alone.
 _MAX_CONCURRENT_FITS = 16
 _CACHED_ROWS_PER_CORE = 500_000
+_BYTES_PER_LABEL = 1024
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,13 +38,14 @@ class Corpus:
     """Reviews with the columns label_idx and fold, and how many there are by fold and class.
 
     Models are fitted on the reviews that have both a class and a fold. The others only count
-    towards vocabularies and idf.
+    towards vocabularies and idf. ``checksum`` ignores row order and file layout.
     """
 
     reviews: DataFrame
     labels: tuple[str, ...]
     n_reviews: int
     n_rows: np.ndarray
+    checksum: int = 0
 
     def labelled(self) -> DataFrame:
         return self.reviews.where((F.col("label_idx") != NO_CLASS) & F.col("fold").isNotNull())
@@ -53,17 +56,22 @@ def index_corpus(
     fold: Column | None = None,
     n_folds: int = 1,
     labels: Sequence[str] | None = None,
+    checksum_of: Sequence[str] = (),
 ) -> Corpus:
     """Number the classes, by frequency unless ``labels`` gives their order, and count the folds.
 
-    ``fold`` runs from 0 to ``n_folds`` - 1, and is null for reviews that no model may see.
+    ``fold`` runs from 0 to ``n_folds`` - 1, and is null for reviews that no model may see. The
+    same scan sums the hashes of the columns ``checksum_of``.
     """
     dealt = reviews.withColumn("fold", F.lit(0) if fold is None else fold)
     by_fold = F.array(*(F.count_if(F.col("fold") == each) for each in range(n_folds)))
     is_class = F.col("label").cast("string").isin(*labels) if labels else F.lit(True)
-    classes = dealt.withColumn("label", F.when(is_class, F.col("label")))
-    counted = count_labels(classes, more=[by_fold.alias("by_fold")])
-    census = collect_at_most(counted, MAX_CLASSES, "distinct labels").sort_by("label_idx")
+    row_hash = F.xxhash64(F.lit(0), *checksum_of).cast("decimal(20,0)")
+    counted = dealt.groupBy(F.when(is_class, F.col("label").cast("string")).alias("label")).agg(
+        F.count("*").alias("n_rows"), by_fold.alias("by_fold"), F.sum(row_hash).alias("checksum")
+    )
+    census = collect_at_most(counted, MAX_BROADCAST_BYTES // _BYTES_PER_LABEL, "distinct labels")
+    census = census.sort_by([("n_rows", "descending"), ("label", "ascending")])
     found = dict(zip(census["label"].to_pylist(), census["by_fold"].to_pylist()))
     order = tuple(labels or (label for label in found if label is not None))
     n_rows = np.array([found.get(label, [0] * n_folds) for label in order], np.int64)
@@ -72,6 +80,7 @@ def index_corpus(
         order,
         sum(census["n_rows"].to_pylist()),
         n_rows.reshape(len(order), n_folds).T,
+        sum(map(int, census["checksum"].to_pylist())),
     )
 
 
@@ -87,6 +96,7 @@ class TrainingSet:
         self.fit_slots = threading.Semaphore(self._concurrent_fits())
         self._mass = mass
         self._stored_vectors: DataFrame | None = None
+        self._folder = ""
         self._lock = threading.Lock()
 
     def classes_in(self, folds: Sequence[int]) -> list[int]:
@@ -104,12 +114,26 @@ class TrainingSet:
         return self.corpus.labelled().select("label_idx", "fold", features)
 
     def stored_vectors(self) -> DataFrame:
-        """``vectors``, checkpointed for many passes."""
+        """``vectors``, written once as a table by fold, so that a fit reads only its own folds."""
         with self._lock:
             if self._stored_vectors is None:
-                self._stored_vectors = checkpointed(self.vectors())
+                self._folder = scratch_folder(self.spark, "vectors")
+                self._stored_vectors = stored(self.vectors(), f"{self._folder}/rows", ["fold"])
             return self._stored_vectors
 
+    def stored_bytes(self, folds: Sequence[int]) -> int:
+        """The size of the stored vectors of some folds."""
+        self.stored_vectors()
+        paths = (SharedPath(self.spark, f"{self._folder}/rows/fold={fold}") for fold in folds)
+        return sum(path.n_bytes() for path in paths if path.exists())
+
+    def close(self) -> None:
+        """Remove the stored vectors now, rather than when the application ends."""
+        with self._lock:
+            if self._stored_vectors is not None:
+                SharedPath(self.spark, self._folder).remove()
+                self._stored_vectors = None
+
     def mass(self) -> np.ndarray:
         """The sum of the feature values by fold, class and feature."""
         with self._lock:
@@ -122,9 +146,7 @@ class TrainingSet:
         return int(np.clip(room // max(self.corpus.n_rows.sum(), 1), 1, _MAX_CONCURRENT_FITS))
 
     def _sum_vectors(self) -> np.ndarray:
-        shape = (*self.corpus.n_rows.shape, self.space.n_features)
-        if np.prod(shape) * np.float64().nbytes > MAX_BROADCAST_BYTES:
-            raise TooLargeError(f"too many folds, classes and features: {shape}")
+        shape = _shape_of_sums(self.corpus, self.space.n_features)
         keys = ["fold", "label_idx", "feature"]
         entries = self.vectors().select("fold", "label_idx", F.inline(vector_entries("features")))
         sums = entries.groupBy(keys).agg(F.sum("value").alias("mass")).toArrow()
@@ -141,8 +163,10 @@ def fit_features(corpus: Corpus, settings: FeatureSettings) -> TrainingSet:
 def fit_feature_variants(corpus: Corpus, variants: Sequence[FeatureSettings]) -> list[TrainingSet]:
     """``fit_features`` for several settings, counting terms only once per set of text rules.
 
-    What is collected has at most ``vocab_size`` rows per field and ranking.
+    What is collected has at most ``vocab_size`` rows per field and ranking; its size is checked.
     """
+    largest = max(variant.vocab_size for variant in variants)
+    _shape_of_sums(corpus, len(FIELDS) * largest)
     label_idx = F.nullif(F.col("label_idx"), F.lit(NO_CLASS))
     cell = F.col("fold") * len(corpus.labels) + label_idx
     counts = {
@@ -150,7 +174,6 @@ def fit_feature_variants(corpus: Corpus, variants: Sequence[FeatureSettings]) ->
         for rules in {variant.rules for variant in variants}
     }
     # A smaller vocabulary is the head of a larger one, so such variants share one ranking.
-    largest = max(variant.vocab_size for variant in variants)
     ranking_of = [FeatureSettings(each.rules, largest, each.min_docs) for each in variants]
     rankings = list(dict.fromkeys(ranking_of))
     ranked = union_all(
@@ -164,6 +187,14 @@ def fit_feature_variants(corpus: Corpus, variants: Sequence[FeatureSettings]) ->
     ]
 
 
+def _shape_of_sums(corpus: Corpus, n_features: int) -> tuple[int, ...]:
+    """Folds, classes and features; fails unless one number for each combination fits in memory."""
+    shape = (*corpus.n_rows.shape, n_features)
+    described = "{} folds of {:,} distinct labels and {:,} features".format(*shape)
+    require_room(math.prod(shape) * np.float64().nbytes, described)
+    return shape
+
+
 def _training_set(corpus: Corpus, settings: FeatureSettings, ranked: pa.Table) -> TrainingSet:
     wanted = (pc.field("idx") < settings.vocab_size) & pc.field("field").isin(settings.fields)
     vocabulary = FeatureSpace.in_feature_order(ranked.filter(wanted))

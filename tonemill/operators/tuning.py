@@ -17,7 +17,7 @@ from tonemill.functions.decisions import best_class, smallest_label_first
 from tonemill.functions.vectors import class_scores_by_fold
 from tonemill.operators.metrics import outcomes, weighted_metrics
 from tonemill.operators.training_set import TrainingSet
-from tonemill.runtime import checkpointed, in_parallel, small_frame
+from tonemill.runtime import collect_at_most, in_parallel, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -93,11 +93,12 @@ def cross_validate(data: TrainingSet, candidates: Sequence[Learner]) -> DataFram
 
 def search(data: TrainingSet, candidates: Sequence[Learner]) -> Search:
     """Cross-validate all candidates and refit the best; the first, if no trial was possible."""
-    trials = checkpointed(cross_validate(data, candidates))
-    best = trials.where("chosen").first()
-    chosen = candidates[best.candidate if best else 0]
+    n_trials = len(candidates) * len(data.all_folds)
+    trials = collect_at_most(cross_validate(data, candidates), n_trials, "trials")
+    best = [trial["candidate"] for trial in trials.to_pylist() if trial["chosen"]]
+    chosen = candidates[best[0] if best else 0]
     log.info("refitting %s", chosen)
-    return Search(trials, chosen.fit(data))
+    return Search(data.spark.createDataFrame(trials), chosen.fit(data))
 
 
 def _varied_settings(candidates: Sequence[Learner]) -> list[Column]:

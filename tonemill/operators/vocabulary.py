@@ -18,10 +18,14 @@ from tonemill.settings import FIELDS, FeatureSettings, TextRules
 _MAX_RANKING_TASKS = 256
 
 
-def term_rows(reviews: DataFrame, rules: TextRules) -> DataFrame:
-    """One row per review, field and distinct term in it, with tf, its number of occurrences."""
+def term_rows(reviews: DataFrame, rules: TextRules, keep_empty: bool = False) -> DataFrame:
+    """One row per review, field and distinct term in it, with tf, its number of occurrences.
+
+    With ``keep_empty``, a field without terms has one row whose term is null.
+    """
     bags = stacked(reviews, {field: term_bag(field, rules) for field in FIELDS}, "field", "bag")
-    return bags.select("*", F.inline("bag")).drop("bag", *FIELDS)
+    entries = F.inline_outer("bag") if keep_empty else F.inline("bag")
+    return bags.select("*", entries).drop("bag", *FIELDS)
 
 
 def partial_counts(

@@ -26,7 +26,7 @@ from tonemill.operators.training_set import (
     index_corpus,
 )
 from tonemill.operators.tuning import fold_metrics
-from tonemill.runtime import checkpointed, collect_at_most, in_parallel, small_frame
+from tonemill.runtime import collect_at_most, materialised, in_parallel, small_frame
 from tonemill.settings import FIELDS, STEMMERS, FeatureSettings
 
 _MAX_MONTHS = 1200
@@ -143,10 +143,11 @@ def _metrics_and_changes(
     rows: DataFrame, predicted: Mapping[str | int, Column], baseline: str | int
 ) -> DataFrame:
     changed = (F.col("pred_idx") != predicted[baseline]).alias("changed")
-    cells = checkpointed(
+    cells = materialised(
         outcomes(rows, predicted, "variant")
         .groupBy("variant", "label_idx", "pred_idx", changed)
-        .agg(F.sum("n_rows").alias("n_rows"))
+        .agg(F.sum("n_rows").alias("n_rows")),
+        "cells",
     )
     n_changed = F.sum(F.when(F.col("changed"), F.col("n_rows")).otherwise(0)).alias("n_changed")
     changes = cells.groupBy("variant").agg(n_changed)
@@ -163,7 +164,7 @@ def _judge_settings(
         f"variant int, {key_schema}, n_features int",
     )
     metrics = compare_variants(test, variants)["variant", "accuracy", "weighted_f1", "n_changed"]
-    return described.join(metrics, "variant").drop("variant")
+    return described.join(metrics, "variant", "left").drop("variant").fillna(0, "n_changed")
 
 
 def _count_space(spaces: Sequence[FeatureSpace]) -> FeatureSpace:

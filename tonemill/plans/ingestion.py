@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill.errors import UsageError
 from tonemill.operators.copies import drop_copies
 from tonemill.operators.records import OK, parse_records
 from tonemill.runtime import stored
-from tonemill.sources.files import SharedPath
+from tonemill.sources.files import STREAM_LOG, SharedPath
 
 REVIEWS = "reviews"
 QUARANTINE = "quarantine"
@@ -56,6 +57,8 @@ class RecordStore:
 
     def add(self, records: DataFrame, record_format: str) -> None:
         """Load the records that are not stored yet. Loading the same ones again adds nothing."""
+        if SharedPath(self.spark, f"{self.path}/{STREAM_LOG}").exists():
+            raise UsageError(f"a stream writes {self.path}; put the records into its inbox instead")
         SharedPath(self.spark, self.path).make_folder()
         new = sort_records(records, record_format, loaded=self.records())
         new.write.parquet(self.path, "append", partitionBy="table")

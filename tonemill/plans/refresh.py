@@ -67,7 +67,7 @@ def answer_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each request's latest answer. outcome tells how it got there: kept, updated or inserted."""
     schema = (
         "request_id bigint, outcome string, bundle string, sentiment string,"
-        " previous_sentiment string"
+        " previous_sentiment string, bundle_id string"
     )
     return KeyedTable(spark, path, schema, ["request_id"])
 
@@ -81,18 +81,19 @@ def store_answers(requests: DataFrame, source: BundleSource, table: KeyedTable)
 def rescore(requests: DataFrame, source: BundleSource, table: KeyedTable) -> None:
     """Merge the answers of a bundle into the table, noting the answers that they replace.
 
-    Requests that this bundle has answered already are left alone, so a rerun changes nothing.
+    Requests that this bundle has answered already are left alone, so a rerun changes nothing. A
+    bundle is known by its content, not its name, so one retrained in place counts as new.
     """
     before = table.read().select(
         "request_id",
-        F.col("bundle").alias("previous_bundle"),
+        F.col("bundle_id").alias("previous_bundle"),
         F.col("sentiment").alias("previous_sentiment"),
     )
     previous_bundle = F.col("previous_bundle")
     changes = (
         _sentiments(requests, source)
         .join(before, "request_id", "left")
-        .where(~previous_bundle.eqNullSafe(source.name))
+        .where(~previous_bundle.eqNullSafe(F.col("bundle_id")))
         .withColumn("outcome", F.when(previous_bundle.isNull(), "inserted").otherwise("updated"))
     )
     table.upsert(changes.drop("previous_bundle"))
@@ -113,6 +114,7 @@ def refresh_logistic_regression(
 
 
 def _sentiments(requests: DataFrame, source: BundleSource) -> DataFrame:
-    scored = answer_requests(requests.where(is_complete()), source.load())
+    bundle = source.load()
+    scored = answer_requests(requests.where(is_complete()), bundle)
     distinct = once_per_request(scored.select("request_id", "sentiment"))
-    return distinct.withColumn("bundle", F.lit(source.name))
+    return distinct.withColumns({"bundle": F.lit(source.name), "bundle_id": F.lit(bundle.digest())})

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill.functions.decisions import smallest_label_first
+from tonemill.functions.records import csv_fields
 from tonemill.operators.scoring import answer_requests, once_per_request
 from tonemill.runtime import small_frame, stored
-from tonemill.settings import FIELDS
+from tonemill.settings import FIELDS, TextRules
+from tonemill.sources.artifacts import ArtifactFolder
 from tonemill.sources.bundles import BundleSource
+from tonemill.sources.csv_files import scan_records
+from tonemill.sources.spark_ml import import_bundle
 from tonemill.sources.tables import REQUESTS
 
 ANSWERS = (
@@ -19,21 +24,57 @@ ANSWERS = (
 )
 
 
-def answers(requests: DataFrame, source: BundleSource) -> DataFrame:
-    """One answer per distinct request, batch or stream, with its text and the bundle's name."""
-    distinct = once_per_request(requests.select("request_id", *FIELDS))
-    return answer_requests(distinct, source.load()).withColumn("bundle", F.lit(source.name))
+def answers(
+    requests: DataFrame,
+    source: BundleSource,
+    ties_to_smaller_label: bool = False,
+    keep_scores: bool = False,
+) -> DataFrame:
+    """One answer per request, batch or stream, with its text and the bundle's name.
+
+    Requests with the same id are copies; each one without an id counts. Tied scores go to the
+    bundle's first class, unless ``ties_to_smaller_label``.
+    """
+    bundle, has_id = source.load(), F.col("request_id").isNotNull()
+    texts = requests.select("request_id", *FIELDS)
+    distinct = once_per_request(texts.where(has_id)).union(texts.where(~has_id))
+    tie_order = smallest_label_first(bundle.labels) if ties_to_smaller_label else None
+    answered = answer_requests(distinct, bundle, tie_order).withColumn("bundle", F.lit(source.name))
+    return answered if keep_scores else answered.drop("scores")
 
 
 def score_files(
-    path: str, source: BundleSource, output: str, file_format: str = "parquet"
+    path: str, source: BundleSource, output: str, file_format: str = "parquet", **options: bool
+) -> DataFrame:
+    """Write ``answers`` to the requests in files, replacing ``answers`` in the output folder.
+
+    Parquet and JSON files need only title and review. CSV files have just these two fields, and
+    their malformed records go to ``quarantine``. Scored requests go to the folder status=scored,
+    those that lack a field to status=rejected.
+    """
+    if file_format == "csv":
+        requests = _csv_requests(source.spark, path, f"{output}/quarantine")
+    else:
+        requests = source.spark.read.load(path, file_format, REQUESTS)
+    return stored(answers(requests, source, **options), f"{output}/answers", ["status"])
+
+
+def migrate_and_score(
+    root: str, rules: TextRules, folder: ArtifactFolder, requests: str, output: str
 ) -> DataFrame:
-    """Answer the requests in Parquet or JSON files, replacing ``answers`` in the output folder.
+    """Import the Spark ML folders below a root as a bundle, and answer Parquet requests with it.
 
-    Scored requests go to its folder status=scored, those that lack a field to status=rejected.
+    The answers keep their scores, to be compared with those of the program that is replaced.
     """
-    requests = source.spark.read.load(path, file_format, REQUESTS)
-    return stored(answers(requests, source), f"{output}/answers", partition_by=["status"])
+    folder.save(import_bundle(folder.spark, root, rules))
+    return score_files(requests, folder, output, keep_scores=True)
+
+
+def _csv_requests(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    records, fields = scan_records(spark, path, len(FIELDS)), csv_fields(F.col("raw_text"), FIELDS)
+    stored(records.where(fields.isNull()), quarantine)
+    no_id = F.lit(None).cast("bigint").alias("request_id")
+    return records.select(fields.alias("fields")).dropna().select(no_id, "fields.*")
 
 
 def score_pairs(pairs: Iterable[tuple[str | None, str | None]], source: BundleSource) -> DataFrame:

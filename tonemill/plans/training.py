@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
@@ -13,20 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.bundle import AnyBundle
+from tonemill.bundle import Bundle, LinearModel
 from tonemill.errors import UsageError
 from tonemill.functions.decisions import label_of, smallest_label_first
 from tonemill.functions.sampling import HOLDOUT, TRAIN, random_fold
 from tonemill.operators.cleaning import REVIEW_COLUMNS, require_columns
 from tonemill.operators.linear import LinearSvm, LogisticRegression
 from tonemill.operators.naive_bayes import NaiveBayes
-from tonemill.operators.scoring import PREDICTION_COLUMNS, with_predictions
+from tonemill.operators.scoring import PREDICTION_COLUMNS, with_predictions, with_true_class
 from tonemill.operators.splits import part_sizes, split_reviews
-from tonemill.operators.training_set import TrainingSet, fit_features, index_corpus
+from tonemill.operators.training_set import Corpus, TrainingSet, fit_features, index_corpus
 from tonemill.operators.tuning import Learner, search
-from tonemill.plans.evaluation import evaluate
+from tonemill.plans.evaluation import report_metrics
 from tonemill.plans.ingestion import RecordStore
-from tonemill.runtime import in_parallel, stored
+from tonemill.runtime import in_parallel, results_in_turn, small_frame, stored
 from tonemill.settings import FIELDS, POLARITY_LABELS, SEED, FeatureSettings
 from tonemill.sources import artifacts
 from tonemill.sources.artifacts import ArtifactFolder, Stamp
@@ -34,12 +35,11 @@ from tonemill.sources.reviews import ReviewFiles
 
 log = logging.getLogger(__name__)
 
-# The settings that the search tries for each model. A machine's predictions settle well before its
-# objective does, so the many machines of a search stop earlier than a single one.
+# The settings that the search tries for each model.
 CANDIDATES: Mapping[str, Sequence[Learner]] = {
     "nb": [NaiveBayes()],
     "lr": [LogisticRegression(reg, l1_ratio) for reg in (0.01, 0.1) for l1_ratio in (0.0, 0.5)],
-    "svm": [LinearSvm(reg, tolerance=1e-3) for reg in (0.01, 0.1)],
+    "svm": [LinearSvm(reg) for reg in (0.01, 0.1)],
 }
 
 # The settings for refitting a polarity classifier without a search.
@@ -89,78 +89,107 @@ def train(
     """Fit a bundle, saving each artifact as it is finished. Returns the reviews with their part.
 
     With ``resume``, artifacts that an earlier run finished for the same reviews and recipe are
-    kept, and only the others are fitted. Otherwise all of them are overwritten.
+    kept, and only the others are fitted. Otherwise all of them are overwritten. A bundle that is
+    in the folder already stays loadable until the new one is whole.
     """
-    spark = reviews.sparkSession
-    require_columns(reviews, ["review_id", *REVIEW_COLUMNS])
-    split = split_reviews(reviews, recipe.train_share, recipe.seed)
+    needed = ["review_id", *REVIEW_COLUMNS]
+    split = split_reviews(require_columns(reviews, needed), recipe.train_share, recipe.seed)
     is_train = F.col("part") == TRAIN
     fold = F.when(is_train, random_fold("review_id", recipe.n_folds, recipe.seed))
     in_scope = split if recipe.fit_scope == "all" else split.where(is_train)
-    indexing = partial(index_corpus, in_scope, fold, recipe.n_folds, recipe.labels)
-    corpus, bundle_id = in_parallel(spark, [indexing, partial(_identify, reviews, recipe)])
+    corpus = index_corpus(in_scope, fold, recipe.n_folds, recipe.labels, checksum_of=needed)
     if not corpus.n_rows.any():
         raise UsageError("there are no labelled reviews to train on")
 
-    finished = folder.finished_artifacts(bundle_id) if resume else {}
-    stamp = Stamp(bundle_id, run=max(finished.values(), default=0) + 1)
-
-    def save(tables: Mapping[str, pa.Table]) -> None:
-        folder.write({name: rows for name, rows in tables.items() if name not in finished}, stamp)
-
+    bundle_id, draft = _identify(corpus, recipe), folder.draft()
+    if resume and folder.finished_artifacts(bundle_id):
+        draft = folder
+    finished = draft.finished_artifacts(bundle_id) if resume else {}
     if finished.keys() >= artifacts.FEATURE_SCHEMAS.keys():
-        data = TrainingSet(corpus, folder.space(len(FIELDS) * recipe.features.vocab_size))
+        data = TrainingSet(corpus, draft.space())
     else:
         data = fit_features(corpus, recipe.features)
-    pending = [name for name in recipe.candidates if name not in finished]
+    stamp = Stamp(bundle_id, run=max(finished.values(), default=0) + 1)
+    with closing(data):
+        trials = _fit_and_save(data, recipe, draft, stamp, finished.keys())
+    folder.publish(draft)
+    stored(trials, f"{folder.path}/reports/search")
+    return split
+
+
+def _fit_and_save(
+    data: TrainingSet, recipe: Recipe, folder: ArtifactFolder, stamp: Stamp, kept: Collection[str]
+) -> DataFrame:
+    """Save the artifacts that are not kept, in their order. Returns the trials of the searches."""
+    pending = [name for name in recipe.candidates if name not in kept]
     iterative = [name for name in pending if name != "nb"]
+
+    def save(tables: Mapping[str, pa.Table]) -> None:
+        folder.write({name: rows for name, rows in tables.items() if name not in kept}, stamp)
+
+    def fit(name: str) -> tuple[LinearModel, DataFrame | None]:
+        if recipe.n_folds == 1:
+            return recipe.candidates[name][0].fit(data), None
+        found = search(data, recipe.candidates[name])
+        return found.model, found.trials.withColumn("model", F.lit(name))
+
     features = artifacts.feature_artifacts(data.space) | artifacts.label_artifact(data.labels)
     preparation = [partial(save, features)]
-    if iterative and recipe.n_folds > 1:
+    if iterative:
         # Storing the vectors now spares the trials of naive Bayes their own pass over the text.
         preparation.append(data.stored_vectors)
-    in_parallel(spark, preparation)
-
-    def fit_and_save(name: str) -> None:
-        if recipe.n_folds == 1:
-            model = recipe.candidates[name][0].fit(data)
-        else:
-            found = search(data, recipe.candidates[name])
-            # A later training without a search leaves this report, so it says whose it is.
-            trials = found.trials.withColumn("bundle_id", F.lit(bundle_id))
-            stored(trials, f"{folder.path}/reports/{name}_search")
-            model = found.model
-        save({name: model.to_table()})
+    in_parallel(data.spark, preparation)
 
+    all_trials = small_frame(data.spark, [], "model string")
     # Naive Bayes takes moments, so it is made safe before the long fits start side by side.
-    if "nb" in pending:
-        fit_and_save("nb")
-    in_parallel(spark, [partial(fit_and_save, name) for name in iterative])
-    return split
+    for names in ([name for name in pending if name == "nb"], iterative):
+        fits = results_in_turn(data.spark, [partial(fit, name) for name in names])
+        for name, (model, trials) in zip(names, fits, strict=True):
+            save({name: model.to_table()})
+            if trials is not None:
+                all_trials = all_trials.unionByName(trials, allowMissingColumns=True)
+    return all_trials
 
 
 def train_files(
     files: ReviewFiles, folder: ArtifactFolder, recipe: Recipe, resume: bool = False
 ) -> DataFrame:
-    """Train from review files, and return the saved models' predictions of the labelled reviews.
+    """Train from review files, and return ``judged_predictions`` of the labelled reviews.
 
-    Beside the artifacts go ``set_aside`` (malformed and unlabelled records) and ``reports`` (the
-    size of each part, the trials of each search and the metrics on the holdout).
+    Beside the artifacts go ``set_aside`` (quarantined and unlabelled records) and ``reports`` (the
+    predictions, the size of each part, the trials of the searches and the metrics on the holdout).
     """
-    reviews = files.load(folder.spark, f"{folder.path}/set_aside")
+    reports, set_aside = f"{folder.path}/reports", f"{folder.path}/set_aside"
+    reviews = files.load(folder.spark, set_aside)
     labelled = train(reviews, folder, recipe, resume).dropna(subset="label")
-    bundle, sizes, _ = in_parallel(
+    predictions = stored(judged_predictions(labelled, folder.load()), f"{reports}/predictions")
+    holdout = predictions.where(F.col("part") == HOLDOUT)
+    sizes, *_ = in_parallel(
         folder.spark,
         [
-            folder.load,
-            lambda: stored(part_sizes(labelled), f"{folder.path}/reports/parts").collect(),
-            lambda: stored(reviews.where("label is null"), f"{folder.path}/set_aside/unlabelled"),
+            lambda: stored(part_sizes(predictions), f"{reports}/parts").collect(),
+            lambda: stored(reviews.where("label is null"), f"{set_aside}/unlabelled"),
+            lambda: report_metrics(holdout, f"{reports}/holdout"),
         ],
     )
     log.info("labelled reviews by part: %s", dict(sizes))
-    holdout = labelled.where(F.col("part") == HOLDOUT)
-    evaluate(holdout, bundle, f"{folder.path}/reports/holdout")
-    return _predicted_labels(labelled, bundle)
+    return predictions
+
+
+def train_and_evaluate(
+    training: ReviewFiles, test: ReviewFiles, folder: ArtifactFolder, recipe: Recipe, output: str
+) -> DataFrame:
+    """``train_files``, and then the saved bundle's predictions of test files too, as part 'test'.
+
+    The output folder gets their ``quarantine``, ``predictions`` and ``metrics``, and all ``parts``.
+    """
+    trained = train_files(training, folder, recipe).drop("label")
+    reviews = test.load(folder.spark, output, label_type="string").withColumn("part", F.lit("test"))
+    tested = stored(judged_predictions(reviews, folder.load()), f"{output}/predictions")
+    report_metrics(tested, output)
+    both = trained.unionByName(tested.drop("label"), allowMissingColumns=True)
+    log.info("reviews by part: %s", dict(stored(part_sizes(both), f"{output}/parts").collect()))
+    return both
 
 
 def train_records(
@@ -172,21 +201,24 @@ def train_records(
     train(store.reviews(), folder, recipe)
 
 
-def _predicted_labels(reviews: DataFrame, bundle: AnyBundle) -> DataFrame:
-    labels = [
-        label_of(column, bundle.labels).cast("int").alias(f"{model}_label")
+def judged_predictions(reviews: DataFrame, bundle: Bundle) -> DataFrame:
+    """Reviews without their text: the true class, and each model's and the vote's class and label.
+
+    Tied scores go to the smaller label.
+    """
+    labels = {
+        f"{model}_label": label_of(column, bundle.labels).try_cast("int")
         for model, column in PREDICTION_COLUMNS.items()
-    ]
-    predictions = with_predictions(reviews, bundle, smallest_label_first(bundle.labels))
-    return predictions.select("review_id", "label", "part", *labels)
+    }
+    labelled = with_true_class(reviews, bundle.labels)
+    predictions = with_predictions(labelled, bundle, smallest_label_first(bundle.labels))
+    return predictions.withColumns(labels).drop(*FIELDS, "scores", "votes")
 
 
-def _identify(reviews: DataFrame, recipe: Recipe) -> str:
+def _identify(corpus: Corpus, recipe: Recipe) -> str:
     """A digest of the recipe and the reviews' content that ignores row order and file layout."""
-    row_hash = F.xxhash64("review_id", *REVIEW_COLUMNS).cast("decimal(20,0)")
-    content = reviews.agg(F.count("*"), F.sum(row_hash).cast("string")).first()
     described = json.dumps(
-        [content, asdict(recipe)],
+        [corpus.n_reviews, corpus.checksum, asdict(recipe)],
         default=lambda value: sorted(value) if isinstance(value, frozenset) else value.tolist(),
     )
     return hashlib.sha256(described.encode()).hexdigest()

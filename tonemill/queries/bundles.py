@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.decisions import best_class, label_of
-from tonemill.operators.scoring import PREDICTION_COLUMNS, model_scores, with_true_class
+from tonemill.operators.scoring import PREDICTION_COLUMNS, model_scores, predict_labelled
 from tonemill.operators.stages import stage_predictions
 from tonemill.queries.inputs import new_artifact_folder, saved, table
 from tonemill.runtime import scratch_folder
+from tonemill.settings import FIELDS
 from tonemill.sources import registry, spark_ml
 
 
@@ -39,7 +42,7 @@ def artifact_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     label and its score.
     """
     published = new_artifact_folder(spark)
-    published.save(saved(spark, folder, registry.PRIOR).load_in_memory())
+    published.save(saved(spark, folder, registry.PRIOR).load())
     bundle = published.load()
     scores = F.col("model_scores")
     return model_scores(table(spark, folder, "test_reviews"), bundle).select(
@@ -54,11 +57,13 @@ def artifact_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def native_model_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """Export the bundle in service as Spark ML folders, import those, and compare the two.
 
-    One row per model and label: its weights, the intercept included, and how far they moved.
+    One row per model and label: its weights, the intercept included, and how far they moved. The
+    export is read back with the bundle's own text rules. ``spark_ml_predictions`` shows what a
+    program with the extended stemmer would make of it.
     """
     live, exported = saved(spark, folder), scratch_folder(spark, "spark-ml")
-    bundle = live.load_in_memory()
-    spark_ml.export_bundle(spark, spark_ml.with_positive_last(bundle), exported)
+    bundle = live.load()
+    spark_ml.export_bundle(spark, spark_ml.with_positive_last(bundle), exported, bundle.space.rules)
     imported = new_artifact_folder(spark)
     imported.save(spark_ml.import_bundle(spark, exported, bundle.space.rules))
     return live.differences(imported)
@@ -67,12 +72,15 @@ def native_model_exchange(spark: SparkSession, folder: str) -> DataFrame:
 def spark_ml_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Export the bundle in service, and predict the test reviews with Spark ML's own stages.
 
-    This is what a program that loads the export will answer, so the rows should equal those of
-    ``predictions.predict_chain``.
+    This is what a program that loads the export and stems by the extended rules will answer. The
+    bundle was trained with the published rules, so own_pred gives its proper vote, and differs
+    marks the reviews that such a program would answer otherwise.
     """
-    bundle, exported = saved(spark, folder).load_in_memory(), scratch_folder(spark, "spark-ml")
-    spark_ml.export_bundle(spark, bundle, exported)
-    stages = spark_ml.load_stages(spark, exported)
-    reviews = with_true_class(table(spark, folder, "test_reviews"), stages["labels"].labelsArray[0])
-    predictions = stage_predictions(reviews, stages, bundle.space.rules)
-    return predictions.select("review_id", "label_idx", *PREDICTION_COLUMNS.values())
+    bundle, exported = saved(spark, folder).load(), scratch_folder(spark, "spark-ml")
+    spark_ml.export_bundle(spark, bundle, exported, reader_rules=bundle.space.rules)
+    own = predict_labelled(table(spark, folder, "test_reviews"), bundle)
+    reviews = own.select("review_id", "label_idx", *FIELDS, own["ensemble_pred"].alias("own_pred"))
+    their_rules = replace(bundle.space.rules, stemmer=spark_ml.STEMMER)
+    theirs = stage_predictions(reviews, spark_ml.load_stages(spark, exported), their_rules)
+    compared = theirs.select("review_id", "label_idx", *PREDICTION_COLUMNS.values(), "own_pred")
+    return compared.withColumn("differs", F.col("ensemble_pred") != F.col("own_pred"))

@@ -1,6 +1,6 @@
 """DuckDB statements of the results in ``bundles``."""
 
-from tonemill.queries.shared_sql import saved_labels, saved_scores
+from tonemill.queries.shared_sql import predictions, saved_labels, saved_scores, with_classes
 
 LABEL_ORDER = """
     WITH lines AS (SELECT *, TRY_CAST(split_part(meta_text, chr(10), 1) AS JSON) AS meta
@@ -43,3 +43,10 @@ ARTIFACT_ROUNDTRIP = f"""
     SELECT review_id, model, class_idx, {saved_labels("prior")}[class_idx + 1] AS label, score
     FROM ({saved_scores("test_reviews", "prior")})
     QUALIFY row_number() OVER (PARTITION BY review_id, model ORDER BY score DESC, class_idx) = 1"""
+
+SPARK_ML_PREDICTIONS = f"""
+    SELECT review_id, label_idx, nb_i, lr_i, svm_i, ensemble_pred, own_pred,
+        ensemble_pred != own_pred AS differs
+    FROM ({predictions(with_classes("test_reviews"), stemmer="extended")})
+    JOIN (SELECT review_id, ensemble_pred AS own_pred FROM ({predictions("test_reviews")}))
+        USING (review_id)"""

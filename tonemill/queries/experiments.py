@@ -60,7 +60,7 @@ def stemmer_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     One row per stemmer, for the vote on the test reviews; n_changed counts the answers that differ
     from those under the bundle's own.
     """
-    test, bundle = Tables(spark, folder).read("test_reviews"), saved(spark, folder).load_in_memory()
+    test, bundle = Tables(spark, folder).read("test_reviews"), saved(spark, folder).load()
     judged = experiments.stemmer_mismatch(test, bundle)
     return judged.select("stemmer", "n_rows", "accuracy", "weighted_f1", "n_changed")
 

@@ -125,7 +125,7 @@ def lr_warm_start(spark: SparkSession, folder: str) -> DataFrame:
     """
     live, refreshed = saved(spark, folder), new_artifact_folder(spark)
     reviews = table(spark, folder, "train_reviews")
-    refresh_logistic_regression(reviews, live.load_in_memory(), refreshed)
+    refresh_logistic_regression(reviews, live.load(), refreshed)
     old = live.margin_weights("lr").withColumnRenamed("weight", "old_weight")
     return old.join(refreshed.margin_weights("lr"), "feature")
 

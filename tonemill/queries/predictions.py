@@ -7,24 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tonemill.operators import explanations, scoring, summaries
 from tonemill.operators.scoring import PREDICTION_COLUMNS
 from tonemill.queries.inputs import live_predictions, saved, table
+from tonemill.runtime import materialised
 from tonemill.sources.registry import PRIOR, STARS
 
+_SCORE_COLUMNS = ("review_id", "model", "class_idx", "score", "probability")
+
 
 def saved_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each test review's score and probability for every model and class.
 
     The raw material of all predictions. For the SVM the probability is null.
     """
-    rows = scoring.score_rows(table(spark, folder, "test_reviews"), saved(spark, folder).load())
-    return rows.select("review_id", "model", "class_idx", "score", "probability")
+    scored = scoring.with_scores(table(spark, folder, "test_reviews"), saved(spark, folder).load())
+    return scoring.score_rows(scored).select(*_SCORE_COLUMNS)
 
 
 def joined_scores(spark: SparkSession, folder: str) -> DataFrame:
     """``saved_scores`` by joins, as for a bundle of which only half can be broadcast."""
-    live = saved(spark, folder)
-    bundle = live.load(max_features=live.terms().count() // 2)
-    rows = scoring.score_rows(table(spark, folder, "test_reviews"), bundle)
-    return rows.select("review_id", "model", "class_idx", "score", "probability")
+    live, reviews = saved(spark, folder), table(spark, folder, "test_reviews")
+    weights = materialised(live.weights_by_term(), "weights")
+    half = weights.count() // 2
+    scored = scoring.joined_scores(reviews, weights, live.intercepts(), live.rules(), half)
+    return scoring.score_rows(scored).select(*_SCORE_COLUMNS)
 
 
 def predict_chain(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +80,7 @@ def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
     One row per request and place. A positive contribution speaks for class 1; terms without effect
     are left out.
     """
-    requests, bundle = _complete_requests(spark, folder), saved(spark, folder).load_in_memory()
+    requests, bundle = _complete_requests(spark, folder), saved(spark, folder).load()
     return explanations.strongest_contributions(requests, "request_id", bundle)
 
 
@@ -86,7 +90,7 @@ def top_weights(spark: SparkSession, folder: str) -> DataFrame:
     Twenty-five per model and class. A heavy weight with low agreement points to a term that the
     model has got wrong.
     """
-    bundle = saved(spark, folder).load_in_memory()
+    bundle = saved(spark, folder).load()
     return explanations.audit_top_weights(table(spark, folder, "test_reviews"), bundle)
 
 

@@ -59,7 +59,7 @@ def rescore_merge(spark: SparkSession, folder: str) -> DataFrame:
     earlier = submitted.where(~_received_since(SWITCH_DAY))
     refresh.store_answers(earlier, saved(spark, folder, PRIOR), answers)
     refresh.rescore(submitted.where(_received_since(RESCORED_FROM)), saved(spark, folder), answers)
-    return answers.read()
+    return answers.read().drop("bundle_id")
 
 
 def stream_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from pathlib import Path
@@ -18,14 +18,18 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tonemill.errors import TooLargeError, UsageError
+from tonemill.settings import MAX_BROADCAST_BYTES, MAX_JOIN_BROADCAST_BYTES
 from tonemill.sources.files import SharedPath
 
 T = TypeVar("T")
 
+_BYTES_PER_VALUE = 16
+
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 _setup_lock = threading.RLock()
 
@@ -59,10 +63,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def materialised(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute a frame once, into a scratch table that outlives any executor."""
+    return stored(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows")
 
 
 def stored(frame: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
@@ -84,6 +87,39 @@ def collect_at_most(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def size_in_bytes(frame: DataFrame) -> int:
+    """About how much memory a frame of plain values and lists of numbers takes when gathered."""
+    size = F.lit(_BYTES_PER_VALUE * len(frame.columns)).cast("bigint")
+    for name, kind in frame.dtypes:
+        if kind in ("string", "binary"):
+            size += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith("array"):
+            size += 8 * F.coalesce(F.array_size(name), F.lit(0)).cast("bigint")
+    return frame.agg(F.sum(size)).first()[0] or 0
+
+
+def require_room(n_bytes: int, what: str) -> None:
+    """Fail if something that every executor has to hold is too large for that."""
+    if n_bytes > MAX_BROADCAST_BYTES:
+        raise TooLargeError(f"{what} take {n_bytes:,} bytes; the limit is {MAX_BROADCAST_BYTES:,}")
+
+
+def collect_measured(frame: DataFrame, what: str) -> pa.Table:
+    """Collect a part of a model, once its size is known to be within the limit."""
+    require_room(size_in_bytes(frame), what)
+    return frame.toArrow()
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table, and mark it for broadcasting if it is small.
+
+    A join then leaves its other side, the texts, where they are. With a larger table both sides
+    are shuffled, and adaptive execution splits hot keys. The rows are the same either way.
+    """
+    is_small = size_in_bytes(table) <= MAX_JOIN_BROADCAST_BYTES
+    return F.broadcast(table) if is_small else table.hint("merge")
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A frame of a few rows, handed over as Arrow so that it becomes part of the plan."""
     struct = StructType.fromDDL(schema)
@@ -97,13 +133,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order.
+    """Run independent Spark actions side by side and return their results in order."""
+    return list(results_in_turn(spark, actions))
+
+
+def results_in_turn(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[T]:
+    """Run actions side by side, giving each result as soon as it and all before it are there.
 
     The actions inherit the caller's job group and tags, so cancelling the caller reaches them.
     """
     with ThreadPoolExecutor(max_workers=16) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
+        yield from (future.result() for future in running)
 
 
 def ship_package(spark: SparkSession) -> None:

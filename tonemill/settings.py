@@ -31,9 +31,8 @@ STEMMERS = ("porter", "extended", "none")
 
 # Limits on what is collected and broadcast. None of them depends on the number of reviews.
 MAX_STOP_WORDS = 100_000
-MAX_CLASSES = 100
-MAX_BROADCAST_FEATURES = 200_000
 MAX_BROADCAST_BYTES = 512 * 2**20
+MAX_JOIN_BROADCAST_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)

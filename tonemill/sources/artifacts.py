@@ -2,6 +2,9 @@
 
 An artifact counts as finished once its stamp is written, which happens last. The stamp names the
 bundle, so that parts left over from another training are never mixed with the current ones.
+
+A bundle that replaces another is first written whole to the subfolder ``draft``. Readers turn to
+that while it is copied into place, so whenever a run dies, one of the two bundles loads.
 """
 
 from __future__ import annotations
@@ -17,13 +20,14 @@ from pyspark.sql import functions as F
 
 from tonemill.bundle import Bundle, FeatureSpace
 from tonemill.errors import BundleError
-from tonemill.runtime import collect_at_most, in_parallel, union_all
-from tonemill.settings import FIELDS, MAX_CLASSES, MODELS, TextRules
+from tonemill.runtime import collect_measured, in_parallel, union_all
+from tonemill.settings import FIELDS, MODELS, TextRules
 from tonemill.sources.bundles import BundleSource
 from tonemill.sources.files import SharedPath
 from tonemill.sources.registry import RegistryBundle
 from tonemill.sources.tables import Tables
 
+_STAMP = "_stamp.json"
 _PER_FIELD = {"vocab": "term string, idx int", "idf": "idx int, idf double"}
 FEATURE_SCHEMAS = {
     **{f"{field}_{kind}": schema for field in FIELDS for kind, schema in _PER_FIELD.items()},
@@ -45,6 +49,7 @@ class Stamp:
 
     bundle_id: str
     run: int = 1
+    name: str | None = None
 
 
 def feature_artifacts(space: FeatureSpace) -> dict[str, pa.Table]:
@@ -82,13 +87,31 @@ class ArtifactFolder(BundleSource):
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._written: set[str] = set()
         super().__init__(spark, self.path.rpartition("/")[2])
 
-    def save(self, bundle: Bundle) -> None:
+    def save(self, bundle: Bundle, name: str | None = None) -> None:
         """Write all artifacts of a bundle, replacing those that are there."""
-        models = {name: model.to_table() for name, model in bundle.models.items()}
+        models = {model: each.to_table() for model, each in bundle.models.items()}
         artifacts = feature_artifacts(bundle.space) | label_artifact(bundle.labels) | models
-        self.write(artifacts, Stamp(content_id(artifacts)))
+        draft = self.draft()
+        draft.write(artifacts, Stamp(bundle.digest(), name=name))
+        self.publish(draft)
+
+    def draft(self) -> ArtifactFolder:
+        """Where to write a new bundle: this folder, unless it has a model that could be lost."""
+        if self._marker().read_json():
+            self._copy_draft()
+        has_models = any(self.stamp_of(model) for model in MODELS)
+        return ArtifactFolder(self.spark, f"{self.path}/draft") if has_models else self
+
+    def publish(self, draft: ArtifactFolder) -> None:
+        """Put a finished draft into place, and remove what this run wrote of it."""
+        if draft is not self:
+            self._marker().write_json(True)
+            self._copy_draft()
+            for name in draft._written:
+                SharedPath(self.spark, f"{draft.path}/{name}").remove()
 
     def save_features(self, space: FeatureSpace) -> Stamp:
         """Write a feature space unless it is there, and return the stamp for its models."""
@@ -99,18 +122,13 @@ class ArtifactFolder(BundleSource):
         return stamp
 
     def write(self, artifacts: Mapping[str, pa.Table], stamp: Stamp) -> None:
-        """Write some artifacts, replacing those of the same names."""
-
-        def write_one(name: str) -> None:
-            rows = self.spark.createDataFrame(artifacts[name], SCHEMAS[name])
-            rows.coalesce(1).write.parquet(f"{self.path}/{name}", mode="overwrite")
-            self._stamp_file(name).write_json(asdict(stamp))
-
-        in_parallel(self.spark, [partial(write_one, name) for name in artifacts])
+        """Write some artifacts, replacing those of the same names. They finish in their order."""
+        frames = {n: self.spark.createDataFrame(rows, SCHEMAS[n]) for n, rows in artifacts.items()}
+        self._write_frames(frames, dict.fromkeys(frames, stamp))
 
     def stamp_of(self, name: str) -> Stamp | None:
         """The stamp of an artifact; None if the artifact is missing or half written."""
-        content = self._stamp_file(name).read_json()
+        content = SharedPath(self.spark, f"{self._current()}/{name}/{_STAMP}").read_json()
         return Stamp(**content) if content else None
 
     def finished_artifacts(self, bundle_id: str) -> dict[str, int]:
@@ -123,7 +141,7 @@ class ArtifactFolder(BundleSource):
         own, layout = self._finished(name), self._finished("layout")
         if own.bundle_id != layout.bundle_id:
             raise BundleError(f"artifact {name} in {self.path} belongs to another bundle")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._current()}/{name}")
 
     def terms(self) -> DataFrame:
         return union_all(
@@ -137,7 +155,7 @@ class ArtifactFolder(BundleSource):
         return union_all(self.read(name).select(F.lit(name).alias("model"), "*") for name in names)
 
     def labels(self) -> tuple[str, ...]:
-        rows = collect_at_most(self.read("labels"), MAX_CLASSES, "classes")
+        rows = collect_measured(self.read("labels"), "the labels")
         return tuple(rows.sort_by("class_idx")["label"].to_pylist())
 
     def rules(self) -> TextRules:
@@ -159,8 +177,27 @@ class ArtifactFolder(BundleSource):
             for name in SCHEMAS
         )
 
-    def _stamp_file(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/{name}/_stamp.json")
+    def _marker(self) -> SharedPath:
+        """A file that says true for as long as the draft is being copied into place."""
+        return SharedPath(self.spark, f"{self.path}/draft/_publishing.json")
+
+    def _current(self) -> str:
+        return f"{self.path}/draft" if self._marker().read_json() else self.path
+
+    def _copy_draft(self) -> None:
+        names = self.finished_artifacts(self._finished("layout").bundle_id)
+        self._write_frames({n: self.read(n) for n in names}, {n: self._finished(n) for n in names})
+        self._marker().write_json(False)
+
+    def _write_frames(self, frames: Mapping[str, DataFrame], stamps: Mapping[str, Stamp]) -> None:
+        writes = [
+            partial(rows.coalesce(1).write.parquet, f"{self.path}/{name}", mode="overwrite")
+            for name, rows in frames.items()
+        ]
+        in_parallel(self.spark, writes)
+        for name, stamp in stamps.items():
+            SharedPath(self.spark, f"{self.path}/{name}/{_STAMP}").write_json(asdict(stamp))
+            self._written.add(name)
 
     def _finished(self, name: str) -> Stamp:
         stamp = self.stamp_of(name)

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.bundle import UNSEEN_CLASS, AnyBundle, Bundle, FeatureSpace, LinearModel, WideBundle
-from tonemill.errors import BundleError, TooLargeError
+from tonemill.bundle import UNSEEN_CLASS, Bundle, FeatureSpace, LinearModel
+from tonemill.errors import BundleError
 from tonemill.functions.decisions import label_of
 from tonemill.operators.features import with_feature_numbers
-from tonemill.runtime import collect_at_most, in_parallel, union_all
-from tonemill.settings import MAX_BROADCAST_FEATURES, MAX_CLASSES, MODELS, TextRules
+from tonemill.runtime import collect_measured, in_parallel, union_all
+from tonemill.settings import MODELS, TextRules
 
 
 class BundleSource(ABC):
@@ -41,50 +42,34 @@ class BundleSource(ABC):
     def rules(self) -> TextRules:
         """The text rules that the vocabularies were built with."""
 
-    def space(self, max_features: int = MAX_BROADCAST_FEATURES) -> FeatureSpace:
+    def space(self) -> FeatureSpace:
         """The feature space alone, for fitting new models in it."""
-        terms, rules = in_parallel(
-            self.spark,
-            [lambda: collect_at_most(self.terms(), max_features, "saved terms"), self.rules],
-        )
-        return FeatureSpace.from_table(terms, rules)
-
-    def load(
-        self, names: Sequence[str] = MODELS, max_features: int = MAX_BROADCAST_FEATURES
-    ) -> AnyBundle:
-        """The bundle with the named models; fails unless it is whole.
+        read_terms = partial(collect_measured, self.terms(), f"the terms of bundle {self.name}")
+        return FeatureSpace.from_table(*in_parallel(self.spark, [read_terms, self.rules]))
 
-        Up to ``max_features`` it is loaded for broadcasting. A wider one stays in its tables.
-        """
-        term_rows, model_rows = self.terms(), self.models(names)
-        width = F.size("weights")
-        narrow = model_rows.withColumns(
-            {"width": width, "weights": F.when(width <= max_features, F.col("weights"))}
-        )
-        terms, classes, labels, rules = in_parallel(
-            self.spark,
-            [
-                term_rows.limit(max_features + 1).toArrow,
-                lambda: collect_at_most(narrow, len(names) * MAX_CLASSES, "model rows"),
-                self.labels,
-                self.rules,
-            ],
-        )
-        is_wide = terms.num_rows > max_features
+    def load(self, names: Sequence[str] = MODELS) -> Bundle:
+        """The bundle with the named models; fails unless it is whole and fits in memory."""
+        read_models = partial(collect_measured, self.models(names), f"the models of {self.name}")
+        space, classes, labels = in_parallel(self.spark, [self.space, read_models, self.labels])
         parts = {n: classes.filter(pc.field("model") == n).sort_by("class_idx") for n in names}
-        self._require_whole(parts, term_rows.count() if is_wide else terms.num_rows, len(labels))
-        if is_wide:
-            intercepts = {name: part["intercept"].to_pylist() for name, part in parts.items()}
-            return WideBundle(rules, labels, term_rows, model_rows, intercepts, max_features)
-        models = {name: LinearModel.from_table(part) for name, part in parts.items()}
-        return Bundle(FeatureSpace.from_table(terms, rules), labels, models)
-
-    def load_in_memory(self, names: Sequence[str] = MODELS) -> Bundle:
-        """``load`` for work that needs the weights at hand; fails if the bundle is too wide."""
-        bundle = self.load(names)
-        if isinstance(bundle, WideBundle):
-            raise TooLargeError(f"bundle {self.name} has over {MAX_BROADCAST_FEATURES:,} features")
-        return bundle
+        self._require_whole(parts, space.n_features, len(labels))
+        return Bundle(space, labels, {n: LinearModel.from_table(part) for n, part in parts.items()})
+
+    def intercepts(self) -> dict[str, list[float]]:
+        """Each model's intercepts by class index."""
+        rows = collect_measured(self.models().drop("weights"), "intercepts").sort_by("class_idx")
+        return {n: rows.filter(pc.field("model") == n)["intercept"].to_pylist() for n in MODELS}
+
+    def weights_by_term(self) -> DataFrame:
+        """``terms`` with a column per model that lists the term's weights by class index."""
+        entries = F.posexplode("weights").alias("feature", "weight")
+        cell = F.struct("class_idx", "weight")
+        lists = (
+            F.sort_array(F.collect_list(F.when(F.col("model") == name, cell)))["weight"].alias(name)
+            for name in MODELS
+        )
+        weights = self.models().select("model", "class_idx", entries).groupBy("feature").agg(*lists)
+        return with_feature_numbers(self.terms()).join(weights, "feature")
 
     def classes(self, names: Sequence[str] = MODELS) -> DataFrame:
         """``models`` with each row's label, for the classes that the model has seen."""
@@ -134,7 +119,7 @@ class BundleSource(ABC):
             if rows.num_rows == 0:
                 problems.append(f"model {name} is missing")
                 continue
-            if set(rows["width"].to_pylist()) != {n_features}:
+            if set(pc.list_value_length(rows["weights"]).to_pylist()) != {n_features}:
                 problems.append(f"model {name} does not have {n_features} weights per class")
             if n_classes and rows["class_idx"].to_pylist() != list(range(n_classes)):
                 problems.append(f"model {name} does not have the classes 0 to {n_classes - 1}")

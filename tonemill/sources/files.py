@@ -7,6 +7,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The folder in which a stream lists the files that it has added to a table.
+STREAM_LOG = "_spark_metadata"
+
 
 class SharedPath:
     """A path on local disk, HDFS or an object store, reached through Hadoop's FileSystem."""
@@ -18,6 +21,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def absolute(self) -> str:
+        """The path from the root of its file system."""
+        return self._system.makeQualified(self._path).toUri().getPath()
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -34,6 +41,14 @@ class SharedPath:
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
+    def n_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def remove(self) -> None:
+        """Delete a file or folder. Only for what the caller itself has made in this run."""
+        self._system.delete(self._path, True)
+
     def move_to(self, target: SharedPath) -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self._path.toString()} to {target._path.toString()}")

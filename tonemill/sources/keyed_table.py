@@ -22,7 +22,8 @@ class KeyedTable:
 
     An upsert writes only the changed rows, so its cost does not grow with the table. A part counts
     once its commit file exists, so an interrupted write leaves the table as it was. Parts older
-    than the latest snapshot are never read again and may be expired.
+    than the latest snapshot are never read again. A writer removes those that it wrote itself,
+    once a further snapshot has given their readers time to finish.
     """
 
     def __init__(
@@ -38,6 +39,7 @@ class KeyedTable:
         self._schema = schema
         self._keys = list(keys)
         self._max_changes = max_changes
+        self._own_versions: set[int] = set()
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
@@ -56,21 +58,32 @@ class KeyedTable:
         parts = self._current_parts()
         return parts[0].note if parts else None
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key.
 
-        A stream passes its batch id as version; a replayed batch then rewrites its own part.
+        Versions always rise, whatever a stream numbers its batches, so the latest write counts. A
+        replayed batch writes the same rows again, which changes nothing.
         """
         parts = self._current_parts()
         if len(parts) > self._max_changes:
             self._commit(self.read(), parts[0].version, "snapshot", parts[0].note)
-        self._commit(rows, _next_version(parts) if version is None else version, "changes", None)
+            self._expire_before(parts[-1].version)
+        self._commit(rows, _next_version(parts), "changes", None)
 
     def replace(self, rows: DataFrame, note: Any = None) -> None:
         """Make the rows the whole table. They may be derived from ``read()``."""
-        self._commit(rows, _next_version(self._current_parts()), "snapshot", note)
+        parts = self._current_parts()
+        self._commit(rows, _next_version(parts), "snapshot", note)
+        self._expire_before(parts[-1].version if parts else 0)
+
+    def _expire_before(self, version: int) -> None:
+        for old in [own for own in self._own_versions if own < version]:
+            SharedPath(self._spark, f"{self._path}/version={old}").remove()
+            self._own_versions.remove(old)
 
     def _commit(self, rows: DataFrame, version: int, kind: str, note: Any) -> None:
+        if not SharedPath(self._spark, f"{self._path}/version={version}").exists():
+            self._own_versions.add(version)
         folder = f"{self._path}/version={version}/kind={kind}"
         rows.write.parquet(folder, mode="overwrite")
         SharedPath(self._spark, f"{folder}/_commit.json").write_json({"note": note})

@@ -6,30 +6,35 @@ columns ``title_stem`` and ``review_stem``, and loads everything else from these
 
 from __future__ import annotations
 
-import json
-import logging
-import time
-from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+import uuid
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel, OneVsRestModel
+from pyspark.ml.classification import (
+    LinearSVC,
+    LinearSVCModel,
+    LogisticRegressionModel,
+    NaiveBayesModel,
+    OneVsRestModel,
+)
 from pyspark.ml.feature import CountVectorizerModel, IDFModel, StringIndexerModel, VectorAssembler
-from pyspark.ml.linalg import DenseMatrix, MatrixUDT, Vectors, VectorUDT
+from pyspark.ml.linalg import DenseMatrix, Vectors
+from pyspark.ml.wrapper import JavaModel, JavaWrapper
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tonemill.bundle import Bundle, FeatureSpace, LinearModel
 from tonemill.errors import BundleError
 from tonemill.runtime import in_parallel
 from tonemill.settings import FIELDS, POLARITY_LABELS, TextRules
 from tonemill.sources.files import SharedPath
+from tonemill.sources.tables import read_stop_words
 
-log = logging.getLogger(__name__)
+# The stemmer of the programs that keep their models in such folders.
+STEMMER = "extended"
 
 # The folder of each stage below the root, and the Spark ML class that loads it.
 STAGES = {
@@ -45,9 +50,6 @@ STAGES = {
 }
 _ASSEMBLED = [f"{name}_tfidf" for name in FIELDS]
 
-# Exports use the storage format of this Spark version, which all later versions read.
-_FORMAT_VERSION = "3.3.0"
-
 
 def load_stages(spark: SparkSession, root: str) -> dict[str, Any]:
     """The Spark ML stages below a root folder; fails with the name of a missing one."""
@@ -91,126 +93,86 @@ def with_positive_last(bundle: Bundle) -> Bundle:
     return replace(bundle, labels=POLARITY_LABELS, models=models)
 
 
-def export_bundle(spark: SparkSession, bundle: Bundle, root: str) -> None:
-    """Write a bundle as Spark ML folders, replacing those that are there.
+def export_bundle(
+    spark: SparkSession, bundle: Bundle, root: str, reader_rules: TextRules | None = None
+) -> None:
+    """Save a bundle as Spark ML stages, replacing those that are there.
 
-    Spark ML cannot build fitted models from given weights, so this writes its storage format.
+    The folders record no text rules, and a program that prepares text otherwise than the bundle
+    would answer wrongly without a sign. So this fails unless the bundle has ``reader_rules``, by
+    default Spark's English stop words and the extended stemmer.
     """
-    stages = [*_feature_stages(bundle), *_model_stages(bundle)]
-    in_parallel(spark, [partial(stage.write, spark, root) for stage in stages])
-    stemmer = bundle.space.rules.stemmer
-    log.info("the export records no text rules; whoever loads it must use the stemmer %r", stemmer)
-
-
-@dataclass(frozen=True)
-class _Stage:
-    """A Spark ML folder: a line of JSON metadata and, for a fitted stage, one row of data."""
-
-    folder: str
-    kind: str
-    params: dict[str, Any] = field(default_factory=dict)
-    data: dict[str, tuple[T.DataType, Any]] = field(default_factory=dict)
-    more_metadata: dict[str, Any] = field(default_factory=dict)
-
-    def write(self, spark: SparkSession, root: str) -> None:
-        metadata = {
-            "class": f"org.apache.spark.ml.{self.kind}",
-            "timestamp": int(time.time() * 1000),
-            "sparkVersion": _FORMAT_VERSION,
-            "uid": self.folder.replace("/", "_"),
-            "paramMap": self.params,
-            "defaultParamMap": {},
-            **self.more_metadata,
-        }
-        line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(metadata)))
-        line.write.mode("overwrite").text(f"{root}/{self.folder}/metadata")
-        if self.data:
-            schema = T.StructType([T.StructField(n, kind) for n, (kind, _) in self.data.items()])
-            values = [[value for _, value in self.data.values()]]
-            row = spark.createDataFrame(spark.sparkContext.parallelize(values, 1), schema)
-            row.write.parquet(f"{root}/{self.folder}/data", mode="overwrite")
-
-
-def _vector(values: np.ndarray) -> tuple[T.DataType, Any]:
-    return VectorUDT(), Vectors.dense(values)
-
-
-def _matrix(values: np.ndarray) -> tuple[T.DataType, Any]:
-    return MatrixUDT(), DenseMatrix(*values.shape, values.ravel(), isTransposed=True)
-
-
-def _feature_stages(bundle: Bundle) -> Iterator[_Stage]:
-    strings = T.ArrayType(T.StringType())
+    reader_rules = reader_rules or TextRules(read_stop_words(spark), STEMMER)
+    own = vars(bundle.space.rules)
+    if others := [name for name, value in vars(reader_rules).items() if own[name] != value]:
+        raise BundleError(f"the bundle and the export's reader differ in {', '.join(others)}")
+    stages = _feature_stages(spark, bundle) | _model_stages(bundle)
+    saves = [
+        partial(stages[name].write().overwrite().save, f"{root}/{folder}")
+        for name, (folder, _) in STAGES.items()
+    ]
+    in_parallel(spark, saves)
+
+
+def _fitted(kind: type[JavaModel], uid: str, *values: Any) -> Any:
+    """A Spark ML model with given values. Only its JVM class has a constructor for that."""
+    package = kind.__module__.replace("pyspark", "org.apache.spark")
+    return kind(JavaWrapper._new_java_obj(f"{package}.{kind.__name__}", uid, *values))
+
+
+def _feature_stages(spark: SparkSession, bundle: Bundle) -> dict[str, Any]:
+    jvm, gateway = spark._jvm, spark.sparkContext._gateway
+
+    def strings(values: Sequence[str]) -> Any:
+        """Sent as one text, since filling a JVM array takes a call per element."""
+        if not values:
+            return gateway.new_array(jvm.java.lang.String, 0)
+        separator = f" {uuid.uuid4().hex} "
+        return jvm.java.util.regex.Pattern.compile(separator).split(separator.join(values), -1)
+
+    def scaling(idf: np.ndarray) -> Any:
+        """A bundle does not keep document counts, and applying the idf does not need them."""
+        values = gateway.new_array(jvm.double, len(idf))
+        jvm.java.nio.ByteBuffer.wrap(idf.astype(">f8").tobytes()).asDoubleBuffer().get(values)
+        mllib = jvm.org.apache.spark.mllib
+        no_counts = gateway.new_array(jvm.long, 0)
+        return mllib.feature.IDFModel(mllib.linalg.DenseVector(values), no_counts, 0)
+
+    indexer = _fitted(StringIndexerModel, "labels", strings(bundle.labels))
+    stages = {
+        "assembler": VectorAssembler(inputCols=_ASSEMBLED, outputCol="features"),
+        "labels": indexer.setInputCol("label").setOutputCol("label_index"),
+    }
     for name in FIELDS:
         terms = bundle.space.to_table([name])
-        yield _Stage(
-            STAGES[f"{name}_cv"][0],
-            "feature.CountVectorizerModel",
-            {"inputCol": f"{name}_stem", "outputCol": f"{name}_tf"},
-            {"vocabulary": (strings, terms["term"].to_pylist())},
-        )
-        # A bundle does not keep document counts, and applying the idf does not need them.
-        yield _Stage(
-            STAGES[f"{name}_idf"][0],
-            "feature.IDFModel",
-            {"inputCol": f"{name}_tf", "outputCol": f"{name}_tfidf"},
-            {
-                "idf": _vector(terms["idf"].to_numpy()),
-                "docFreq": (T.ArrayType(T.LongType()), [0] * terms.num_rows),
-                "numDocs": (T.LongType(), 0),
-            },
-        )
-    yield _Stage(
-        STAGES["assembler"][0],
-        "feature.VectorAssembler",
-        {"inputCols": _ASSEMBLED, "outputCol": "features"},
-    )
-    yield _Stage(
-        STAGES["labels"][0],
-        "feature.StringIndexerModel",
-        {"inputCol": "label", "outputCol": "label_index"},
-        {"labelsArray": (T.ArrayType(strings), [list(bundle.labels)])},
-    )
+        counter = _fitted(CountVectorizerModel, f"{name}_cv", strings(terms["term"].to_pylist()))
+        idf = _fitted(IDFModel, f"{name}_idf", scaling(terms["idf"].to_numpy()))
+        stages[f"{name}_cv"] = counter.setInputCol(f"{name}_stem").setOutputCol(f"{name}_tf")
+        stages[f"{name}_idf"] = idf.setInputCol(f"{name}_tf").setOutputCol(f"{name}_tfidf")
+    return stages
 
 
-def _model_stages(bundle: Bundle) -> Iterator[_Stage]:
+def _model_stages(bundle: Bundle) -> dict[str, Any]:
     nb, lr, svm = (bundle.models[name] for name in ("nb", "lr", "svm"))
     n_classes = len(bundle.labels)
-    yield _Stage(
-        STAGES["nb"][0],
-        "classification.NaiveBayesModel",
-        {"modelType": "multinomial"},
-        {
-            "pi": _vector(nb.intercepts),
-            "theta": _matrix(nb.weights),
-            "sigma": _matrix(np.zeros((0, 0))),
-        },
-    )
     if n_classes == 2:
         intercept, weights = lr.contrast()
         lr = LinearModel(np.array([intercept]), weights[np.newaxis])
-    yield _Stage(
-        STAGES["lr"][0],
-        "classification.LogisticRegressionModel",
-        data={
-            "numClasses": (T.IntegerType(), n_classes),
-            "numFeatures": (T.IntegerType(), bundle.space.n_features),
-            "interceptVector": _vector(lr.intercepts),
-            "coefficientMatrix": _matrix(lr.weights),
-            "isMultinomial": (T.BooleanType(), n_classes != 2),
-        },
+    bayes = Vectors.dense(nb.intercepts), _matrix(nb.weights), DenseMatrix(0, 0, [])
+    logistic = _matrix(lr.weights), Vectors.dense(lr.intercepts), n_classes, n_classes != 2
+    machines = OneVsRestModel(
+        [
+            _fitted(LinearSVCModel, f"svm_{idx}", Vectors.dense(weights), intercept)
+            for idx, (weights, intercept) in enumerate(zip(svm.weights, svm.intercepts.tolist()))
+        ]
     )
-    folder = STAGES["svm"][0]
-    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes, "name": "label"}}
-    yield _Stage(
-        folder,
-        "classification.OneVsRestModel",
-        more_metadata={"labelMetadata": json.dumps(classes), "numClasses": n_classes},
-    )
-    yield _Stage(f"{folder}/classifier", "classification.LinearSVC")
-    for idx, (intercept, weights) in enumerate(zip(svm.intercepts.tolist(), svm.weights)):
-        yield _Stage(
-            f"{folder}/model_{idx}",
-            "classification.LinearSVCModel",
-            data={"coefficients": _vector(weights), "intercept": (T.DoubleType(), intercept)},
-        )
+    machines.set(machines.classifier, LinearSVC())
+    return {
+        "nb": _fitted(NaiveBayesModel, "nb", *bayes),
+        "lr": _fitted(LogisticRegressionModel, "lr", *logistic),
+        "svm": machines,
+    }
+
+
+def _matrix(values: np.ndarray) -> DenseMatrix:
+    return DenseMatrix(*values.shape, values.ravel(), isTransposed=True)

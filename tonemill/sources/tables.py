@@ -36,6 +36,8 @@ SCHEMAS = {
         "bundle string, model string, class_idx int, intercept double, weights array<double>"
     ),
     "saved_labels": "bundle string, labels array<string>, meta_text string",
+    "model_files": "bundle string, path string, content binary",
+    "bundle_stemmers": "bundle string, stemmer string",
 }
 
 

@@ -10,7 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tonemill.errors import UsageError
 from tonemill.runtime import is_single_machine
+from tonemill.sources.files import STREAM_LOG, SharedPath
+from tonemill.sources.keyed_table import KeyedTable
 
 # Streams remember every id that they have seen, which is more than a heap holds. These settings
 # keep that state on disk and upload only its changes. A session's own settings take precedence.
@@ -48,6 +51,25 @@ class Inbox:
             maxFilesPerTrigger=self.max_files_per_batch,
         )
 
+    def append(self, rows: DataFrame, path: str, partition_by: str) -> StreamingQuery:
+        """Start appending rows to a Parquet table that only this stream has ever written.
+
+        Readers of such a table see only the files in the stream's log, and Spark skips the batch
+        numbers that the log has. So a table that anything else wrote would lose rows unnoticed.
+        """
+        is_logged = bool(SharedPath(self.spark, f"{path}/{STREAM_LOG}").children())
+        names = SharedPath(self.spark, path).children()
+        has_run = bool(SharedPath(self.spark, f"{self.progress}/offsets").children())
+        if (names and STREAM_LOG not in names) or (is_logged and not has_run):
+            raise UsageError(f"{path} was written by a batch job or another stream; use a new one")
+        writer = rows.writeStream.format("parquet").partitionBy(partition_by)
+        return self.start(writer.option("path", path))
+
+    def keep_current(self, rows: DataFrame, table: KeyedTable) -> StreamingQuery:
+        """Start writing the rows of an aggregation to a keyed table whenever they change."""
+        writer = rows.writeStream.outputMode("update")
+        return self.start(writer.foreachBatch(lambda changed, _: table.upsert(changed)))
+
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream that was built on ``read``."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}

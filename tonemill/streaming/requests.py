@@ -24,8 +24,7 @@ def start_scoring(inbox: Inbox, source: BundleSource, output: str) -> StreamingQ
     The bundle is loaded and checked before the stream starts. To put a new one into service, stop
     the stream and start it again with that bundle; earlier answers stay as they are.
     """
-    writer = answers(inbox.read(REQUESTS), source).writeStream.format("parquet")
-    return inbox.start(writer.partitionBy("status").option("path", output))
+    return inbox.append(answers(inbox.read(REQUESTS), source), output, partition_by="status")
 
 
 def scored_answers(spark: SparkSession, output: str) -> DataFrame:
@@ -43,8 +42,7 @@ def start_latest_by_session(inbox: Inbox, source: BundleSource, output: str) ->
     """Keep ``session_table`` up to date. A late or repeated request never replaces a newer one."""
     requests = inbox.read(REQUESTS).where(is_complete() & F.col("session_id").isNotNull())
     latest = latest_by_session(answer_requests(requests, source.load()))
-    table = session_table(inbox.spark, output)
-    return inbox.start(latest.writeStream.outputMode("update").foreachBatch(table.upsert))
+    return inbox.keep_current(latest, session_table(inbox.spark, output))
 
 
 def hour_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -59,5 +57,4 @@ def hour_table(spark: SparkSession, output: str) -> KeyedTable:
 def start_hourly_sentiment(inbox: Inbox, source: BundleSource, output: str) -> StreamingQuery:
     """Keep ``hour_table`` up to date, counting each request once."""
     hours = sentiment_by_hour(answer_requests(inbox.read(REQUESTS), source.load()))
-    table = hour_table(inbox.spark, output)
-    return inbox.start(hours.writeStream.outputMode("update").foreachBatch(table.upsert))
+    return inbox.keep_current(hours, hour_table(inbox.spark, output))

@@ -13,8 +13,7 @@ from tonemill.operators.metrics import METRICS, model_metrics, vote_counts
 from tonemill.operators.naive_bayes import NaiveBayes
 from tonemill.operators.scoring import predict_labelled
 from tonemill.plans.ingestion import RecordStore, sort_records
-from tonemill.runtime import collect_at_most, stored
-from tonemill.settings import MAX_CLASSES
+from tonemill.runtime import collect_measured, stored
 from tonemill.sources.artifacts import ArtifactFolder, label_artifact
 from tonemill.sources.bundles import BundleSource
 from tonemill.sources.keyed_table import KeyedTable
@@ -27,9 +26,8 @@ _EVERY_REVIEW = -1
 
 def start_ingestion(inbox: Inbox, record_format: str, output: str) -> StreamingQuery:
     """Append each raw record once to the review table or quarantine of a RecordStore at output."""
-    store = RecordStore(inbox.spark, output)
-    writer = sort_records(inbox.read(RAW_RECORDS), record_format).writeStream.format("parquet")
-    return inbox.start(writer.partitionBy("table").option("path", store.path))
+    records = sort_records(inbox.read(RAW_RECORDS), record_format)
+    return inbox.append(records, RecordStore(inbox.spark, output).path, partition_by="table")
 
 
 def metrics_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -60,7 +58,7 @@ def start_naive_bayes(inbox: Inbox, space: FeatureSpace, folder: ArtifactFolder)
 
     def save_model(totals: DataFrame, _batch_id: int) -> None:
         written = stored(totals, f"{folder.path}/sums")
-        sums = collect_at_most(written, MAX_CLASSES * (space.n_features + 1), "sums")
+        sums = collect_measured(written, "the sums by class and feature")
         if sums.num_rows == 0:
             return
         labels, classes = np.unique(sums["label"].to_numpy(), return_inverse=True)
