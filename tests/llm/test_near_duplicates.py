@@ -7,7 +7,8 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, with_clashes
 from tests.support import assert_same_table, rows
-from tonemill.llm import frames, queries, queries_sql
+from tonemill import runtime
+from tonemill.llm import queries, queries_sql
 from tonemill.llm.components import connected_components
 from tonemill.llm.near_duplicates import (
     NearDuplicateSettings,
@@ -54,12 +55,13 @@ def tangled_corpus():
 
 def test_groups_equal_those_of_comparing_all_pairs(spark):
     texts = tangled_corpus()
-    found = near_duplicate_groups(documents(spark, texts), NearDuplicateSettings(block_size=8))
+    settings = NearDuplicateSettings(block_size=8, crowded_from=12)
+    found = near_duplicate_groups(documents(spark, texts), settings)
     assert rows(found) == brute_force(texts)
 
 
 def test_the_query_matches_its_statement_also_without_broadcasts(spark, sample_tables, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(runtime, "MAX_JOIN_BROADCAST_BYTES", 0)
     found = queries.near_duplicates(spark, sample_tables).toArrow()
     assert_same_table(found, run_sql(sample_tables, queries_sql.NEAR_DUPLICATES))
 

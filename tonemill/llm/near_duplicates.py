@@ -4,8 +4,11 @@
 2. Representatives that agree on a whole band of registers share a bucket.
 3. Each is tried against the leaders of its buckets. That joins a group of near copies with work
    in proportion to its size, however large it is.
-4. In buckets that still hold several groups, the pairs across groups are tried, in tiles of
-   bounded size. No bucket is capped, so every link that could change a group is looked at.
+4. In buckets that still hold several groups, the pairs across groups are tried. A small bucket
+   gives a bounded number of them.
+5. Crowded buckets are not capped, and list no pairs. Those around the same group form a crowd.
+   The shingles that a member has alone bound its overlap with any other, which rules out most of
+   a crowd that a shared passage has drawn. The rest is tried in place, in tiles of bounded size.
 
 To be tried, a pair has its similarity estimated from both sketches; unless that rules the
 threshold out, the full sets decide.
@@ -15,25 +18,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.arrays import GOLDEN, ranges, runs_within
+from tonemill.llm.arrays import GOLDEN, owners, ranges, runs_within
 from tonemill.llm.components import connected_components, extended, relabelled
-from tonemill.llm.frames import (
-    broadcast_if_small,
-    flat_map_batches,
-    from_texts,
-    materialised,
-    with_fields,
-)
+from tonemill.llm.frames import flat_map_batches, from_texts, with_fields
 from tonemill.llm.set_sketch import Comparison, sketch
-from tonemill.llm.shingles import overlaps, shingle_sets
+from tonemill.llm.shingles import private_shingles, shingle_sets
+from tonemill.runtime import broadcast_if_small, materialised
 
 _PAIRS_AT_ONCE = 1 << 14
+_BLOCK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,8 @@ class NearDuplicateSettings:
     """Documents are linked if the Jaccard similarity of their shingles reaches ``min_percent``.
 
     With the defaults, a pair at exactly the threshold is missed less than once in ten million
-    times, and closer pairs more rarely still. A tile compares two blocks of ``block_size``.
+    times, and closer pairs more rarely still. A bucket is crowded from ``crowded_from`` members
+    on, and a tile compares two blocks of ``block_size``; neither changes the result.
     """
 
     shingle_words: int = 5
@@ -50,6 +51,11 @@ class NearDuplicateSettings:
     registers_per_band: int = 5
     sigmas: float = 5.5
     block_size: int = 128
+    crowded_from: int = 32
+
+    def is_enough(self, common: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes are linked if they have so many shingles in common."""
+        return 100 * common >= self.min_percent * (n_left + n_right - common)
 
 
 def near_duplicate_groups(
@@ -74,10 +80,12 @@ def near_duplicate_groups(
 
     led = _plausible(_pairs_with_leaders(members), registers, settings)
     groups = connected_components(_confirmed(led, texts, settings))
-    across = _pairs_across_groups(members, groups, registers, settings)
-    bridges = _confirmed(across, texts, settings)
-    bridges = bridges.select(F.col("left_group").alias("left"), F.col("right_group").alias("right"))
-    groups = extended(groups, connected_components(bridges))
+    mixed = _mixed_buckets(members, groups)
+    is_crowded = F.col("n_members") >= settings.crowded_from
+    across = _pairs_in_small_buckets(mixed.where(~is_crowded), registers, settings)
+    bridges = _confirmed(across, texts, settings).select("left_group", "right_group")
+    crowds = _crowds(mixed.where(is_crowded), registers, texts, settings)
+    groups = extended(groups, connected_components(_bridges(crowds, settings).union(bridges)))
 
     labels = materialised(extended(copies, groups), "groups")
     own = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -149,81 +157,117 @@ def _pairs_with_leaders(members: DataFrame) -> DataFrame:
     return materialised(best.select(*ends).distinct(), "pairs")
 
 
-def _pairs_across_groups(
-    members: DataFrame, groups: DataFrame, sketches: DataFrame, settings: NearDuplicateSettings
-) -> DataFrame:
-    """Each plausible pair that shares a bucket but no group, once, with the groups of its ends.
-
-    A bucket is dealt into blocks. Those of its largest group come last and never meet each other.
-    """
+def _mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several groups, with the ``largest`` of these."""
     placed = members.select("bucket", "band", "doc_id", F.col("doc_id").alias("group"))
     placed = relabelled(placed, "group", groups)
     sizes = placed.groupBy("bucket", "group").count()
-    mixed = sizes.groupBy("bucket").agg(
+    buckets = sizes.groupBy("bucket").agg(
         F.max_by("group", "count").alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / settings.block_size).alias("n_open"),
-        F.ceil(F.max("count") / settings.block_size).alias("n_closed"),
-    )
-    mixed = materialised(mixed.where(F.col("n_open") > 0), "mixed")
-
-    n_open, n_closed, lot = F.col("n_open"), F.col("n_closed"), F.xxhash64("doc_id")
-    is_closed = F.col("group") == F.col("largest")
-    block = F.when(is_closed, n_open + F.pmod(lot, n_closed)).otherwise(F.pmod(lot, n_open))
-    n_met = F.when(is_closed, n_open).otherwise(n_open + n_closed)
-    member = F.struct("block", "doc_id", "group", "n_shingles", "registers")
-    tiles = (
-        placed.join(mixed, "bucket")
-        .join(sketches, "doc_id")
-        .withColumn("block", block)
-        .withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
-        .groupBy("bucket", "band", F.least("block", "met"), F.greatest("block", "met"))
-        .agg(
-            F.sort_array(F.collect_list(member)).alias("members"),
-            F.count_if(F.col("block") <= F.col("met")).alias("n_first"),
-            F.count_if(F.col("block") >= F.col("met")).alias("n_second"),
-        )
+        F.sum("count").alias("n_members"),
+        F.count("*").alias("n_groups"),
     )
+    mixed = materialised(buckets.where(F.col("n_groups") > 1), "mixed")
+    return placed.join(mixed, "bucket")
 
-    def search_tiles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return _search_tiles(batch, settings)
 
+def _pairs_in_small_buckets(
+    members: DataFrame, sketches: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """Each plausible pair across groups, from the first band on which it agrees."""
+
+    def search_buckets(buckets: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes = buckets["members"].value_lengths().to_numpy()
+        rows = pa.RecordBatch.from_struct_array(buckets["members"].flatten())
+        band, ends = buckets["band"].to_numpy().repeat(sizes), np.cumsum(sizes).repeat(sizes)
+        for pairs in _candidates(rows, np.arange(len(rows)) + 1, ends, settings):
+            own = pairs.first_band == band[pairs.left]
+            sides = pairs.left[own], pairs.right[own]
+            columns = [rows[name].take(side) for name in ("doc_id", "group") for side in sides]
+            yield pa.record_batch(columns, ["left", "right", "left_group", "right_group"])
+
+    unbounded = F.col("n_shingles").alias("max_common")
+    listed = F.collect_list(F.struct("doc_id", "group", "n_shingles", unbounded, "registers"))
+    sketched = members.join(sketches, "doc_id")
+    buckets = sketched.groupBy("bucket", "band").agg(listed.alias("members"))
     kind = members.schema["doc_id"].dataType.simpleString()
     returns = f"`left` {kind}, `right` {kind}, left_group {kind}, right_group {kind}"
-    tiles = tiles.select("band", "members", "n_first", "n_second")
-    return flat_map_batches(tiles, search_tiles, returns)
-
-
-def _search_tiles(
-    tiles: pa.RecordBatch, settings: NearDuplicateSettings
-) -> Iterator[pa.RecordBatch]:
-    """Compare the sketches of each tile's first block with the later ones of its second block."""
-    members, sizes = tiles["members"].flatten(), tiles["members"].value_lengths().to_numpy()
-    ids, groups = members.field("doc_id"), members.field("group")
-    group = groups.dictionary_encode().indices.to_numpy()
-    n_shingles = members.field("n_shingles").to_numpy()
-    registers = _as_matrix(members.field("registers"))
-    bands = _band_codes(registers, settings.registers_per_band)
-    band, n_first, n_second = (
-        np.repeat(tiles[name].to_numpy(), sizes) for name in ("band", "n_first", "n_second")
+    return flat_map_batches(buckets, search_buckets, returns)
+
+
+def _crowds(
+    members: DataFrame, sketches: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """Each crowd's members that can have a link in it, with sketch, text and ``max_common``."""
+    places = members.groupBy("doc_id", "group").agg(F.collect_set("largest").alias("crowds"))
+    documents = materialised(places.join(sketches, "doc_id").join(texts, "doc_id"), "crowded")
+    total = documents.agg(F.sum("n_shingles")).first()[0] or 0
+    private = private_shingles(documents, settings.shingle_words, total)
+    max_common = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
+    bounded = documents.join(private, "doc_id", "left").withColumn("max_common", max_common)
+    hopeful = bounded.where(100 * F.col("max_common") >= settings.min_percent * F.col("n_shingles"))
+    columns = ("doc_id", "group", "n_shingles", "max_common", "registers", "text")
+    return materialised(hopeful.select(F.explode("crowds").alias("crowd"), *columns), "crowds")
+
+
+def _bridges(crowds: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """(left, right) for the groups that a confirmed link within a crowd joins.
+
+    A crowd is dealt into blocks. Those of its own group come last and never meet each other.
+    """
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        (rows,) = tile.sort_by("block").combine_chunks().to_batches()
+        block, place = rows["block"].to_numpy(), np.arange(len(rows))
+        starts = np.maximum(place + 1, np.searchsorted(block, block[-1]))
+        ends = np.where(block == block[0], len(rows), starts)
+        a, b, _ = map(np.concatenate, zip(*_candidates(rows, starts, ends, settings)))
+        found = _is_link(rows["text"], a, b, settings)
+        links = pa.table([rows["group"].take(end[found]) for end in (a, b)], ["left", "right"])
+        return links.group_by(links.column_names, use_threads=False).aggregate([])
+
+    is_own = F.col("group") == F.col("crowd")
+    load = F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / settings.block_size))
+    n_blocks = crowds.groupBy("crowd").agg(
+        F.ceil(F.sum(F.when(~is_own, load))).alias("n_other"),
+        F.ceil(F.sum(F.when(is_own, load).otherwise(0))).alias("n_own"),
+    )
+    n_other, n_own, lot = F.col("n_other"), F.col("n_own"), F.xxhash64("doc_id")
+    block = F.when(is_own, n_other + F.pmod(lot, n_own)).otherwise(F.pmod(lot, n_other))
+    n_met = F.when(is_own, n_other).otherwise(n_other + n_own)
+    kind = crowds.schema["group"].dataType.simpleString()
+    return (
+        crowds.join(materialised(n_blocks.where(n_other > 0), "blocks"), "crowd")
+        .withColumn("block", block)
+        .withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
+        .groupBy("crowd", F.least("block", "met"), F.greatest("block", "met"))
+        .applyInArrow(search_tile, f"`left` {kind}, `right` {kind}")
     )
 
-    place, stop = np.arange(len(members)), np.repeat(np.cumsum(sizes), sizes)
-    start = np.maximum(place + 1, stop - n_second)
-    n_partners = np.where(ranges(0, sizes) < n_first, stop - start, 0)
+
+class _Pairs(NamedTuple):
+    left: np.ndarray
+    right: np.ndarray
+    first_band: np.ndarray
+
+
+def _candidates(
+    rows: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray, settings: NearDuplicateSettings
+) -> Iterator[_Pairs]:
+    """Of each row's range of partners, the plausible ones in other groups that share a band."""
+    group = rows["group"].dictionary_encode().indices.to_numpy()
+    sizes, max_common = rows["n_shingles"].to_numpy(), rows["max_common"].to_numpy()
+    registers = _as_matrix(rows["registers"])
+    bands, n_partners = _band_codes(registers, settings.registers_per_band), ends - starts
     for part in runs_within(n_partners, _PAIRS_AT_ONCE):
-        a, b = place[part].repeat(n_partners[part]), ranges(start[part], n_partners[part])
-        small, large = (pick(n_shingles[a], n_shingles[b]) for pick in (np.minimum, np.maximum))
-        is_open = (group[a] != group[b]) & (100 * small >= settings.min_percent * large)
+        a, b = part.start + owners(n_partners[part]), ranges(starts[part], n_partners[part])
+        common = np.minimum(max_common[a], max_common[b])
+        is_open = (group[a] != group[b]) & settings.is_enough(common, sizes[a], sizes[b])
         a, b = a[is_open], b[is_open]
-        # A pair belongs to the first band on which it agrees.
-        is_first = (bands[a] == bands[b]).argmax(axis=1) == band[a]
-        a, b = a[is_first], b[is_first]
-        found = _may_link(registers[a], registers[b], n_shingles[a], n_shingles[b], settings)
-        a, b = a[found], b[found]
-        yield pa.record_batch(
-            [ids.take(a), ids.take(b), groups.take(a), groups.take(b)],
-            ["left", "right", "left_group", "right_group"],
-        )
+        agree = bands[a] == bands[b]
+        a, b, first_band = (each[agree.any(axis=1)] for each in (a, b, agree.argmax(axis=1)))
+        found = _may_link(registers[a], registers[b], sizes[a], sizes[b], settings)
+        yield _Pairs(a[found], b[found], first_band[found])
 
 
 def _band_codes(registers: np.ndarray, registers_per_band: int) -> np.ndarray:
@@ -250,8 +294,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, settings: NearDuplicateSettin
     """The pairs whose full sets reach the threshold."""
 
     def is_link(left: pa.Array, right: pa.Array) -> pa.Array:
-        common, either = overlaps(left, right, settings.shingle_words)
-        return pa.array(100 * common >= settings.min_percent * either)
+        both = pa.concat_arrays([left, right]).fill_null("").dictionary_encode()
+        first, second = both.indices.to_numpy().reshape(2, -1)
+        return pa.array(_is_link(both.dictionary, first, second, settings))
 
     return _where_ends(pairs, texts, from_texts(is_link, "boolean", "left_text", "right_text"))
 
@@ -276,6 +321,15 @@ def _may_link(
     return compared.may_reach(settings.min_percent / 100, settings.sigmas)
 
 
+def _is_link(
+    texts: pa.Array, first: np.ndarray, second: np.ndarray, settings: NearDuplicateSettings
+) -> np.ndarray:
+    """Whether the full sets of each pair of texts, given by their places, reach the threshold."""
+    needed, (a, b) = np.unique(np.stack([first, second]), return_inverse=True)
+    sets = shingle_sets(texts.take(needed), settings.shingle_words)
+    return settings.is_enough(sets.n_common(a, b), sets.sizes[a], sets.sizes[b])
+
+
 def _as_binary(matrix: np.ndarray) -> pa.Array:
     kind = pa.binary(matrix.shape[1] * matrix.itemsize)
     rows = pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.tobytes())])

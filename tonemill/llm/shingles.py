@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tonemill.llm.arrays import (
     GOLDEN,
@@ -16,7 +20,10 @@ from tonemill.llm.arrays import (
     reduce_rows,
     scramble,
 )
-from tonemill.llm.words import split_words
+from tonemill.llm.frames import flat_map_batches
+from tonemill.llm.words import split_words, text_slices
+
+_SHINGLES_PER_LOT = 1 << 18
 
 
 class ShingleSets(NamedTuple):
@@ -29,8 +36,11 @@ class ShingleSets(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
-    def of(self, text: int) -> np.ndarray:
-        return self.hashes[self.bounds[text] : self.bounds[text + 1]]
+    def n_common(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The size of the intersection of each pair of sets."""
+        sets = np.split(self.hashes, self.bounds[1:])
+        sizes = (len(np.intersect1d(sets[a], sets[b], True)) for a, b in zip(first, second))
+        return np.fromiter(sizes, np.int64, len(first))
 
     def fingerprints(self) -> np.ndarray:
         """Two 64-bit sums for each set, which together identify it."""
@@ -65,12 +75,34 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     return ShingleSets(hashes[kept], np.searchsorted(kept, bounds))
 
 
-def overlaps(left: pa.Array, right: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sizes of the intersection and the union of the full sets of each pair of texts."""
-    texts = pa.concat_arrays([left, right]).fill_null("").dictionary_encode()
-    sets = shingle_sets(texts.dictionary, width)
-    first, second = texts.indices.to_numpy().reshape(2, -1)
-    common = np.array(
-        [len(np.intersect1d(sets.of(a), sets.of(b), True)) for a, b in zip(first, second)], np.int64
-    )
-    return common, sets.sizes[first] + sets.sizes[second] - common
+def private_shingles(documents: DataFrame, width: int, n_shingles: int) -> DataFrame:
+    """(doc_id, n_private): how many of a document's shingles none of the others has, if any.
+
+    The ``n_shingles`` of all documents are dealt by hash into lots of bounded size. Each slice of
+    texts sends a shingle only once, so a common one is no hot key.
+    """
+    n_partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_lots = max(4 * n_partitions, n_shingles // _SHINGLES_PER_LOT)
+
+    def deal_shingles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batch["text"], 4 << 20):
+            sets = shingle_sets(batch["text"][part], width)
+            hashes, first, count = np.unique(sets.hashes, return_index=True, return_counts=True)
+            owner = batch["doc_id"][part].take(pa.array(owners(sets.sizes)[first], mask=count > 1))
+            lots, starts = np.unique((hashes >> 32) * n_lots >> 32, return_index=True)
+            bounds = np.append(starts, len(hashes))
+            lists = (pa.ListArray.from_arrays(bounds, v) for v in (hashes.view(np.int64), owner))
+            yield pa.record_batch([lots.view(np.int64), *lists], ["lot", "hashes", "owners"])
+
+    def count_private(lot: pa.Table) -> pa.Table:
+        hashes, owner = pc.list_flatten(lot["hashes"]).to_numpy(), pc.list_flatten(lot["owners"])
+        _, first, count = np.unique(hashes, return_index=True, return_counts=True)
+        counts = owner.take(first[count == 1]).drop_null().value_counts()
+        return pa.table({"tally": pa.ListArray.from_arrays([0, len(counts)], counts)})
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    lots = f"lot long, hashes array<long>, owners array<{kind}>"
+    dealt = flat_map_batches(documents.select("doc_id", "text"), deal_shingles, lots).groupBy("lot")
+    tallies = dealt.applyInArrow(count_private, f"tally array<struct<values:{kind}, counts:long>>")
+    shares = tallies.select(F.inline("tally")).toDF("doc_id", "n_private")
+    return shares.groupBy("doc_id").agg(F.sum("n_private").alias("n_private"))
