@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tonemill.functions.arrow import as_lists, count_pairs, shared
 from tonemill.llm.arrays import bounds_of, differs_from_previous, owners, ranges
 from tonemill.llm.fm_index import FMIndex
-from tonemill.llm.frames import from_texts, materialised, rows_where, unused_name, with_fields
+from tonemill.llm.frames import from_texts, rows_where, unused_name, with_fields
 from tonemill.llm.words import NOT_ALPHANUMERIC, Words, split_words
-from tonemill.runtime import union_all
+from tonemill.runtime import materialised, union_all
 
 # Symbols of the index: what parts documents, a benchmark word that the shard lacks, then words.
 _BORDER, _ABSENT, _FIRST_WORD = 1, 2, 3

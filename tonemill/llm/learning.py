@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.frames import materialised
-from tonemill.runtime import collect_at_most
+from tonemill.runtime import collect_at_most, materialised
 
 MAX_CLASSES = 10_000
 _DRAWS = 1 << 53

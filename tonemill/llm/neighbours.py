@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.llm.arrays import owners, ranges
-from tonemill.llm.frames import materialised
 from tonemill.llm.multiprobe import HashFamily, candidates, lift_queries, lift_rows
-from tonemill.runtime import ship_package, small_frame
+from tonemill.runtime import materialised, ship_package, small_frame
 
 
 @dataclass(frozen=True)

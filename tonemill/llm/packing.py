@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.errors import UsageError
-from tonemill.llm.frames import materialised, unused_name, with_fields
+from tonemill.llm.frames import unused_name, with_fields
 from tonemill.llm.linear_grouping import Placement, plan_packing
-from tonemill.runtime import collect_at_most, small_frame
+from tonemill.runtime import collect_at_most, materialised, small_frame
 
 _LOTS_PER_PARTITION = 4
 
