@@ -18,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.arrow import shared
-from tonemill.llm.arrays import differs_from_previous, owners, reduce_rows
+from tonemill.functions.arrow import count_pairs, shared
+from tonemill.llm.arrays import owners, reduce_rows, runs_within
 from tonemill.llm.frames import from_texts, rows_where
 from tonemill.llm.learning import Adam, Examples, SampleLimit, sample_examples, sigmoid
 from tonemill.llm.subwords import GramRule, Windows
 from tonemill.llm.words import text_slices
 
+_WORDS_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -99,14 +101,16 @@ def _telling_buckets(
 ) -> np.ndarray:
     """The buckets whose n-grams lean towards toxic texts. A word counts once per text."""
     n_words, rule = len(windows.vocabulary), settings.grams
-    seen = np.sort(owners(np.diff(windows.cuts[windows.bounds])) * n_words + windows.codes)
-    text, word = np.divmod(seen[differs_from_previous(seen)], max(1, n_words))
-    by_word = np.bincount(word * 2 + is_toxic[text], minlength=2 * n_words).reshape(-1, 2)
+    by_word, bounds = np.zeros((n_words, 2), np.float32), windows.cuts[windows.bounds]
+    for texts in runs_within(np.diff(bounds), _WORDS_AT_ONCE):
+        codes = windows.codes[bounds[texts.start] : bounds[texts.stop]]
+        text, word, _ = count_pairs(owners(np.diff(bounds)[texts]), codes)
+        np.add.at(by_word.reshape(-1), word * 2 + is_toxic[texts][text], np.float32(1))
 
     clean, toxic = counts = np.zeros((2, rule.n_buckets), np.float32)
-    for part in text_slices(windows.vocabulary, 16 << 20):
+    for part in text_slices(windows.vocabulary):
         grams = rule.apply(windows.vocabulary[part])
-        for total, of_words in zip(counts, by_word[part].T.astype(np.float32)):
+        for total, of_words in zip(counts, by_word[part].T):
             np.add.at(total, grams.buckets, np.repeat(of_words, grams.counts))
 
     share = (toxic.sum() + 1) / (counts.sum() + 2)
@@ -156,7 +160,7 @@ def _embedded_grams(vocabulary: pa.Array, model: ToxicityModel) -> list[np.ndarr
     row_of_bucket = np.full(model.settings.grams.n_buckets, -1, np.int32)
     row_of_bucket[model.buckets] = np.arange(len(model.buckets))
     parts = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for part in text_slices(vocabulary, 16 << 20):
+    for part in text_slices(vocabulary):
         grams = model.settings.grams.apply(vocabulary[part])
         rows = row_of_bucket[grams.buckets]
         words = owners(grams.counts)[rows >= 0]
