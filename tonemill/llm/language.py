@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tonemill.functions.arrow import shared
 from tonemill.llm.arrays import bounds_of, owners, ranges, reduce_rows
 from tonemill.llm.frames import from_texts, with_fields
-from tonemill.llm.learning import Examples, SampleLimit, sample_examples, sigmoid
+from tonemill.llm.learning import Examples, SampleLimit, returning_memory, sample_examples, sigmoid
 from tonemill.llm.subwords import GramRule, Windows
 from tonemill.llm.words import text_slices
 
@@ -150,8 +150,10 @@ def fit_languages(
     label_column: str = "lang",
 ) -> LanguageModel:
     """Learn from a sample of the documents of known language, bounded by ``settings.sample``."""
-    examples = sample_examples(documents, documents, label_column, settings.sample)
-    return LanguageModel.fit(examples, settings)
+    with returning_memory():
+        return LanguageModel.fit(
+            sample_examples(documents, documents, label_column, settings.sample), settings
+        )
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -25,7 +25,14 @@ from tonemill.llm.arrays import (
     split_evenly,
 )
 from tonemill.llm.frames import from_texts, rows_where, with_fields
-from tonemill.llm.learning import Adam, Examples, SampleLimit, sample_examples, sigmoid
+from tonemill.llm.learning import (
+    Adam,
+    Examples,
+    SampleLimit,
+    returning_memory,
+    sample_examples,
+    sigmoid,
+)
 from tonemill.llm.words import split_words, text_slices
 
 # Kinds of bytes. All others, which are ASCII symbols and control characters, are one more kind.
@@ -212,8 +219,10 @@ def fit_quality(
     label_column: str = "quality",
 ) -> QualityModel:
     """Learn from a sample of the documents that have a label, bounded by ``settings.sample``."""
-    examples = sample_examples(documents, labels, label_column, settings.sample)
-    return QualityModel.fit(examples, settings)
+    with returning_memory():
+        return QualityModel.fit(
+            sample_examples(documents, labels, label_column, settings.sample), settings
+        )
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

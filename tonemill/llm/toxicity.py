@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from tonemill.functions.arrow import count_pairs, shared
 from tonemill.llm.arrays import owners, reduce_rows, runs_within
 from tonemill.llm.frames import from_texts, rows_where
-from tonemill.llm.learning import Adam, Examples, SampleLimit, sample_examples, sigmoid
+from tonemill.llm.learning import (
+    Adam,
+    Examples,
+    SampleLimit,
+    returning_memory,
+    sample_examples,
+    sigmoid,
+)
 from tonemill.llm.subwords import GramRule, Windows
 from tonemill.llm.words import text_slices
 
@@ -175,8 +182,10 @@ def fit_toxicity(
     label_column: str = "toxic",
 ) -> ToxicityModel:
     """Learn from a sample of the documents that have a label, bounded by ``settings.sample``."""
-    examples = sample_examples(documents, labels, label_column, settings.sample)
-    return ToxicityModel.fit(examples, settings)
+    with returning_memory():
+        return ToxicityModel.fit(
+            sample_examples(documents, labels, label_column, settings.sample), settings
+        )
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
