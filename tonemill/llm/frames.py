@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +21,18 @@ from tonemill.runtime import ship_package
 _ROWS_AT_ONCE = 1_000
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Give the system back what a block has freed.
+
+    Arrow and NumPy have an allocator each, and either would keep its peak for the process's life.
+    """
+    yield
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def from_texts(
     compute: Callable[..., pa.Array],
     returns: str,
@@ -28,8 +43,9 @@ def from_texts(
     """A column computed from slices of a text column, and of others, that are bounded in bytes."""
 
     def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = text_slices(columns[0], max_bytes)
-        return pa.concat_arrays([compute(*(each[part] for each in columns)) for part in parts])
+        parts = ([each[part] for each in columns] for part in text_slices(columns[0], max_bytes))
+        with returning_memory():
+            return pa.concat_arrays([compute(*part) for part in parts])
 
     in_slices.__name__ = compute.__name__
     return arrow_column(in_slices, returns, text, *others)
@@ -42,7 +58,8 @@ def flat_map_batches(
 
     def for_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from compute(batch)
+            with returning_memory():
+                yield from compute(batch)
 
     for_each.__name__ = compute.__name__
     ship_package(frame.sparkSession)

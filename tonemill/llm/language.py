@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 
 from tonemill.functions.arrow import shared
 from tonemill.llm.arrays import bounds_of, owners, ranges, reduce_rows
-from tonemill.llm.frames import from_texts, with_fields
-from tonemill.llm.learning import Examples, SampleLimit, returning_memory, sample_examples, sigmoid
+from tonemill.llm.frames import from_texts, returning_memory, with_fields
+from tonemill.llm.learning import Examples, SampleLimit, sample_examples, sigmoid
 from tonemill.llm.subwords import GramRule, Windows
 from tonemill.llm.words import text_slices
 
@@ -170,4 +170,4 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return sent.value.identify(texts)
 
     returns = "language string, confidence double, ambiguous boolean"
-    return with_fields(documents, from_texts(language, returns, "text", max_bytes=8 << 20))
+    return with_fields(documents, from_texts(language, returns, "text", max_bytes=4 << 20))

@@ -24,15 +24,8 @@ from tonemill.llm.arrays import (
     reduce_rows,
     split_evenly,
 )
-from tonemill.llm.frames import from_texts, rows_where, with_fields
-from tonemill.llm.learning import (
-    Adam,
-    Examples,
-    SampleLimit,
-    returning_memory,
-    sample_examples,
-    sigmoid,
-)
+from tonemill.llm.frames import from_texts, returning_memory, rows_where, with_fields
+from tonemill.llm.learning import Adam, Examples, SampleLimit, sample_examples, sigmoid
 from tonemill.llm.words import split_words, text_slices
 
 # Kinds of bytes. All others, which are ASCII symbols and control characters, are one more kind.

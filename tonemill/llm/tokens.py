@@ -16,10 +16,10 @@ from tokenizers import Tokenizer
 
 from tonemill.functions.arrow import shared
 from tonemill.llm.arrays import bounds_of, owners, ranges
-from tonemill.llm.frames import flat_map_batches
+from tonemill.llm.frames import flat_map_batches, returning_memory
 from tonemill.llm.words import split_words, text_slices
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _MEMO_BYTES = 32 << 20
 _CALL_BYTES = 1 << 17
 _SPACING_PROBE = " It's  a\tTest,\n\nof 12\vkinds \r\nof\fspacing: été ! "
@@ -45,7 +45,8 @@ def token_pieces(
     def cut_into_pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
         for part in text_slices(batch["text"], _SLICE_BYTES):
-            ids, bounds = encoder.encode(batch["text"][part])
+            with returning_memory():
+                ids, bounds = encoder.encode(batch["text"][part])
             ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<i4"), np.diff(bounds) + 1
             n_pieces = -(-sizes // max_tokens)
             document, piece = owners(n_pieces), ranges(0, n_pieces)

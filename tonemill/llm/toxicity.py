@@ -20,15 +20,8 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.arrow import count_pairs, shared
 from tonemill.llm.arrays import owners, reduce_rows, runs_within
-from tonemill.llm.frames import from_texts, rows_where
-from tonemill.llm.learning import (
-    Adam,
-    Examples,
-    SampleLimit,
-    returning_memory,
-    sample_examples,
-    sigmoid,
-)
+from tonemill.llm.frames import from_texts, returning_memory, rows_where
+from tonemill.llm.learning import Adam, Examples, SampleLimit, sample_examples, sigmoid
 from tonemill.llm.subwords import GramRule, Windows
 from tonemill.llm.words import text_slices
 
@@ -96,8 +89,11 @@ class ToxicityModel:
         rule, windows = self.settings.grams, Windows.of(texts, self.settings.window_words)
         by_bucket = np.zeros(rule.n_buckets, np.float32)
         by_bucket[self.buckets] = self.gram_margins()
-        grams = rule.apply(windows.vocabulary)
-        by_word = reduce_rows(np.add, by_bucket[grams.buckets], grams.bounds) / grams.counts
+        by_word = np.empty(len(windows.vocabulary))
+        for part in text_slices(windows.vocabulary):
+            grams = rule.apply(windows.vocabulary[part])
+            sums = reduce_rows(np.add, by_bucket[grams.buckets], grams.bounds)
+            by_word[part] = sums / grams.counts
         by_window = reduce_rows(np.add, by_word[windows.codes], windows.cuts) / windows.sizes
         worst = reduce_rows(np.maximum, by_window, windows.bounds)
         return sigmoid(worst + self.bias[1] - self.bias[0])
