@@ -113,7 +113,9 @@ class WebArchive:
 
         entries = self.index.look_up(prefixes).select(F.from_json("value", _ENTRY).alias("entry"))
         places = entries.select("entry.record", "entry.response")
-        nearby = places.repartition("record.file", F.shiftright("record.offset", 20))
+        # Places are tiny beside their records, so Spark must not merge partitions by size.
+        n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        nearby = places.repartition(n_tasks, "record.file", F.shiftright("record.offset", 20))
         return map_rows(nearby.sortWithinPartitions("record"), read_records, _CAPTURES)
 
 
