@@ -1,6 +1,7 @@
 """Stored tables and bundles across runs, crashes and input without ids."""
 
 import json
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -14,6 +15,7 @@ from tonemill import runtime
 from tonemill.bundle import Bundle, FeatureSpace, LinearModel
 from tonemill.cli import run_job
 from tonemill.errors import TooLargeError, UsageError
+from tonemill.operators import training_set
 from tonemill.operators.explanations import strongest_contributions
 from tonemill.operators.naive_bayes import NaiveBayes
 from tonemill.plans import refresh
@@ -21,7 +23,7 @@ from tonemill.plans.ingestion import RecordStore
 from tonemill.plans.release import Service
 from tonemill.plans.scoring import answers, score_pairs
 from tonemill.plans.training import train
-from tonemill.runtime import shared_folder, small_frame
+from tonemill.runtime import scratch_folder, small_frame
 from tonemill.sources.artifacts import SCHEMAS, ArtifactFolder
 from tonemill.sources.files import SharedPath
 from tonemill.streaming import requests
@@ -34,6 +36,19 @@ class Crash(Exception):
     pass
 
 
+@pytest.fixture
+def vector_folders(monkeypatch):
+    """The folders made for vectors. The shared folder may also hold those of other applications."""
+    made = []
+
+    def make_and_note(spark, purpose):
+        made.append(scratch_folder(spark, purpose))
+        return made[-1]
+
+    monkeypatch.setattr(training_set, "scratch_folder", make_and_note)
+    return made
+
+
 @pytest.fixture
 def crash_at(monkeypatch):
     """Make the run die once, just before it writes the stamp of the given artifact."""
@@ -145,17 +160,34 @@ def test_a_crash_while_a_draft_is_put_into_place_leaves_the_new_bundle(spark, tm
     assert folder.load().digest() == contrary_bundle().digest()
 
 
-def test_training_saves_in_order_and_leaves_no_vectors_or_old_trials(spark, tmp_path):
+def test_no_fit_outlives_a_failed_training(spark, tmp_path, crash_at, vector_folders):
+    counted = []
+
+    class SlowBayes(NaiveBayes):
+        def fit(self, data, *folds):
+            time.sleep(3)
+            counted.append(data.stored_vectors().count())
+            return super().fit(data, *folds)
+
+    recipe = replace(THREE_BAYES, candidates=THREE_BAYES.candidates | {"svm": [SlowBayes()]})
+    crash_at("lr")
+    with pytest.raises(Crash) as crash:
+        train(reviews_frame(spark, LABELLED), ArtifactFolder(spark, str(tmp_path)), recipe)
+    assert crash.match("lr") and len(counted) == 1
+    assert [SharedPath(spark, each).exists() for each in vector_folders] == [False]
+
+
+def test_training_saves_in_order_and_leaves_no_vectors_or_old_trials(
+    spark, tmp_path, vector_folders
+):
     folder, reviews = ArtifactFolder(spark, str(tmp_path)), reviews_frame(spark, LABELLED)
-    before = set(SharedPath(spark, shared_folder(spark)).children())
     train(reviews, folder, replace(THREE_BAYES, n_folds=2))
     times = [(tmp_path / name / "_stamp.json").stat().st_mtime_ns for name in SCHEMAS]
     assert times == sorted(times)
     assert spark.read.parquet(str(tmp_path / "reports/search")).count() == 6
     train(reviews, folder, THREE_BAYES)
     assert spark.read.parquet(str(tmp_path / "reports/search")).isEmpty()
-    left = set(SharedPath(spark, shared_folder(spark)).children()) - before
-    assert not [name for name in left if "vectors" in name]
+    assert [SharedPath(spark, each).exists() for each in vector_folders] == [False, False]
     assert not list(tmp_path.glob("draft/*/*.parquet"))
 
 

@@ -143,11 +143,11 @@ def _fit_and_save(
     all_trials = small_frame(data.spark, [], "model string")
     # Naive Bayes takes moments, so it is made safe before the long fits start side by side.
     for names in ([name for name in pending if name == "nb"], iterative):
-        fits = results_in_turn(data.spark, [partial(fit, name) for name in names])
-        for name, (model, trials) in zip(names, fits, strict=True):
-            save({name: model.to_table()})
-            if trials is not None:
-                all_trials = all_trials.unionByName(trials, allowMissingColumns=True)
+        with closing(results_in_turn(data.spark, [partial(fit, name) for name in names])) as fits:
+            for name, (model, trials) in zip(names, fits, strict=True):
+                save({name: model.to_table()})
+                if trials is not None:
+                    all_trials = all_trials.unionByName(trials, allowMissingColumns=True)
     return all_trials
 
 

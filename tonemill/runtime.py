@@ -141,6 +141,7 @@ def results_in_turn(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     """Run actions side by side, giving each result as soon as it and all before it are there.
 
     The actions inherit the caller's job group and tags, so cancelling the caller reaches them.
+    A caller that may stop early closes the iterator, which waits for the actions still running.
     """
     with ThreadPoolExecutor(max_workers=16) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
