@@ -13,7 +13,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows
 from tonemill.errors import UsageError
 from tonemill.llm import queries
-from tonemill.llm.linear_grouping import optimal_configurations, plan_packing
+from tonemill.llm.linear_grouping import group_linearly, optimal_configurations, plan_packing
 from tonemill.llm.packing import PackingSettings, assemble_sequences, pack
 from tonemill.llm.tokens import token_pieces, tokenizer_path
 from tonemill.runtime import small_frame
@@ -59,6 +59,18 @@ def test_configurations_reach_the_optimum_where_best_fit_alone_cannot():
     assert by_fifty <= 905, "rounding a fractional solution down may cost a few bins"
 
 
+def test_groups_have_equal_cardinality_and_the_size_of_their_longest():
+    sizes, counts = group_linearly({9: 1, 7: 5, 6: 1, 4: 3}, n_groups=4)
+    assert (sizes.tolist(), counts.tolist()) == ([9, 7, 6, 4], [3, 3, 3, 1])
+
+
+def test_the_slack_of_rounding_is_not_lost_in_narrow_gaps():
+    rng = random.Random(0)
+    histogram = Counter(40 + int(rng.lognormvariate(6, 1)) % 2_008 for _ in range(20_000))
+    n_bins = count_bins(planned_places(plan_packing(histogram, 2_048, 512, 256)), 2_048)
+    assert n_bins * 2_048 < 1.002 * sum(histogram.elements())
+
+
 def test_the_programme_covers_the_demand_with_the_fewest_bins():
     sizes, demand = np.array([45, 36, 31, 14]), np.array([97.0, 610, 395, 211])
     configurations, amounts = optimal_configurations(sizes, demand, 100)
@@ -70,7 +82,7 @@ def test_a_plan_for_trillions_of_items_is_small_and_tight():
     histogram = {length: 10**12 // (length + 300) for length in range(1, 2_049)}
     plan = plan_packing(histogram, 2_048, 512, 256)
     n_bins = max(p.first_bin + p.n_items // p.per_bin for p in plan)
-    assert len(plan) < 10_000 and n_bins * 2_048 < 1.005 * sum(k * n for k, n in histogram.items())
+    assert len(plan) < 10_000 and n_bins * 2_048 < 1.001 * sum(k * n for k, n in histogram.items())
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -5,15 +5,17 @@ their group. With so few sizes, a linear programme over bin configurations can b
 items then take the places of the rounded ones, and all others are added by best fit (Fernandez de
 la Vega and Lueker, "Bin packing can be solved within 1 + epsilon in linear time", 1981).
 
+Rounding would leave in every bin a gap too narrow for any small item. So a place goes to the
+longest large item that there is room for, which gathers the slack in fewer and wider gaps.
+
 Equal items and equal bins are handled as runs, so the plan's size and cost depend on the capacity
 and the number of groups, but not on the number of items.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-from collections import Counter, deque
-from collections.abc import Mapping
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -37,30 +39,24 @@ def plan_packing(
     histogram: Mapping[int, int], capacity: int, large_above: int, n_groups: int
 ) -> list[Placement]:
     """Place all items, given how many there are of each length from 1 to the capacity."""
-    bins = _Bins(capacity)
-    groups = group_linearly({k: n for k, n in histogram.items() if k > large_above}, n_groups)
-    sizes = np.array([group[0][0] for group in groups], np.int64)
-    demand = np.array([sum(n for _, n in group) for group in groups], float)
-    for slots, n_bins in zip(*optimal_configurations(sizes, demand, capacity)):
-        bins.fill([groups[k] for k in np.repeat(np.arange(len(groups)), slots)], int(n_bins + 1e-6))
+    large = {length: n for length, n in histogram.items() if length > large_above}
+    sizes, demand = group_linearly(large, n_groups)
+    bins = _Bins(histogram, capacity, large_above)
+    configurations, amounts = optimal_configurations(sizes, demand, capacity)
+    layouts = [np.repeat(sizes, counts).tolist() for counts in configurations]
+    for slots, n_bins in sorted(zip(layouts, amounts), reverse=True):
+        bins.fill(slots, int(n_bins + 1e-6))
     for length in sorted(histogram, reverse=True):
-        bins.best_fit(length, histogram[length] - bins.n_placed[length])
+        bins.best_fit(length)
     return bins.placements
 
 
-def group_linearly(histogram: Mapping[int, int], n_groups: int) -> list[deque[list[int]]]:
-    """Deal items, longest first, into groups of equal cardinality, each as runs [length, count]."""
-    cardinality = -(-sum(histogram.values()) // n_groups)
-    groups, room = [], 0
-    for length, count in sorted(histogram.items(), reverse=True):
-        while count:
-            if not room:
-                groups.append(deque())
-                room = cardinality
-            taken = min(count, room)
-            groups[-1].append([length, taken])
-            count, room = count - taken, room - taken
-    return groups
+def group_linearly(histogram: Mapping[int, int], n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Deal items, longest first, into groups of equal cardinality: each one's longest and count."""
+    lengths = np.array(sorted(histogram, reverse=True), np.int64)
+    ends, n_items = np.cumsum([histogram[length] for length in lengths]), sum(histogram.values())
+    firsts = np.arange(0, n_items, max(1, -(-n_items // n_groups)))
+    return lengths[np.searchsorted(ends, firsts, "right")], np.diff(firsts, append=n_items)
 
 
 def optimal_configurations(
@@ -114,35 +110,41 @@ def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
 
 
 class _Bins:
-    """Bins as runs (free space, first bin, count), and the placements made so far."""
+    """Bins as runs (free space, first bin, count), the items left, and the placements so far."""
 
-    def __init__(self, capacity: int):
+    def __init__(self, histogram: Mapping[int, int], capacity: int, large_above: int):
+        self._histogram, self._n_left = histogram, dict(histogram)
+        self._large_left = sorted(length for length in histogram if length > large_above)
         self._capacity, self._n_bins = capacity, 0
         self._runs: list[tuple[int, int, int]] = []
         self.placements: list[Placement] = []
-        self.n_placed: Counter[int] = Counter()
 
-    def fill(self, slots: list[deque[list[int]]], n_bins: int) -> None:
-        """Open bins of one configuration, and fill each slot with actual items of its group."""
+    def fill(self, slots: Sequence[int], n_bins: int) -> None:
+        """Open bins of one configuration, and put actual items in place of its rounded sizes.
+
+        A slot takes the longest item that leaves room for the later slots. If that was meant for a
+        wider slot, the item that it displaces fits there, so no further bin is ever needed.
+        """
         runs = [self._open(n_bins)] if n_bins else []
-        for group in slots:
-            waiting, runs = runs, []
+        reserved = sum(slots)
+        for size in slots:
+            waiting, runs, reserved = runs, [], reserved - size
             for free, first, count in waiting:
-                while count and group:
-                    length, n = group[0][0], min(count, group[0][1])
+                while count and (at := bisect_right(self._large_left, free - reserved)):
+                    length = self._large_left[at - 1]
+                    n = min(count, self._n_left[length])
                     runs.append(self._place(length, 1, (free, first, n)))
                     first, count = first + n, count - n
-                    group[0][1] -= n
-                    if not group[0][1]:
-                        group.popleft()
+                    if not self._n_left[length]:
+                        del self._large_left[at - 1]
                 if count:
                     runs.append((free, first, count))
         for run in runs:
             insort(self._runs, run)
 
-    def best_fit(self, length: int, n_items: int) -> None:
-        """Put each item into the fullest bin that has room for it, or else into a new one."""
-        while n_items:
+    def best_fit(self, length: int) -> None:
+        """Put each item left of a length into the fullest bin with room, or else into a new one."""
+        while n_items := self._n_left[length]:
             at = bisect_left(self._runs, (length,))
             if at == len(self._runs):
                 self._runs.append(self._open(-(-n_items // (self._capacity // length))))
@@ -152,7 +154,6 @@ class _Bins:
             insort(self._runs, self._place(length, per_bin, (free, first, n)))
             if n < count:
                 insort(self._runs, (free, first + n, count - n))
-            n_items -= n * per_bin
 
     def _open(self, n_bins: int) -> tuple[int, int, int]:
         self._n_bins += n_bins
@@ -160,7 +161,7 @@ class _Bins:
 
     def _place(self, length: int, per_bin: int, run: tuple[int, int, int]) -> tuple[int, int, int]:
         free, first, count = run
-        rank, offset = self.n_placed[length], self._capacity - free
+        rank, offset = self._histogram[length] - self._n_left[length], self._capacity - free
         self.placements.append(Placement(length, rank, count * per_bin, first, per_bin, offset))
-        self.n_placed[length] += count * per_bin
+        self._n_left[length] -= count * per_bin
         return free - per_bin * length, first, count
