@@ -56,7 +56,8 @@ def test_windows_equal_those_of_a_greedy_loop(spark, segment_turns):
                 spans += [(len(text), len(body))] * (role == "assistant" and k >= n_repeated)
                 text += f"{body}<|im_end|>\n"
             n_tokens = sum(len(turns[place][1]) + 5 for place in places)
-            expected.append((conv_id, places[n_repeated], text, n_repeated, spans, n_tokens))
+            window = (conv_id, places[n_repeated], text, n_repeated, spans, n_tokens)
+            expected.append((*window, n_turns > segment_turns))
     assert rows(chat_windows(conversations(spark, given), settings)) == expected
 
 
@@ -76,6 +77,12 @@ def test_odd_turns_and_forged_markers_come_back_exactly(spark):
         assert found[conv_id][1:5] == (len(ordered), digests[0], len(targets), digests[1])
 
 
+def test_short_conversations_are_formatted_and_regrouped_in_one_shuffle(spark):
+    windows = chat_windows(conversations(spark, [(1, 0, "user", "hello")]))
+    regrouped = windows.where(~F.col("segmented")).groupBy("conv_id").agg(F.collect_list("text"))
+    assert plan_of(regrouped).count("hashpartitioning") == 1
+
+
 def test_formatting_runs_no_python_and_accepts_an_empty_table(spark):
     plan = plan_of(chat_digests(conversations(spark, [(1, 0, "user", "hello")])))
     assert not re.search("Python|Pandas|Arrow|RDD", plan)

@@ -56,7 +56,9 @@ def chat_windows(turns: DataFrame, settings: ChatSettings = ChatSettings()) -> D
     - ``conv_id``, and ``first_turn``: how many turns come before the window's new ones;
     - ``text``: the formatted turns, of which the first ``n_repeated`` are context;
     - ``loss_spans``: start and length, in code points, of each new assistant text;
-    - ``n_tokens``: over the budget only if one turn is, with the system turn. Nothing is cut.
+    - ``n_tokens``: over the budget only if one turn is, with the system turn. Nothing is cut;
+    - ``segmented``: whether the conversation was long enough to be dealt to several tasks. The
+      windows of any other stay together, so grouping those by conv_id needs no further shuffle.
 
     Turns go by ``turn``, null last, then by role and text; repeated rows are repeated turns. Null
     roles and texts are empty, rows with a null conv_id are one conversation, and other columns are
@@ -64,7 +66,7 @@ def chat_windows(turns: DataFrame, settings: ChatSettings = ChatSettings()) -> D
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     plain = turns.select("conv_id", "turn", role, text)
-    segments = _gathered(_segmented(plain, settings), settings)
+    segments = _measured(_segments(plain, settings), settings)
     return _rendered(_with_spans(segments, settings))
 
 
@@ -87,14 +89,15 @@ def _order() -> list[Column]:
     return [F.isnull("turn").alias("unnumbered"), F.col("turn"), F.col("role"), F.col("text")]
 
 
-def _segmented(turns: DataFrame, settings: ChatSettings) -> DataFrame:
-    """Give each turn its ``segment``, and copy it as ``context`` to those that may repeat it."""
+def _segments(turns: DataFrame, settings: ChatSettings) -> DataFrame:
+    """One row per segment: its ``turns``, after the ``n_context`` earlier ones it may repeat."""
     size = settings.segment_turns
     counts = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long = broadcast_if_small(materialised(counts.where(F.col("count") > size), "long"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    short = turns.join(long, is_long, "anti")
-    short = short.withColumns({"segment": F.lit(0), "context": F.lit(False)})
+    in_order = F.sort_array(F.collect_list(F.struct(*_order()))).alias("turns")
+    whole = {"segment": F.lit(0), "n_context": F.lit(0), "segmented": F.lit(False)}
+    short = turns.join(long, is_long, "anti").groupBy("conv_id").agg(in_order).withColumns(whole)
 
     position, last = F.col("position"), F.col("count") - 1
     is_system = (position == 0) & (F.col("role") == "system")
@@ -102,8 +105,9 @@ def _segmented(turns: DataFrame, settings: ChatSettings) -> DataFrame:
     own = F.floor(position / size)
     spread = _numbered(turns.join(long, is_long))
     spread = spread.withColumn("segment", F.explode(F.sequence(own, F.floor(reach / size))))
-    spread = spread.withColumn("context", F.col("segment") > own)
-    return short.union(spread.select(short.columns))
+    n_context = F.count_if(F.col("segment") > own).cast("int").alias("n_context")
+    segments = spread.groupBy("conv_id", "segment").agg(in_order, n_context)
+    return short.unionByName(segments.withColumn("segmented", F.lit(True)))
 
 
 def _numbered(turns: DataFrame) -> DataFrame:
@@ -117,8 +121,8 @@ def _numbered(turns: DataFrame) -> DataFrame:
     return placed.join(before, "stretch").withColumn("position", F.col("before") + within - 1)
 
 
-def _gathered(turns: DataFrame, settings: ChatSettings) -> DataFrame:
-    """One row per segment: its turns, context first, and the prefix sums of their tokens."""
+def _measured(segments: DataFrame, settings: ChatSettings) -> DataFrame:
+    """Escape each segment's turns, and add the prefix sums of their tokens."""
 
     def prepared(turn: Column) -> Column:
         return F.struct(
@@ -127,10 +131,6 @@ def _gathered(turns: DataFrame, settings: ChatSettings) -> DataFrame:
             escape(turn["text"]).alias("body"),
         )
 
-    segments = turns.groupBy("conv_id", "segment").agg(
-        F.sort_array(F.collect_list(F.struct(*_order()))).alias("turns"),
-        F.count_if("context").cast("int").alias("n_context"),
-    )
     segments = segments.withColumn("turns", F.transform("turns", prepared))
     tokens = F.transform("turns", lambda turn: settings.count_tokens(turn["body"]) + _MARKER_TOKENS)
     # A later segment starts with the conversation's first turn only if that was copied to it.
@@ -190,7 +190,7 @@ def _rendered(segments: DataFrame) -> DataFrame:
 
     parts = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
     starts = _prefix_sums(F.transform("parts", lambda part: F.length(part)))
-    windows = segments.select("conv_id", F.inline(F.transform("windows", chosen)))
+    windows = segments.select("conv_id", "segmented", F.inline(F.transform("windows", chosen)))
     windows = windows.withColumn("parts", parts).withColumn("starts", starts)
     return windows.select(
         "conv_id",
@@ -199,6 +199,7 @@ def _rendered(segments: DataFrame) -> DataFrame:
         "n_repeated",
         F.array_compact(F.transform("turns", loss_span)).alias("loss_spans"),
         "n_tokens",
+        "segmented",
     )
 
 

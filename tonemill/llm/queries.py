@@ -18,7 +18,7 @@ from tonemill.llm.quality import QualityModel, fit_quality, score_quality
 from tonemill.llm.tokens import token_pieces, tokenizer_path
 from tonemill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tonemill.llm.web_archive import WebArchive
-from tonemill.runtime import scratch_folder
+from tonemill.runtime import scratch_folder, union_all
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -122,7 +122,9 @@ def chat_digests(
     each = F.sort_array(F.collect_list(F.struct("first_turn", "text", "n_repeated", "loss_spans")))
     turns = F.transform("windows", lambda w: chat.new_turns(w.text, w.n_repeated))
     targets = F.transform("windows", lambda w: chat.targets(w.text, w.loss_spans))
-    gathered = windows.groupBy("conv_id").agg(each.alias("windows"))
+    # Gathered apart, only the windows of segmented conversations are shuffled again.
+    parts = windows.where(~F.col("segmented")), windows.where("segmented")
+    gathered = union_all(part.groupBy("conv_id").agg(each.alias("windows")) for part in parts)
     read_back = gathered.select(
         "conv_id",
         F.flatten(turns).alias("turns"),
