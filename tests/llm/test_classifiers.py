@@ -17,6 +17,7 @@ from tonemill.llm.quality import (
     fit_quality,
     score_quality,
 )
+from tonemill.llm.subwords import GramRule
 from tonemill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tonemill.runtime import small_frame
 
@@ -147,6 +148,28 @@ def test_unseen_misspellings_are_toxic_even_at_the_end_of_a_book(toxicity):
     assert (toxicity.scores(pa.array([book, prose(rng, 3), "", None])) < 0.5).all()
 
 
+def test_a_doubtful_stem_is_toxic_in_numbers_but_not_alone_in_a_short_text():
+    rng = random.Random(6)
+
+    def text(n_words, n_doubtful):
+        # Made up for the test: a stem that clean texts use too, but only once.
+        return " ".join([prose(rng, n_words), *(f"grux{prose(rng, 1)}" for _ in range(n_doubtful))])
+
+    clean = [(text(100, k % 8 == 0), 0) for k in range(400)]
+    model = ToxicityModel.fit(examples(clean + [(text(100, 8), 1) for _ in range(60)]))
+    assert (model.scores(pa.array([text(100, 8) for _ in range(20)])) > 0.5).all()
+    assert (model.scores(pa.array([text(5, 1) for _ in range(20)])) < 0.5).all()
+
+
+def test_every_word_gets_its_own_subwords_whatever_stands_beside_it():
+    rule = GramRule(shortest=3, longest=5, bucket_bits=20)
+    words = pa.array(["a", "İstanbul", "ẞ", "日本語", "x" * 40], pa.large_string())
+    together = rule.apply(words)
+    alone = [rule.apply(words[k : k + 1]).buckets for k in range(len(words))]
+    assert together.counts.tolist() == list(map(len, alone)) == [1, 21, 1, 6, 117]
+    assert (together.buckets == np.concatenate(alone)).all()
+
+
 @pytest.mark.parametrize("n_languages", [2, 3, 4, 5, 6, 9, 40])
 def test_codewords_differ_in_at_least_half_of_their_bits(n_languages):
     code = codewords(n_languages)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tonemill.llm.arrays import GOLDEN, bounds_of, split_evenly
+from tonemill.llm.arrays import GOLDEN, bounds_of, reduce_rows, split_evenly
 from tonemill.llm.words import NOT_ALPHANUMERIC, split_words, text_slices
 
 
@@ -34,10 +34,9 @@ class Windows:
         places = merged.indices.to_numpy()[np.concatenate(codes)]
         return cls(merged.dictionary, places, cuts, bounds)
 
-    @property
-    def sizes(self) -> np.ndarray:
-        """The number of words in each window, 1 for an empty one so that it can divide."""
-        return np.maximum(1, np.diff(self.cuts))
+    def sums(self, by_word: np.ndarray) -> np.ndarray:
+        """Each window's total of a number that is given for every word of the vocabulary."""
+        return reduce_rows(np.add, by_word[self.codes], self.cuts)
 
 
 @dataclass(frozen=True)
@@ -69,6 +68,11 @@ class GramRule:
     def n_buckets(self) -> int:
         return 1 << self.bucket_bits
 
+    def counts(self, words: pa.LargeStringArray) -> np.ndarray:
+        """How many n-grams ``apply`` gives each word."""
+        marked = pc.utf8_length(words).to_numpy().astype(np.int32) + 2
+        return sum(np.maximum(0, marked - n + 1) for n in range(self.shortest, self.longest + 1))
+
     def apply(self, words: pa.LargeStringArray) -> Grams:
         """The n-grams of each word in lower case, with a space at either end to mark affixes."""
         space, nothing = (pa.scalar(value, pa.large_string()) for value in (" ", ""))
@@ -89,5 +93,4 @@ class GramRule:
                 buckets[:, size - self.shortest] = rolling >> np.uint64(64 - self.bucket_bits)
 
         left_in_word = np.repeat(np.cumsum(lengths), lengths) - np.arange(n_points)
-        counts = np.maximum(0, lengths[:, None] - sizes + 1).sum(axis=1)
-        return Grams(buckets[left_in_word[:, None] >= sizes], bounds_of(counts))
+        return Grams(buckets[left_in_word[:, None] >= sizes], bounds_of(self.counts(words)))

@@ -1,9 +1,9 @@
 """A toxicity classifier of averaged subword embeddings under a linear softmax.
 
-A word's vector is the mean of the vectors of its character n-grams, so a misspelling that was
-never seen shares most of them with the right spelling. Word vectors are averaged and classified;
-embeddings and softmax are trained together (Joulin et al., "Bag of Tricks for Efficient Text
-Classification", 2017).
+A text is the bag of its words' character n-grams, so a misspelling that was never seen shares most
+of their vectors with the right spelling, and a stem counts alike whatever ending follows it. The
+vectors are averaged and classified; embeddings and softmax are trained together (Joulin et al.,
+"Bag of Tricks for Efficient Text Classification", 2017).
 
 One insult would vanish in the average of a book. So a long text is averaged in windows of about a
 paragraph, and is as toxic as its worst window.
@@ -34,7 +34,8 @@ class ToxicitySettings:
 
     An n-gram gets a vector if it is ``min_lift`` times as common in toxic examples as in others,
     with a log-likelihood ratio of ``min_evidence``. All other vectors are zero, which keeps the
-    model from memorising single texts.
+    model from memorising single texts. Each window's average includes ``padding_grams`` zero
+    vectors, so that a doubtful word does not condemn a text just because that is short.
     """
 
     sample: SampleLimit = SampleLimit(max_documents=12_000, max_bytes=40 << 20)
@@ -43,6 +44,7 @@ class ToxicitySettings:
     min_evidence: float = 6.0
     dimensions: int = 8
     window_words: int = 128
+    padding_grams: int = 1024
     epochs: int = 150
     penalty: float = 1e-7
     seed: int = 0
@@ -92,13 +94,18 @@ class ToxicityModel:
         by_word = np.empty(len(windows.vocabulary))
         for part in text_slices(windows.vocabulary):
             grams = rule.apply(windows.vocabulary[part])
-            sums = reduce_rows(np.add, by_bucket[grams.buckets], grams.bounds)
-            by_word[part] = sums / grams.counts
-        by_window = reduce_rows(np.add, by_word[windows.codes], windows.cuts) / windows.sizes
+            by_word[part] = reduce_rows(np.add, by_bucket[grams.buckets], grams.bounds)
+        by_window = windows.sums(by_word) / _bag_sizes(windows, self.settings)
         worst = reduce_rows(np.maximum, by_window, windows.bounds)
         return sigmoid(worst + self.bias[1] - self.bias[0])
 
 
+def _bag_sizes(windows: Windows, settings: ToxicitySettings) -> np.ndarray:
+    """How many vectors each window's average is taken over; at least one."""
+    n_grams = windows.sums(settings.grams.counts(windows.vocabulary))
+    return np.maximum(1, n_grams + settings.padding_grams)
+
+
 def _telling_buckets(
     windows: Windows, is_toxic: np.ndarray, settings: ToxicitySettings
 ) -> np.ndarray:
@@ -131,24 +138,24 @@ def _train(model: ToxicityModel, windows: Windows, is_toxic: np.ndarray) -> None
     the plain average over the text; as the vectors grow it settles on the offending windows.
     """
     settings, n_words = model.settings, len(windows.vocabulary)
-    gram_word, gram_row, gram_share = _embedded_grams(windows.vocabulary, model)
+    gram_word, gram_row = _embedded_grams(windows.vocabulary, model)
     # Only words that hold an embedded n-gram have a vector other than zero.
     places = np.flatnonzero((np.bincount(gram_word, minlength=n_words) > 0)[windows.codes])
     word, window = windows.codes[places], np.searchsorted(windows.cuts, places, "right") - 1
-    word_share, text = 1 / windows.sizes[window], owners(np.diff(windows.bounds))
+    sizes, text = _bag_sizes(windows, settings), owners(np.diff(windows.bounds))
 
     signs = np.array([-1.0, 1.0])
     optimiser = Adam((model.embeddings, model.softmax, model.bias), rate=1.0)
     for _ in range(settings.epochs):
-        by_word = np.bincount(gram_word, model.gram_margins()[gram_row] * gram_share, n_words)
-        by_window = np.bincount(window, by_word[word] * word_share, len(text))
+        by_word = np.bincount(gram_word, model.gram_margins()[gram_row], n_words)
+        by_window = np.bincount(window, by_word[word], len(text)) / sizes
         worst = reduce_rows(np.maximum, by_window, windows.bounds)
         d_text = (sigmoid(worst + model.bias @ signs) - is_toxic) / len(is_toxic)
 
         blame = np.exp(by_window - worst[text])
         d_window = blame * (d_text / reduce_rows(np.add, blame, windows.bounds))[text]
-        d_word = np.bincount(word, d_window[window] * word_share, n_words)
-        d_gram = np.bincount(gram_row, d_word[gram_word] * gram_share, len(model.buckets))
+        d_word = np.bincount(word, (d_window / sizes)[window], n_words)
+        d_gram = np.bincount(gram_row, d_word[gram_word], len(model.buckets))
         optimiser.step(
             (
                 np.outer(d_gram, model.softmax @ signs) + settings.penalty * model.embeddings,
@@ -159,15 +166,15 @@ def _train(model: ToxicityModel, windows: Windows, is_toxic: np.ndarray) -> None
 
 
 def _embedded_grams(vocabulary: pa.Array, model: ToxicityModel) -> list[np.ndarray]:
-    """For each n-gram that has a vector: its word, the vector's row, and its share in the word."""
+    """For each n-gram that has a vector: its word, and the vector's row."""
     row_of_bucket = np.full(model.settings.grams.n_buckets, -1, np.int32)
     row_of_bucket[model.buckets] = np.arange(len(model.buckets))
-    parts = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    parts = [(np.empty(0, int), np.empty(0, int))]
     for part in text_slices(vocabulary):
         grams = model.settings.grams.apply(vocabulary[part])
         rows = row_of_bucket[grams.buckets]
         words = owners(grams.counts)[rows >= 0]
-        parts.append((part.start + words, rows[rows >= 0], 1 / grams.counts[words]))
+        parts.append((part.start + words, rows[rows >= 0]))
     return [np.concatenate(each) for each in zip(*parts)]
 
 
