@@ -47,6 +47,32 @@ def test_blocks_are_kept_by_their_text_markup_and_neighbours(page, expected):
     assert main_text(page, STOP_WORDS).split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    "wrapper", ["form id=page", "div class=content-sidebar-wrap", "article class=comments-open"]
+)
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(wrapper):
+    page = (
+        f"<div class=cookie-notice>{OTHER}</div><{wrapper}><nav>{LINKS}</nav><h1>Ebb</h1>"
+        f"<p>{STORY}<span class=share>Share</span><div class=comments><p>{OTHER}<p>{OTHER}</div>"
+    )
+    assert main_text(page, STOP_WORDS).split("\n") == ["Ebb", STORY]
+
+
+def test_furniture_without_a_title_or_without_prose_is_no_wrapper():
+    page = f"<header><h1>The Valley Post</h1></header><form><p>{OTHER}</form><aside>{STORY}"
+    assert main_text(page, STOP_WORDS) == ""
+
+
+def test_an_unmarked_article_of_brief_paragraphs_is_found():
+    page = f"<p>{OTHER[:72]}{LINKS}<h1>Ebb</h1><p>{STORY[:92]}<p>{OTHER[:72]}{LINKS}<p>Imprint"
+    assert main_text(page, STOP_WORDS).split("\n") == ["Ebb", STORY[:92], OTHER[:72]]
+
+
+def test_the_usual_names_of_a_blog_entry_mark_the_article():
+    page = f"<div>Welcome</div><div class=entry-content><p>Brief.<p>{KEYWORDS}</div><p>Imprint"
+    assert main_text(page, STOP_WORDS).split("\n") == ["Brief.", KEYWORDS]
+
+
 def test_odd_pages_give_defined_texts(spark):
     long = "<div>" * 20_000 + f"<p>{STORY}" * 3_000 + "</b>" * 20_000
     given = [(k, None, page) for k, page in enumerate([long, "<", "<a href", LINKS, *ODD_TEXTS])]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements, by what they mean for the text in and around them.
@@ -38,7 +39,7 @@ _FURNITURE_NAMES = frozenset(
     " nav navbar navigation newsletter notice pagination popup promo related replies reply share"
     " sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-_ARTICLE_NAMES = frozenset("article articlebody main".split())
+_ARTICLE_NAMES = frozenset("article articlebody entry main post story".split())
 # A name that starts so describes the layout around an element, as in "has-sidebar".
 _LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -49,9 +50,9 @@ class Context(NamedTuple):
     """What the open elements say about the text inside them."""
 
     unseen: bool = False
-    furniture: bool = False
+    furniture: int = 0  # the number of the innermost element marked as furniture; 0 outside all
     article: bool = False
-    heading: bool = False
+    heading: int = 0  # the heading's level
     link: bool = False
 
 
@@ -81,6 +82,7 @@ class _Cutter(HTMLParser):
         self._n_open: Counter[str] = Counter()
         self._parts: list[tuple[str, Context]] = []
         self._after_line_break = False
+        self._numbers = count(1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKING:
@@ -93,7 +95,8 @@ class _Cutter(HTMLParser):
             self.handle_data(" ")
             self._after_line_break = True
         elif tag not in _VOID:
-            self._open.append((tag, _context_inside(self._open[-1][1], tag, dict(attrs))))
+            inside = _context_inside(self._open[-1][1], tag, dict(attrs), next(self._numbers))
+            self._open.append((tag, inside))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -112,8 +115,8 @@ class _Cutter(HTMLParser):
 
     def end_block(self) -> None:
         parts, self._parts = self._parts, []
-        if any(text.strip() and not context.furniture for text, context in parts):
-            parts = [part for part in parts if not part[1].furniture]
+        outermost = min((context.furniture for text, context in parts if text.strip()), default=0)
+        parts = [part for part in parts if part[1].furniture <= outermost]
         words = "".join(text for text, _ in parts).split()
         if words:
             linked = "".join(text for text, context in parts if context.link).split()
@@ -122,7 +125,9 @@ class _Cutter(HTMLParser):
             self.blocks.append(Block(" ".join(words), density, context))
 
 
-def _context_inside(outer: Context, tag: str, attributes: dict[str, str | None]) -> Context:
+def _context_inside(
+    outer: Context, tag: str, attributes: dict[str, str | None], number: int
+) -> Context:
     names, hidden = set(), False
     if attributes and tag not in ("html", "body"):
         named = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
@@ -131,10 +136,11 @@ def _context_inside(outer: Context, tag: str, attributes: dict[str, str | None])
         hidden = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(style))
     is_page_header = not outer.article and (tag == "header" or "header" in names)
     is_furniture = tag in _FURNITURE or is_page_header or not names.isdisjoint(_FURNITURE_NAMES)
+    furniture = number if is_furniture else outer.furniture
     return Context(
         unseen=outer.unseen or hidden or tag in _UNSEEN,
-        furniture=tag != "main" and (outer.furniture or is_furniture),
+        furniture=0 if tag == "main" else furniture,
         article=outer.article or tag in _ARTICLE_NAMES or not names.isdisjoint(_ARTICLE_NAMES),
-        heading=outer.heading or tag in _HEADINGS,
+        heading=int(tag[1]) if tag in _HEADINGS else outer.heading,
         link=outer.link or (tag == "a" and "href" in attributes),
     )

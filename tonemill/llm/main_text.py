@@ -9,6 +9,7 @@ article shifts these verdicts; pages without such markup are decided by the text
 from __future__ import annotations
 
 import string
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -59,17 +60,40 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, stop_words: frozenset[str], rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = page_blocks(html)
+    blocks = _unwrapped(page_blocks(html), rules)
     content = [block for block in blocks if not block.context.furniture]
     article = [block for block in content if block.context.article]
     # Markup also calls teasers articles; it is believed if it covers a fair part of the prose.
     is_marked = bool(article) and 3 * _prose(article, rules) >= _prose(content, rules)
     judged = article if is_marked else blocks
     verdicts = [_classify(block, stop_words, rules, is_marked) for block in judged]
-    keep = _inherit(verdicts, judged, edge=Verdict.GOOD if is_marked else Verdict.BAD)
+    edge = Verdict.GOOD if is_marked else Verdict.BAD
+    keep = _inherit(_anchored(verdicts, judged), judged, edge)
     return "\n".join(block.text for block, kept in zip(judged, keep) if kept)
 
 
+def _unwrapped(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Clear the furniture mark of a wrapper, such as a form around the whole page.
+
+    An element is one if it holds a top heading and prose, and no article or prose lies outside all
+    furniture. The furniture inside it stays marked.
+    """
+    outside = [block for block in blocks if not block.context.furniture]
+    if _prose(outside, rules) or any(block.context.article for block in outside):
+        return blocks
+    titled = {block.context.furniture for block in blocks if block.context.heading == 1}
+    prose: Counter[int] = Counter({0: 0})
+    for block in blocks:
+        if block.context.furniture in titled:
+            prose[block.context.furniture] += _prose([block], rules)
+    wrapper = max(prose, key=prose.get)
+
+    def cleared(block: Block) -> Block:
+        return block._replace(context=block.context._replace(furniture=0))
+
+    return [cleared(block) if block.context.furniture == wrapper else block for block in blocks]
+
+
 def _prose(blocks: list[Block], rules: BlockRules) -> float:
     lengths = (len(block.text) * (1 - block.link_density) for block in blocks)
     return sum(length for length in lengths if length >= rules.long_from)
@@ -94,6 +118,15 @@ def _classify(
     return Verdict.NEAR_GOOD if in_article or density >= rules.few_stop_words else Verdict.BAD
 
 
+def _anchored(verdicts: list[Verdict], blocks: Sequence[Block]) -> list[Verdict]:
+    """A page of brief paragraphs has no good block to inherit from; its longest stands in."""
+    near_good = [k for k, verdict in enumerate(verdicts) if verdict is Verdict.NEAR_GOOD]
+    if Verdict.GOOD in verdicts or not near_good:
+        return verdicts
+    longest = max(near_good, key=lambda k: len(blocks[k].text))
+    return [*verdicts[:longest], Verdict.GOOD, *verdicts[longest + 1 :]]
+
+
 def _inherit(verdicts: list[Verdict], blocks: Sequence[Block], edge: Verdict) -> list[bool]:
     """The second pass: whether each block is kept. ``edge`` stands beyond both ends.
 
