@@ -116,6 +116,7 @@ def write(folder: Path) -> None:
         "json_records": _records(rng, JSON_RECORDS + as_json),
         "stop_words": pa.table({"word": STOP_WORDS}),
         **_registry(rng),
+        **_wide_bundle(rng),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -168,6 +169,25 @@ def _records(rng: random.Random, texts: list[str | None]) -> pa.Table:
     return _table(rng, rows + rows[::3] + [(-1, "only damaged", "?")], **types)
 
 
+def _wide_bundle(rng: random.Random) -> dict[str, pa.Table]:
+    """Coarse weights for known terms and for codes that no review holds, with label 2 first."""
+    names, known = ("nb", "lr", "svm"), [*_SAVED_TERMS, *(f"code{n}" for n in range(50))]
+
+    def weights() -> list[list[float]]:
+        return [[rng.randint(-2, 2) / 4 for _ in range(2)] for _ in names]
+
+    keys = enumerate((field, term) for field in _TEXTS for term in rng.sample(known, 60))
+    terms = [(n << 33, *key, rng.randint(0, 4) / 2, *weights()) for n, key in keys]
+    models = [(name, idx, "21"[idx], rng.randint(0, 1) / 2) for name in names for idx in (0, 1)]
+    text, real = pa.string(), pa.float64()
+    values = {"idf": real, **dict.fromkeys(names, pa.list_(real))}
+    classes = {"class_idx": pa.int32(), "label": text, "intercept": real}
+    return {
+        "wide_terms": _table(rng, terms, feature_id=pa.int64(), field=text, term=text, **values),
+        "wide_models": _table(rng, models, model=text, **classes),
+    }
+
+
 def _registry(rng: random.Random) -> dict[str, pa.Table]:
     """Bundles with coarse weights, so that tied scores and tied votes are common."""
     orders = {"live": ["1", "2"], "prior": ["2", "1"], "stars": ["5", "4", "1", "3", "9"]}

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tonemill.bundle import FeatureSpace
 from tonemill.functions.vectors import feature_vector
 from tonemill.operators.vocabulary import term_rows
+from tonemill.runtime import materialised
 from tonemill.settings import FIELDS, TextRules
 
 # So many of the commonest terms are broadcast in a join; all others are found by a shuffle.
 HEAD_TERMS = 200_000
+_TERM_KEY = ["field", "term"]
 
 
 def with_feature_numbers(vocabulary: DataFrame) -> DataFrame:
@@ -42,17 +44,38 @@ def looked_up(
     """Add to term rows the vocabulary's columns and tfidf, all null for an unknown term.
 
     ``vocab_size`` bounds the terms per field, and is looked up if it is not given. The commonest
-    terms, up to ``max_broadcast``, are broadcast. Their rows are salted, so that they are no hot
-    keys in the shuffle that joins the rarer terms of a larger vocabulary.
+    terms, up to ``max_broadcast``, are broadcast; a shuffle joins any others.
     """
-    keys, head_size = ["field", "term"], max_broadcast // len(FIELDS)
+    head_size = max_broadcast // len(FIELDS)
     if vocab_size is None:
         vocab_size = vocabulary.agg(F.max("idx") + 1).first()[0] or 0
-    entry, is_common = F.struct(*vocabulary.drop(*keys).columns), F.col("idx") < head_size
-    head = vocabulary.where(is_common).select(*keys, entry.alias("entry"))
-    rows = terms.join(F.broadcast(head), keys, "left")
-    if vocab_size > head_size:
-        tail = vocabulary.where(~is_common).select(*keys, entry.alias("rare"))
+    is_common = F.col("idx") < head_size
+    rare = vocabulary.where(~is_common) if vocab_size > head_size else None
+    return _joined(terms, vocabulary.where(is_common), rare)
+
+
+def looked_up_by_use(
+    terms: DataFrame, vocabulary: DataFrame, max_broadcast: int = HEAD_TERMS
+) -> DataFrame:
+    """``looked_up`` for a vocabulary without idx, which does not say what its commonest terms are.
+
+    The term rows are stored and counted. A term is broadcast if it has more than one in
+    ``max_broadcast`` of them, which fewer than ``max_broadcast`` terms can have.
+    """
+    terms = materialised(terms, "terms")
+    uses = terms.groupBy(_TERM_KEY).agg(F.count("*").alias("n_uses"))
+    used = materialised(vocabulary.join(uses, _TERM_KEY), "used")
+    is_common = F.col("n_uses") > terms.count() // max_broadcast
+    common, rare = (used.where(side).drop("n_uses") for side in (is_common, ~is_common))
+    return _joined(terms, common, rare)
+
+
+def _joined(terms: DataFrame, common: DataFrame, rare: DataFrame | None) -> DataFrame:
+    """Broadcast the common entries, and salt their rows so that they are no hot keys later."""
+    keys, entry = _TERM_KEY, F.struct(*common.drop(*_TERM_KEY).columns)
+    rows = terms.join(F.broadcast(common.select(*keys, entry.alias("entry"))), keys, "left")
+    if rare is not None:
+        tail = rare.select(*keys, entry.alias("rare"))
         unsalted, is_wanted = F.xxhash64(*keys), F.isnull("entry") & F.isnotnull("term")
         salt = F.when(is_wanted, unsalted).otherwise(F.xxhash64(*terms.columns))
         rows = rows.withColumn("salt", salt).join(

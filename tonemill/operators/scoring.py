@@ -12,7 +12,7 @@ from tonemill.functions import decisions
 from tonemill.functions.vectors import class_scores, feature_vector
 from tonemill.operators.cleaning import require_columns
 from tonemill.operators.copies import drop_copies
-from tonemill.operators.features import HEAD_TERMS, looked_up
+from tonemill.operators.features import HEAD_TERMS, looked_up, looked_up_by_use
 from tonemill.operators.reshaping import stacked
 from tonemill.operators.vocabulary import term_rows
 from tonemill.settings import ENSEMBLE, FIELDS, MODELS, TextRules
@@ -38,13 +38,17 @@ def with_predictions(
     reviews: DataFrame, bundle: Bundle, tie_order: Sequence[int] | None = None
 ) -> DataFrame:
     """Add scores, each model's best class, these classes as votes, and ensemble_pred."""
+    return with_votes(with_scores(reviews, bundle), tie_order)
+
+
+def with_votes(scored: DataFrame, tie_order: Sequence[int] | None = None) -> DataFrame:
+    """``with_predictions`` for rows that have their scores already."""
     best = {
         PREDICTION_COLUMNS[model]: decisions.best_class(F.col("scores")[model], tie_order)
-        for model in bundle.model_names
+        for model in scored.schema["scores"].dataType.names
     }
     return (
-        with_scores(reviews, bundle)
-        .withColumns(best)
+        scored.withColumns(best)
         .withColumn("votes", F.array(*best))
         .withColumn("ensemble_pred", decisions.majority(F.col("votes")))
     )
@@ -152,7 +156,8 @@ def joined_scores(
 ) -> DataFrame:
     """review_id and scores, from weights that stay in a table because no executor could hold them.
 
-    ``weights`` is as ``BundleSource.weights_by_term`` gives it. The text is read once.
+    ``weights`` is as ``BundleSource.weights_by_term`` gives it, but may lack idx; the commonest
+    terms are then found by counting. The text is read once.
     """
     terms = term_rows(reviews.select("review_id", *FIELDS), rules, keep_empty=True)
 
@@ -161,4 +166,5 @@ def joined_scores(
         return F.array(*(F.coalesce(s, F.lit(0.0)) + b for s, b in zip(sums, intercepts[model])))
 
     scores = F.struct(*(scores_of(model).alias(model) for model in intercepts)).alias("scores")
-    return looked_up(terms, weights, max_broadcast=max_broadcast).groupBy("review_id").agg(scores)
+    look_up = looked_up if "idx" in weights.columns else looked_up_by_use
+    return look_up(terms, weights, max_broadcast=max_broadcast).groupBy("review_id").agg(scores)

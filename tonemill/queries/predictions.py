@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonemill.functions.decisions import label_of
 from tonemill.operators import explanations, scoring, summaries
 from tonemill.operators.scoring import PREDICTION_COLUMNS
 from tonemill.queries.inputs import live_predictions, saved, table
 from tonemill.runtime import materialised
 from tonemill.sources.registry import PRIOR, STARS
+from tonemill.sources.tables import Tables
+from tonemill.sources.wide_bundle import WideBundle
 
 _SCORE_COLUMNS = ("review_id", "model", "class_idx", "score", "probability")
 
@@ -31,6 +34,18 @@ def joined_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.score_rows(scored).select(*_SCORE_COLUMNS)
 
 
+def wide_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each test review's predictions, vote and its label under the bundle of unlimited vocabulary.
+
+    That bundle grows with the corpus, so its weights are joined to the reviews' terms and never
+    loaded. A review without a known term is decided by the intercepts.
+    """
+    wide, reviews = WideBundle.read(Tables(spark, folder)), table(spark, folder, "test_reviews")
+    scored = scoring.joined_scores(reviews, wide.weights, wide.intercepts, wide.rules)
+    label = label_of("ensemble_pred", wide.labels).alias("label")
+    return scoring.with_votes(scored).select("review_id", *PREDICTION_COLUMNS.values(), label)
+
+
 def predict_chain(spark: SparkSession, folder: str) -> DataFrame:
     """The three models' predictions and their vote beside each test review's true class.
 

@@ -23,6 +23,24 @@ PREDICT_CHAIN = f"""
     SELECT review_id, label_idx, nb_i, lr_i, svm_i, ensemble_pred
     FROM ({predictions(with_classes("test_reviews"))})"""
 
+# The wide bundle is restated in the form of the registry, whose tables these names hide.
+WIDE_PREDICTIONS = f"""
+    WITH saved_terms AS MATERIALIZED (
+        SELECT *, 'wide' AS bundle, row_number() OVER (PARTITION BY field ORDER BY term) - 1 AS idx
+        FROM wide_terms),
+    saved_models AS (
+        SELECT 'wide' AS bundle, model, class_idx, intercept,
+            list(by_class[class_idx + 1] ORDER BY field DESC, idx) AS weights
+        FROM (SELECT field, idx, unnest(['nb', 'lr', 'svm']) AS model,
+                  unnest([nb, lr, svm]) AS by_class
+              FROM saved_terms)
+        JOIN wide_models USING (model) GROUP BY model, class_idx, intercept),
+    saved_labels AS (
+        SELECT 'wide' AS bundle, list(label ORDER BY class_idx) AS labels
+        FROM wide_models WHERE model = 'nb')
+    SELECT review_id, nb_i, lr_i, svm_i, ensemble_pred, answer AS label
+    FROM ({predictions("test_reviews", "wide")})"""
+
 MAJORITY_VOTE = f"""
     SELECT review_id, [nb_i, lr_i, svm_i] AS votes, ensemble_pred AS winner, support,
         support = 1 AS tied, answer AS label

@@ -36,6 +36,11 @@ SCHEMAS = {
         "bundle string, model string, class_idx int, intercept double, weights array<double>"
     ),
     "saved_labels": "bundle string, labels array<string>, meta_text string",
+    "wide_terms": (
+        "feature_id bigint, field string, term string, idf double,"
+        " nb array<double>, lr array<double>, svm array<double>"
+    ),
+    "wide_models": "model string, class_idx int, label string, intercept double",
     "model_files": "bundle string, path string, content binary",
     "bundle_stemmers": "bundle string, stemmer string",
 }
