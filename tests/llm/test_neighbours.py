@@ -72,6 +72,13 @@ def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     assert rows(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -9.0)]
 
 
+def test_scores_that_only_double_precision_tells_apart_are_ranked_exactly(spark):
+    given = [(0, [1.0, 1.0]), *((k, [1.0, k * 2.0**-40]) for k in range(1, 200))]
+    frame = embeddings(spark, given)
+    found = nearest_neighbours(frame, frame.where("vec_id = 0"), 3)
+    assert rows(found, "rank", "vec_id") == [(1, 199), (2, 198), (3, 197)]
+
+
 def test_empty_and_single_row_tables_have_no_neighbours(spark):
     one = embeddings(spark, [(0, [1.0])])
     for vectors, asked in ((one, one), (one.limit(0), one), (one, one.limit(0))):

@@ -2,7 +2,8 @@
 
 Rows are dealt into shards by id, so copies of one vector make no hot bucket, and queries into
 blocks. A task indexes one shard, probes it with one block and reranks the candidates exactly; the
-best of all shards are then merged. Memory per task is bounded by the two block sizes.
+best of all shards are then merged, within each task before they are shuffled. Memory per task is
+bounded by the two block sizes.
 
 The index tunes itself. A sample of the queries is answered by brute force over all rows, and the
 finest hash functions are chosen that find the wanted share of those answers.
@@ -141,9 +142,8 @@ class _Search:
         blocks = _dealt(queries, by_block, by_shard).groupBy("shard", "block")
         returns = "query_id long, vec_id long, score double"
         found = shards.cogroup(blocks).applyInArrow(search_tile, returns)
-        once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = once.withColumn("rank", F.row_number().over(best_first))
+        ranked = found.withColumn("rank", F.row_number().over(best_first))
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -166,17 +166,34 @@ def _search_tile(
     everything = repeat(np.arange(len(ids)))
     met = candidates(family, vectors, queries) if family and len(ids) else everything
 
+    rough = (vectors / abs(vectors).max(initial=0)).astype(np.float32)
     found = [(ids[:0], ids[:0], np.empty(0))]
     for query_id, query, rows in zip(query_ids, queries, met):
+        rows = _shortlist(rough, rows, query, n_kept + 1)
         rows = rows[ids[rows] != query_id]
         # Unlike a matrix product, this sums every row in the same order, so copies tie exactly.
         scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
-        if len(rows) > n_kept:
-            leading = np.flatnonzero(scores >= np.partition(scores, -n_kept)[-n_kept])
-            rows, scores = rows[leading], scores[leading]
         best = np.lexsort((ids[rows], -scores))[:n_kept]
         found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(each) for each in zip(*found)], ["query_id", "vec_id", "score"])
+
+    # All copies of an id are dealt alike, so a pair that is distinct here is distinct everywhere.
+    pair = ["query_id", "vec_id"]
+    table = pa.table([np.concatenate(each) for each in zip(*found)], [*pair, "score"])
+    distinct = table.group_by(pair, use_threads=False).aggregate([("score", "max")])
+    return distinct.rename_columns({"score_max": "score"})
+
+
+def _shortlist(rough: np.ndarray, rows: np.ndarray, query: np.ndarray, n_best: int) -> np.ndarray:
+    """The candidates that can be among the best, judged in single precision.
+
+    No component of ``rough`` exceeds 1, which bounds the rounding error; none within it is dropped.
+    """
+    if len(rows) <= n_best:
+        return rows
+    direction = (query / abs(query).max()).astype(np.float32)
+    scores = np.einsum("ij,j->i", rough.take(rows, axis=0), direction)
+    error = (len(query) + 2) * np.finfo(np.float32).eps * abs(direction).sum()
+    return rows[scores >= np.partition(scores, -n_best)[-n_best] - 2 * error]
 
 
 def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
