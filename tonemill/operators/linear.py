@@ -102,17 +102,26 @@ def _fit(
     classes: Sequence[int],
     target: Column,
 ) -> ml.ClassificationModel:
-    least = _LEAST_TRIAL_TASK_BYTES if len(folds) < len(data.all_folds) else _LEAST_TASK_BYTES
-    n_bytes, n_cores = data.stored_bytes(folds), data.spark.sparkContext.defaultParallelism
-    n_tasks = max(math.ceil(n_bytes / _MOST_TASK_BYTES), min(n_cores, math.ceil(n_bytes / least)))
+    n_tasks = _task_count(data, folds)
     depth = max(2, math.ceil(math.log(n_tasks, _GRADIENT_FAN_IN)))
     rows = _examples(data, folds, classes, target)
     has_too_few = n_tasks > 1 and rows.rdd.getNumPartitions() < n_tasks
     rows = rows.repartition(n_tasks) if has_too_few else rows.coalesce(n_tasks)
-    with data.fit_slots:
+    with data.fit_memory.reserved(data.cached_bytes(folds)):
         return estimator.setAggregationDepth(depth).fit(rows)
 
 
+def _task_count(data: TrainingSet, folds: Sequence[int]) -> int:
+    """A fit's tasks. A trial shares the cores with those of the other folds, if memory allows."""
+    least, n_cores = _LEAST_TASK_BYTES, data.spark.sparkContext.defaultParallelism
+    if len(folds) < len(data.all_folds):
+        with_room = max(data.fit_memory.n_bytes // data.cached_bytes(folds), 1)
+        least = _LEAST_TRIAL_TASK_BYTES
+        n_cores = math.ceil(n_cores / min(with_room, len(data.all_folds)))
+    n_bytes = data.stored_bytes(folds)
+    return max(math.ceil(n_bytes / _MOST_TASK_BYTES), min(n_cores, math.ceil(n_bytes / least)))
+
+
 def _examples(
     data: TrainingSet, folds: Sequence[int], classes: Sequence[int], target: Column
 ) -> DataFrame:

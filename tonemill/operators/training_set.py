@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tonemill.bundle import FeatureSpace
@@ -22,14 +22,22 @@ from tonemill.errors import UsageError
 from tonemill.functions.decisions import class_of
 from tonemill.functions.vectors import feature_vector, vector_entries
 from tonemill.operators.vocabulary import count_terms, select_vocabulary, with_idf
-from tonemill.runtime import collect_at_most, require_room, scratch_folder, stored, union_all
+from tonemill.runtime import (
+    MemoryBudget,
+    cache_capacity,
+    collect_at_most,
+    require_room,
+    scratch_folder,
+    stored,
+    union_all,
+)
 from tonemill.settings import FIELDS, MAX_BROADCAST_BYTES, NO_CLASS, FeatureSettings
 from tonemill.sources.files import SharedPath
 
-# Each running fit caches its own copy of the rows. Small fits run side by side to fill the cores;
-# a fit that fills the cluster's memory by itself runs alone.
-_MAX_CONCURRENT_FITS = 16
-_CACHED_ROWS_PER_CORE = 500_000
+# Each running fit caches its own copy of the rows: an index and a value per entry, an offset and a
+# label per row. Fits run side by side as long as their copies stay within a share of the cache.
+_CACHED_BYTES_PER_ENTRY = 12
+_CACHE_SHARE_OF_FITS = 0.75
 _BYTES_PER_LABEL = 1024
 
 
@@ -93,9 +101,10 @@ class TrainingSet:
         self.labels = corpus.labels
         self.spark = corpus.reviews.sparkSession
         self.all_folds = list(range(len(corpus.n_rows)))
-        self.fit_slots = threading.Semaphore(self._concurrent_fits())
+        self.fit_memory = MemoryBudget(int(cache_capacity(self.spark) * _CACHE_SHARE_OF_FITS))
         self._mass = mass
         self._stored_vectors: DataFrame | None = None
+        self._entries_per_row = 0.0
         self._folder = ""
         self._lock = threading.Lock()
 
@@ -118,7 +127,10 @@ class TrainingSet:
         with self._lock:
             if self._stored_vectors is None:
                 self._folder = scratch_folder(self.spark, "vectors")
-                self._stored_vectors = stored(self.vectors(), f"{self._folder}/rows", ["fold"])
+                sizes, n_entries = Observation(), F.size(F.unwrap_udt("features")["indices"])
+                vectors = self.vectors().observe(sizes, F.avg(n_entries).alias("mean"))
+                self._stored_vectors = stored(vectors, f"{self._folder}/rows", ["fold"])
+                self._entries_per_row = sizes.get["mean"] or 0.0
             return self._stored_vectors
 
     def stored_bytes(self, folds: Sequence[int]) -> int:
@@ -127,6 +139,12 @@ class TrainingSet:
         paths = (SharedPath(self.spark, f"{self._folder}/rows/fold={fold}") for fold in folds)
         return sum(path.n_bytes() for path in paths if path.exists())
 
+    def cached_bytes(self, folds: Sequence[int]) -> int:
+        """About how much memory a fit on some folds holds while it runs."""
+        self.stored_vectors()
+        n_rows = self.corpus.n_rows[list(folds)].sum()
+        return math.ceil(n_rows * (self._entries_per_row + 1) * _CACHED_BYTES_PER_ENTRY)
+
     def close(self) -> None:
         """Remove the stored vectors now, rather than when the application ends."""
         with self._lock:
@@ -141,10 +159,6 @@ class TrainingSet:
                 self._mass = self._sum_vectors()
             return self._mass
 
-    def _concurrent_fits(self) -> int:
-        room = self.spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE
-        return int(np.clip(room // max(self.corpus.n_rows.sum(), 1), 1, _MAX_CONCURRENT_FITS))
-
     def _sum_vectors(self) -> np.ndarray:
         shape = _shape_of_sums(self.corpus, self.space.n_features)
         keys = ["fold", "label_idx", "feature"]
