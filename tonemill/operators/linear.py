@@ -28,6 +28,8 @@ _LEAST_TRIAL_TASK_BYTES = 8 << 20
 _MOST_TASK_BYTES = 64 << 20
 # Gradients are summed in a tree in which no node takes more than about this many.
 _GRADIENT_FAN_IN = 32
+# Each block of rows costs a sweep over all weights, so it should hold many more entries than that.
+_BLOCK_MB = 4.0
 
 
 @dataclass(frozen=True)
@@ -104,11 +106,16 @@ def _fit(
 ) -> ml.ClassificationModel:
     n_tasks = _task_count(data, folds)
     depth = max(2, math.ceil(math.log(n_tasks, _GRADIENT_FAN_IN)))
-    rows = _examples(data, folds, classes, target)
-    has_too_few = n_tasks > 1 and rows.rdd.getNumPartitions() < n_tasks
-    rows = rows.repartition(n_tasks) if has_too_few else rows.coalesce(n_tasks)
+    rows = _in_tasks(_examples(data, folds, classes, target), n_tasks)
     with data.fit_memory.reserved(data.cached_bytes(folds)):
-        return estimator.setAggregationDepth(depth).fit(rows)
+        return estimator.setAggregationDepth(depth).setMaxBlockSizeInMB(_BLOCK_MB).fit(rows)
+
+
+def _in_tasks(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """The rows in at most so many partitions. They are shuffled only to give idle cores work."""
+    n_busy = min(n_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    has_too_few = n_busy > 1 and rows.rdd.getNumPartitions() < n_busy
+    return rows.repartition(n_tasks) if has_too_few else rows.coalesce(n_tasks)
 
 
 def _task_count(data: TrainingSet, folds: Sequence[int]) -> int:

@@ -123,13 +123,18 @@ class TrainingSet:
         return self.corpus.labelled().select("label_idx", "fold", features)
 
     def stored_vectors(self) -> DataFrame:
-        """``vectors``, written once as a table by fold, so that a fit reads only its own folds."""
+        """``vectors``, written once as a table by fold, so that a fit reads only its own folds.
+
+        Each file goes from short vectors to long ones. Fits loop over every vector hundreds of
+        times, and a processor runs such short loops faster when their lengths repeat.
+        """
         with self._lock:
             if self._stored_vectors is None:
                 self._folder = scratch_folder(self.spark, "vectors")
                 sizes, n_entries = Observation(), F.size(F.unwrap_udt("features")["indices"])
                 vectors = self.vectors().observe(sizes, F.avg(n_entries).alias("mean"))
-                self._stored_vectors = stored(vectors, f"{self._folder}/rows", ["fold"])
+                by_length = vectors.sortWithinPartitions("fold", n_entries)
+                self._stored_vectors = stored(by_length, f"{self._folder}/rows", ["fold"])
                 self._entries_per_row = sizes.get["mean"] or 0.0
             return self._stored_vectors
 
